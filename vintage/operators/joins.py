@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest hand-kept mapping table that is shipped whole to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a small lookup table for broadcast after checking its size.
+
+    Only for hand-kept inputs that are cheap to count (tag map, company list,
+    predecessor list).  Above ``max_rows`` the table is joined normally and
+    adaptive execution picks the strategy from runtime sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
