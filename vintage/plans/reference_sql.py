@@ -26,6 +26,40 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "annual_monthly": ("fundamentals",),
     "monthly_screen": ("annual_monthly", "companies"),
     "report_revisions": ("mapped_facts",),
+    "restatement_summary": ("report_revisions",),
+    "restatements_by_metric": ("report_revisions",),
+    "largest_restatements": ("report_revisions",),
+    "amendment_impact": ("report_revisions",),
+    "version_summary": ("fact_versions",),
+    "concept_switches": ("fact_versions",),
+    "company_restatement_rates": ("fact_versions",),
+    "restatements_by_filing_month": ("fact_versions",),
+    "scale_error_log": ("fact_versions",),
+    "tag_switch_log": ("fact_versions",),
+    "first_vs_final_values": ("fact_versions",),
+    "restatement_breakdown": ("fact_versions",),
+    "as_of_lookup": ("fact_versions",),
+    "as_of_lookup_all_filers": ("fact_versions",),
+    "as_of_join_probes": ("fact_versions",),
+    "known_value_changes": ("fact_versions",),
+    "current_quarterly_fundamentals": ("fundamentals",),
+    "latest_fundamentals": ("fundamentals",),
+    "fiscal_year_ends": ("fundamentals",),
+    "q4_coverage": ("fundamentals",),
+    "coverage_by_company": ("fundamentals", "companies"),
+    "commercial_paper_check": ("fundamentals",),
+    "screen_at_date": ("monthly_screen",),
+    "sector_screen_summary": ("monthly_screen",),
+    "screen_latest": ("monthly_screen",),
+    "screen_history": ("monthly_screen",),
+    "concept_usage": ("staged_facts",),
+    "unmapped_concept_census": (),
+    "filing_index": ("staged_facts",),
+    "resolve_current_cik": (),
+    "invalid_reports": (),
+    "duplicate_report_census": (),
+    "events_value_versions": (),
+    "events_as_of_lookup": ("events_value_versions",),
 }
 
 
