@@ -3,17 +3,16 @@
 Each stored version carries a knowledge window.  Instead of joining versions to
 a table of dates (a range join that Spark can only run as a nested loop), each
 version emits the month-ends inside its own window with ``sequence``.  The
-values are first hash-partitioned by (cik, fiscal_year_end); the emitted rows
-keep that partitioning, so the pivot to one wide row per (cik, month-end,
-fiscal year end) aggregates inside each task and the expanded rows never cross
-the network.
+known values of one (cik, fiscal year end) only change where a window opens or
+closes, so values are pivoted once per interval between such dates and only
+the pivoted rows are expanded; see :func:`build_annual_monthly`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
@@ -94,15 +93,53 @@ def debt_and_income_choices(wide: DataFrame) -> DataFrame:
     )
 
 
+def knowledge_intervals(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Elementary intervals ``[start, end)`` between consecutive window
+    boundaries (every valid_from and valid_to) of each key; the last interval
+    is open.  Inside one interval the set of known values cannot change."""
+    bounds = (
+        values.select(*keys, F.explode(F.array("valid_from", "valid_to")).alias("start"))
+        .filter(F.col("start").isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy(*keys).orderBy("start")
+    return bounds.withColumn("end", F.lead("start").over(w))
+
+
 def build_annual_monthly(
     fundamentals: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One wide row per (cik, month-end, fiscal year end) of the annual values
-    known at that month-end."""
-    values = fiscal_year_values(fundamentals).repartition("cik", "fiscal_year_end")
-    snaps = month_end_snapshots(values, settings.first_screen_date, settings.horizon)
-    wide = pivot_metrics(snaps, ["cik", "as_of_date", "fiscal_year_end"], settings.metrics)
-    out = debt_and_income_choices(wide)
+    known at that month-end.
+
+    The known values of one (cik, fiscal year end) change only where a window
+    opens or closes.  So the values are pivoted once per elementary interval
+    between those dates, and only the pivoted rows are expanded to the
+    month-ends inside their interval: the expansion produces output rows
+    directly, with no aggregation over the expanded rows.  Everything is keyed
+    by (cik, fiscal_year_end), so one company's many fiscal years spread over
+    many tasks.
+    """
+    keys = ["cik", "fiscal_year_end"]
+    values = fiscal_year_values(fundamentals).repartition(*keys)
+    intervals = knowledge_intervals(values, keys)
+    v = values.alias("v")
+    i = intervals.alias("i")
+    covered = v.join(
+        i,
+        (F.col("v.cik") == F.col("i.cik"))
+        & (F.col("v.fiscal_year_end") == F.col("i.fiscal_year_end"))
+        & (F.col("v.valid_from") <= F.col("i.start"))
+        & (F.col("v.valid_to").isNull() | (F.col("i.start") < F.col("v.valid_to"))),
+        "inner",
+    ).select("v.*", "i.start", "i.end")
+    wide = pivot_metrics(covered, [*keys, "start", "end"], settings.metrics)
+    lo = F.greatest(F.col("start"), F.lit(settings.first_screen_date))
+    hi = F.least(
+        F.coalesce(F.date_sub(F.col("end"), 1), F.lit(settings.horizon)), F.lit(settings.horizon)
+    )
+    expanded = wide.withColumn("as_of_date", F.explode(month_ends_between(lo, hi)))
+    out = debt_and_income_choices(expanded)
     return out.select(
         "cik", "ticker", "as_of_date", "fiscal_year_end", *settings.metrics,
         "short_term_debt", "net_income_used", "net_income_basis", "total_debt",
