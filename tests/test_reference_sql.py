@@ -10,6 +10,7 @@ import pytest
 from compare import differences, duck_connection
 from vintage.plans import events, ingest, reports, warehouse
 from vintage.plans.reference_sql import reference_sql
+from vintage.streaming import activity, facts
 
 JOBS = {
     "staged_facts": warehouse.build_staged_facts,
@@ -56,6 +57,8 @@ JOBS = {
     "invalid_reports": ingest.invalid_reports,
     "events_value_versions": events.events_value_versions,
     "events_as_of_lookup": events.events_as_of_lookup,
+    "revision_alerts": facts.stream_revision_alerts,
+    "daily_filing_activity": activity.stream_daily_filing_activity,
 }
 
 

@@ -60,6 +60,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "duplicate_report_census": (),
     "events_value_versions": (),
     "events_as_of_lookup": ("events_value_versions",),
+    "revision_alerts": ("report_revisions",),
+    "daily_filing_activity": (),
 }
 
 
