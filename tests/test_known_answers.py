@@ -141,3 +141,8 @@ def test_data_tests_pass(spark, built):
     result = {r.check: r.violations for r in quality.run_data_tests(spark, folder).collect()}
     assert len(result) == 10
     assert all(v == 0 for v in result.values()), result
+
+
+def test_probe_answers_match_a_replay_of_the_reports(spark, built):
+    _, folder = built
+    assert quality.check_known_answers(spark, folder).count() == 0

@@ -198,3 +198,14 @@ def test_check_concept_map_finds_both_problems(spark):
     )
     got = {(r.metric, r.problem) for r in checks.check_concept_map(cm).collect()}
     assert got == {("m", "mixed unit or balance type"), ("m", "duplicate priority 1")}
+
+
+def test_check_expected_reports_each_kind_of_failure(spark):
+    actual = spark.createDataFrame([(1, 10.0), (2, None), (3, 5.0)], "k int, v double")
+    expected = spark.createDataFrame(
+        [(1, 10.0, True), (2, None, True), (3, 6.0, True), (4, 1.0, True), (5, None, False),
+         (1, None, False)],
+        "k int, v double, must_exist boolean",
+    )
+    got = {(r.k, r.problem) for r in checks.check_expected(actual, expected, ["k"], ["v"]).collect()}
+    assert got == {(3, "mismatch"), (4, "missing"), (1, "unexpected")}

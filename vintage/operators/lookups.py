@@ -246,3 +246,52 @@ def commercial_paper_check(fundamentals: DataFrame) -> DataFrame:
         )
         .orderBy("ticker", "pattern")
     )
+
+
+def replay_known_values(
+    probes: DataFrame, mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Expected probe answers replayed from the reports themselves.
+
+    For each probe, the reports of its fact filed before the probe date are
+    collapsed to one per filing day (greatest accession), a run starts at every
+    report that moves beyond the tolerance from the one before, and the answer
+    is the value that opened the last run.  When several registrants answer,
+    the greatest cik wins.  Version numbering only looks backwards, so this
+    must equal the version known on the date; it is computed without the
+    version table, as an independent check of it.
+    """
+    fact = ["cik", "metric", "period_start", "period_end"]
+    daily = latest_per_day(mapped)
+    reports = daily.withColumn("fact_ticker", F.max("ticker").over(Window.partitionBy(*fact)))
+    p = probes.alias("p")
+    r = reports.alias("r")
+    cond = (
+        (F.col("p.ticker") == F.col("r.fact_ticker"))
+        & (F.col("p.metric") == F.col("r.metric"))
+        & (F.col("p.period_end") == F.col("r.period_end"))
+        & F.col("p.period_start").eqNullSafe(F.col("r.period_start"))
+        & (F.date_add(F.col("r.filed_date"), settings.knowledge_lag_days) <= F.col("p.as_of_date"))
+    )
+    seen = p.join(r, cond, "left").select(
+        F.col("p.probe_id").alias("probe_id"), F.col("r.cik").alias("cik"),
+        F.col("r.filed_date").alias("filed_date"), F.col("r.value").alias("value"),
+    )
+    w = Window.partitionBy("probe_id", "cik").orderBy("filed_date")
+    prev = F.lag("value").over(w)
+    scale = F.greatest(F.abs(F.col("value")), F.abs(prev))
+    opens = prev.isNull() | ((scale != 0) & (F.abs(F.col("value") - prev) > F.lit(settings.restatement_tolerance) * scale))
+    runs = seen.withColumn("_opens", F.when(F.col("cik").isNotNull(), opens))
+    starts = runs.filter(F.col("_opens") | F.col("cik").isNull())
+    answer = starts.groupBy("probe_id").agg(
+        F.max_by(F.col("value"), F.struct(F.col("cik"), F.col("filed_date"))).alias("value")
+    )
+    return answer
+
+
+def latest_per_day(mapped: DataFrame) -> DataFrame:
+    """One report per fact and filing day: the greatest accession number."""
+    w = Window.partitionBy("cik", "metric", "period_start", "period_end", "filed_date").orderBy(
+        F.col("accession_number").desc()
+    )
+    return mapped.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

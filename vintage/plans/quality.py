@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vintage.operators import checks
+from vintage.operators import checks, lookups
 from vintage.plans.warehouse import TABLES, WarehouseBuild, warehouse_build
 
 FORMS = ("10-K", "10-K/A", "10-Q", "10-Q/A")
@@ -134,6 +134,21 @@ def check_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checks(warehouse_build(spark, data_dir))["check_screen"]()
 
 
+def check_known_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe answers from the version table against answers replayed from the
+    reports filed before each probe date.  Every probe must exist with an equal
+    value (both null when nothing was known).  Rows returned are failures:
+    (probe_id, problem) with problem 'missing', 'mismatch' or 'unexpected'."""
+    b = warehouse_build(spark, data_dir)
+    probes = b.inputs.knowledge_probes
+    actual = lookups.as_of_join(probes, b.fact_versions())
+    replayed = lookups.replay_known_values(probes, b.mapped_facts(), b.settings)
+    expected = probes.select("probe_id").join(replayed, "probe_id", "left").withColumn(
+        "must_exist", F.lit(True)
+    )
+    return checks.check_expected(actual, expected, ["probe_id"], ["value"])
+
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("check", T.StringType()),
