@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a small lookup table for broadcast after checking its size.
 
     Only for hand-kept inputs that are cheap to count (tag map, company list,
     predecessor list).  Above ``max_rows`` the table is joined normally and
-    adaptive execution picks the strategy from runtime sizes.
+    adaptive execution picks the strategy from runtime sizes.  The answer is
+    remembered per plan, so one table is counted once per session.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df

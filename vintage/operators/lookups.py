@@ -278,7 +278,8 @@ def replay_known_values(
         F.col("r.filed_date").alias("filed_date"), F.col("r.value").alias("value"),
     )
     w = Window.partitionBy("probe_id", "cik").orderBy("filed_date")
-    prev = F.lag("value").over(w)
+    seen = seen.withColumn("_prev", F.lag("value").over(w))
+    prev = F.col("_prev")
     scale = F.greatest(F.abs(F.col("value")), F.abs(prev))
     opens = prev.isNull() | ((scale != 0) & (F.abs(F.col("value") - prev) > F.lit(settings.restatement_tolerance) * scale))
     runs = seen.withColumn("_opens", F.when(F.col("cik").isNotNull(), opens))

@@ -107,8 +107,14 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
 
 def type_facts(raw: DataFrame) -> DataFrame:
     """Rows that pass typing, with dates cast.  ``taxonomy`` is dropped."""
+    typable = (
+        (F.col("period_start").isNull() | strict_date("period_start").isNotNull())
+        & strict_date("period_end").isNotNull()
+        & strict_date("filed_date").isNotNull()
+        & F.col("value").isNotNull()
+    )
     return (
-        raw.filter(F.size(typing_problems(raw)) == 0)
+        raw.filter(typable)
         .withColumn("period_start", strict_date("period_start"))
         .withColumn("period_end", strict_date("period_end"))
         .withColumn("filed_date", strict_date("filed_date"))
@@ -167,6 +173,9 @@ def stage_facts(
 ) -> tuple[DataFrame, DataFrame]:
     """(staged, quarantine) from the raw feed.
 
+    The quarantine holds the wanted raw rows that fail typing, as delivered
+    (the filer's own cik), once per broken rule with ``reason``.
+
     The rows are hash-partitioned once by (cik, period_start, period_end); every
     later per-filing and per-fact window keys on a superset of those columns, so
     the same distribution serves them all, and one company's many periods still
@@ -174,7 +183,7 @@ def stage_facts(
     """
     wanted = filter_wanted_facts(raw, concept_map, settings)
     resolved = resolve_current_cik(wanted, predecessors)
-    quarantine = invalid_rows(resolved)
+    quarantine = invalid_rows(wanted)
     typed = type_facts(resolved).repartition("cik", "period_start", "period_end")
     staged = period_attributes(dedupe_filing_facts(typed)).select(*STAGED_COLUMNS)
     return staged, quarantine

@@ -47,13 +47,13 @@ def number_versions(
     """Adds ``version_number``: a running count of version changes by ``point``."""
     order = Window.partitionBy(*keys).orderBy(point)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag(value).over(order)
-    flagged = df.withColumn(
-        "_opens", version_change(F.col(value), prev, tolerance).cast("int")
+    with_prev = df.withColumn("_prev", F.lag(value).over(order))
+    flagged = with_prev.withColumn(
+        "_opens", version_change(F.col(value), F.col("_prev"), tolerance).cast("int")
     )
     return flagged.withColumn(
         "version_number", F.sum("_opens").over(running).cast("int")
-    ).drop("_opens")
+    ).drop("_opens", "_prev")
 
 
 def collapse_versions(
