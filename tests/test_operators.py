@@ -209,3 +209,35 @@ def test_check_expected_reports_each_kind_of_failure(spark):
     )
     got = {(r.k, r.problem) for r in checks.check_expected(actual, expected, ["k"], ["v"]).collect()}
     assert got == {(3, "mismatch"), (4, "missing"), (1, "unexpected")}
+
+
+def test_landed_json_files_round_trip(spark, test_data_dir, scratch):
+    """Documents written out as files and read back flatten to the same rows."""
+    import os
+
+    table = spark.read.parquet(os.path.join(test_data_dir, "sf0.01", "filing_documents.parquet"))
+    for row in table.select("file_name", "body").collect():
+        with open(os.path.join(scratch, row.file_name), "w", encoding="utf-8") as fh:
+            fh.write(row.body)
+    landed = documents.read_landed_files(spark, scratch)
+    assert sorted(r.file_name for r in landed.collect()) == sorted(
+        r.file_name for r in table.select("file_name").collect())
+    a = documents.flatten_documents(landed).toPandas()
+    b = documents.flatten_documents(table)
+    from compare import differences
+    assert differences(b, a) == []
+
+
+def test_mapping_table_csv_keeps_leading_zeros(spark, scratch):
+    import os
+
+    from vintage.sources.tables import PREDECESSOR_SCHEMA, read_csv_table
+
+    path = os.path.join(scratch, "predecessors.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Invented registrants for the test; the note holds a quoted comma.
+        fh.write('ticker,cik,company_name,note\n')
+        fh.write('ABCDEF,0000000042,"Old Co, Inc.","moved, then ""renamed"""\n')
+    rows = read_csv_table(spark, path, PREDECESSOR_SCHEMA).collect()
+    assert [(r.cik, r.company_name, r.note) for r in rows] == [
+        ("0000000042", "Old Co, Inc.", 'moved, then "renamed"')]

@@ -52,6 +52,25 @@ FLAT_COLUMNS = [
 ]
 
 
+def read_landed_files(spark, path: str) -> DataFrame:
+    """Landed ``*.json`` files of a folder as (file_name, body, landed_at).
+
+    Each file is one document, read whole; the file name comes from the file
+    metadata and ``landed_at`` is the file's modification time.  An empty
+    folder is an error.
+    """
+    files = (
+        spark.read.option("wholetext", True)
+        .text(f"{path.rstrip('/')}/*.json")
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("value").alias("body"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        )
+    )
+    return files
+
+
 def ticker_from_file_name(file_name: Column) -> Column:
     """Ticker: the file name before the first '__', else before '.json'."""
     return F.when(

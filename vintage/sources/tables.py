@@ -109,6 +109,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV mapping table read with a declared schema, so identifiers
+    such as a zero-padded cik keep their leading zeros."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+
+
 class Inputs:
     """The input tables of one data folder, each read lazily on first use."""
 
