@@ -241,3 +241,30 @@ def test_mapping_table_csv_keeps_leading_zeros(spark, scratch):
     rows = read_csv_table(spark, path, PREDECESSOR_SCHEMA).collect()
     assert [(r.cik, r.company_name, r.note) for r in rows] == [
         ("0000000042", "Old Co, Inc.", 'moved, then "renamed"')]
+
+
+def test_chunked_numbering_matches_window_on_a_hot_series(spark):
+    """One series holds most rows and spans several range chunks."""
+    rows = [("hot", i, float((i * 37) % 5 // 2) * 100.0) for i in range(6000)]
+    rows += [(f"k{j}", i, float(i % 3)) for j in range(20) for i in range(15)]
+    df = spark.createDataFrame(rows, "k string, t int, v double").repartition(5)
+    # Keep the eight range chunks apart; on small test data adaptive execution
+    # would merge them into one and no chunk border would be crossed.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunks = df.repartitionByRange("k", "t").filter(F.col("k") == "hot").select(
+            F.spark_partition_id().alias("p")).distinct().count()
+        chunked = versions.number_versions_chunked(df, ["k"], "t", "v", 0.0001)
+        a = sorted((r.k, r.t, r.version_number) for r in chunked.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert chunks > 3
+    plain = versions.number_versions(df, ["k"], "t", "v", 0.0001)
+    b = sorted((r.k, r.t, r.version_number) for r in plain.collect())
+    assert a == b
+    assert max(n for k, _, n in a if k == "hot") > 1000
+    nxt = versions.next_version_start(
+        versions.collapse_versions(chunked, ["k"], "t", ["v"]).withColumn("start", F.col("first_t")),
+        ["k"], "start",
+    )
+    assert nxt.filter("is_current").count() == 21

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators.versions import (
     collapse_versions,
-    latest_per_point,
-    number_versions,
-    validity_windows,
+    next_version_start,
+    number_versions_chunked,
 )
 
 SERIES = ["user_id", "event_type"]
@@ -20,16 +19,22 @@ SERIES = ["user_id", "event_type"]
 
 def event_value_versions(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Versions of each (user_id, event_type) value series, ordered by ``ts``.
+
     Per key and time the greatest event id wins; windows start at the first
-    observation of a version (no publication lag)."""
+    observation of a version (no publication lag).  Every step is distributed
+    even when one series holds a large share of all events: the de-duplication
+    is an aggregation, version numbering a chunked prefix sum, and each
+    version's end an equi-join with its successor.
+    """
     rows = events.filter(
         F.col("user_id").isNotNull() & F.col("event_type").isNotNull()
         & F.col("ts").isNotNull() & F.col("value").isNotNull()
-    ).select(*SERIES, "ts", "value", "event_id").repartition(*SERIES)
-    latest = latest_per_point(rows, SERIES, "ts", F.col("event_id").desc())
-    numbered = number_versions(latest, SERIES, "ts", "value", settings.restatement_tolerance)
+    )
+    latest = rows.groupBy(*SERIES, "ts").agg(F.max_by("value", "event_id").alias("value"))
+    numbered = number_versions_chunked(latest, SERIES, "ts", "value", settings.restatement_tolerance)
     collapsed = collapse_versions(numbered, SERIES, "ts", ["value"])
-    windows = validity_windows(collapsed, SERIES, F.col("first_ts"))
+    windows = next_version_start(collapsed.withColumn("valid_from", F.col("first_ts")), SERIES,
+                                 "valid_from")
     return windows.select(
         "user_id", "event_type", "version_number", "value", "first_ts", "last_ts",
         "times_reported", "valid_from", "valid_to", "is_current",

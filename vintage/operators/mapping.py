@@ -48,11 +48,10 @@ def map_facts(
 
     ``is_annual`` (some report of the fact came in a 10-K or its amendment) is
     judged over all joined rows before the priority pick, so a fact confirmed by
-    any annual report counts as annual for its whole history.
+    any annual report counts as annual for its whole history.  Both windows key
+    on the fact, so one shuffle by fact serves them.
     """
-    joined = map_concepts(staged, concept_map).repartition(
-        "cik", "period_start", "period_end"
-    )
+    joined = map_concepts(staged, concept_map).repartition(*FACT)
     annual = F.max(F.col("form").startswith("10-K")).over(Window.partitionBy(*FACT))
     pick = Window.partitionBy(*FACT, "accession_number").orderBy(
         F.col("concept_priority").asc(), F.col("concept").asc(), F.col("fact_id").asc()

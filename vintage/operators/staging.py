@@ -176,14 +176,13 @@ def stage_facts(
     The quarantine holds the wanted raw rows that fail typing, as delivered
     (the filer's own cik), once per broken rule with ``reason``.
 
-    The rows are hash-partitioned once by (cik, period_start, period_end); every
-    later per-filing and per-fact window keys on a superset of those columns, so
-    the same distribution serves them all, and one company's many periods still
-    spread over many tasks.
+    One shuffle, keyed by the full filing key (cik, tag, unit, period,
+    accession) that the de-duplication window needs, so even a company with a
+    large share of all rows spreads over many tasks.
     """
     wanted = filter_wanted_facts(raw, concept_map, settings)
     resolved = resolve_current_cik(wanted, predecessors)
     quarantine = invalid_rows(wanted)
-    typed = type_facts(resolved).repartition("cik", "period_start", "period_end")
+    typed = type_facts(resolved)
     staged = period_attributes(dedupe_filing_facts(typed)).select(*STAGED_COLUMNS)
     return staged, quarantine

@@ -217,3 +217,61 @@ def build_fact_versions(mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS
             settings.scale_log_tolerance,
         ).alias("is_scale_error"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Distributed numbering for series that may be hot
+# ---------------------------------------------------------------------------
+
+
+def number_versions_chunked(
+    df: DataFrame, keys: Sequence[str], point: str, value: str, tolerance: float
+) -> DataFrame:
+    """Same ``version_number`` as :func:`number_versions`, without putting one
+    series in one task.
+
+    Rows are range-partitioned by (keys, point), so a series with a third of
+    all rows spans many chunks.  Inside a chunk, ``lag`` and a running sum work
+    as usual; across chunk borders two small tables (one row per series and
+    chunk) carry the last value of the previous chunk and the number of
+    versions opened before it.  ``point`` must be unique within a series.
+    """
+    order = [F.col(c).asc_nulls_first() for c in (*keys, point)]
+    chunked = df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id())
+    local = Window.partitionBy(*keys, "_chunk").orderBy(point)
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+
+    lasts = chunked.groupBy(*keys, "_chunk").agg(F.max_by(value, point).alias("_last"))
+    carries = lasts.select(*keys, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
+    with_prev = chunked.join(carries, [*keys, "_chunk"], "left").withColumn(
+        "_prev", F.coalesce(F.lag(value).over(local), F.col("_carry"))
+    )
+    flagged = with_prev.withColumn(
+        "_opens", version_change(F.col(value), F.col("_prev"), tolerance).cast("int")
+    ).drop("_carry", "_prev")
+
+    totals = flagged.groupBy(*keys, "_chunk").agg(F.sum("_opens").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        *keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        flagged.join(offsets, [*keys, "_chunk"], "left")
+        .withColumn("version_number", (F.sum("_opens").over(running) + F.col("_offset")).cast("int"))
+        .drop("_opens", "_offset", "_chunk")
+    )
+
+
+def next_version_start(versions: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
+    """Adds ``valid_to`` (the next version's ``start``) and ``is_current`` by an
+    equi-join of version n with version n + 1, so a long series is spread by
+    (key, version) instead of sorted in one task."""
+    nxt = versions.select(
+        *keys, (F.col("version_number") - 1).alias("version_number"), F.col(start).alias("valid_to")
+    )
+    return versions.join(nxt, [*keys, "version_number"], "left").withColumn(
+        "is_current", F.col("valid_to").isNull()
+    )
