@@ -268,3 +268,20 @@ def test_chunked_numbering_matches_window_on_a_hot_series(spark):
         ["k"], "start",
     )
     assert nxt.filter("is_current").count() == 21
+
+
+def test_exact_median_matches_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    rows = [("a", float(x)) for x in rng.integers(0, 50, 1001)]
+    rows += [("b", float(x)) for x in rng.normal(size=400)]
+    rows += [("c", 7.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(4)
+    from vintage.operators.stats import exact_median
+
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x").collect()}
+    for g in ("a", "b", "c"):
+        want = float(np.median([x for k, x in rows if k == g and x is not None]))
+        assert got[g] == pytest.approx(want)
+    assert "d" not in got

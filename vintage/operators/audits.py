@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vintage.functions import round_half_away, safe_divide
 from vintage.operators.ranking import global_rank
+from vintage.operators.stats import exact_median
 
 FACT = ["cik", "metric", "period_start", "period_end"]
 
@@ -155,24 +156,36 @@ def concept_switches(versions: DataFrame, exact: bool = True) -> DataFrame:
     """Per metric, over restatements: count, tag switches and their share, and
     the median absolute percentage change with and without a tag switch.
 
-    ``exact=False`` replaces the exact medians (which buffer each metric's
-    values) by ``percentile_approx`` with bounded memory, unrounded.
+    Exact medians come from a distributed rank (:func:`exact_median`);
+    ``exact=False`` gives ``percentile_approx`` estimates with bounded memory,
+    unrounded.
     """
     r = versions.filter(F.col("is_restatement"))
     change = F.abs(F.col("change_vs_previous_pct")) * F.lit(100.0)
     sw = F.col("is_tag_switch")
+    counts = [F.count(F.lit(1)).alias("restatements"), F.count_if(sw).alias("tag_switches")]
     if exact:
-        med_sw = round_half_away(F.median(F.when(sw, change)), 2)
-        med_same = round_half_away(F.median(F.when(~sw, change)), 2)
+        medians = exact_median(
+            r.select("metric", sw.alias("sw"), change.alias("change")), ["metric", "sw"], "change"
+        ).groupBy("metric").agg(
+            F.max(F.when(F.col("sw"), F.col("median"))).alias("_m_sw"),
+            F.max(F.when(~F.col("sw"), F.col("median"))).alias("_m_same"),
+        )
+        grouped = r.groupBy("metric").agg(*counts).join(medians, "metric", "left").select(
+            "metric", "restatements", "tag_switches",
+            round_half_away("_m_sw", 2).alias("median_pct_change_tag_switch"),
+            round_half_away("_m_same", 2).alias("median_pct_change_same_tag"),
+        )
     else:
-        med_sw = F.percentile_approx(F.when(sw, change), 0.5, 10000).cast("double")
-        med_same = F.percentile_approx(F.when(~sw, change), 0.5, 10000).cast("double")
-    grouped = r.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("restatements"),
-        F.count_if(sw).alias("tag_switches"),
-        med_sw.alias("median_pct_change_tag_switch"),
-        med_same.alias("median_pct_change_same_tag"),
-    )
+        grouped = r.groupBy("metric").agg(
+            *counts,
+            F.percentile_approx(F.when(sw, change), 0.5, 10000).cast("double").alias(
+                "median_pct_change_tag_switch"
+            ),
+            F.percentile_approx(F.when(~sw, change), 0.5, 10000).cast("double").alias(
+                "median_pct_change_same_tag"
+            ),
+        )
     if not exact:
         return grouped.select(
             "metric", "restatements", "tag_switches", "median_pct_change_tag_switch",
