@@ -23,12 +23,6 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def _union(frames: list[DataFrame], schema: T.StructType) -> DataFrame:
-    if not frames:
-        raise ValueError("at least one target is required")
-    return reduce(DataFrame.unionByName, frames)
-
-
 def check_unique(targets: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """(target, value, occurrences) for non-null values that repeat.
     ``targets`` holds (label, table, column)."""

@@ -25,7 +25,7 @@ def build_companies(staged: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def calendar_days(start: dt.date | Column, end: Column) -> DataFrame | Column:
+def calendar_days(start: dt.date | Column, end: Column) -> Column:
     """Column exploding one row per day from ``start`` to ``end`` (empty when
     start is after end)."""
     s = F.lit(start) if isinstance(start, dt.date) else start

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +47,17 @@ def _source_hash() -> str:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local folder would lose tables
-    written by executors on other hosts.
+    Raises when a cluster session names none: a machine-local folder would lose
+    tables written by executors on other hosts.  A ``local[...]`` session gets
+    a fresh scratch folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other executors to share with.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vintage-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
