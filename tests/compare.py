@@ -31,8 +31,10 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, float)):

@@ -50,6 +50,8 @@ JOBS = {
     "sector_screen_summary": reports.sector_screen_summary,
     "screen_latest": reports.export_screen_latest,
     "screen_history": reports.export_screen_history,
+    "screen_changes": reports.screen_changes,
+    "restatement_lag": reports.restatement_lag,
     "concept_usage": reports.concept_usage,
     "unmapped_concept_census": reports.unmapped_concept_census,
     "filing_index": reports.filing_index,

@@ -294,3 +294,21 @@ def first_vs_final_values(versions: DataFrame) -> DataFrame:
         (lv != fv).alias("changed"),
         F.when(fv != 0, (lv - fv) / F.abs(fv)).alias("rel_change"),
     )
+
+
+def restatement_lag(versions: DataFrame) -> DataFrame:
+    """Per metric: how many days after the period end restatements became
+    public (first filing of the new version): count, exact median, maximum."""
+    r = versions.filter("is_restatement").select(
+        "metric",
+        F.datediff("first_filed_date", "period_end").cast("double").alias("days"),
+    )
+    stats = r.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("restatements"),
+        F.min("days").cast("bigint").alias("min_days"),
+        F.max("days").cast("bigint").alias("max_days"),
+    )
+    med = exact_median(r, ["metric"], "days").withColumnRenamed("median", "median_days")
+    return stats.join(med, "metric", "left").select(
+        "metric", "restatements", "min_days", "median_days", "max_days"
+    )

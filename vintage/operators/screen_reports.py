@@ -93,3 +93,32 @@ def sector_screen_summary(screen: DataFrame) -> DataFrame:
         F.count_if(F.col("f_score_signals_available") == 9).alias("complete"),
         F.avg("f_score_signals_available").alias("mean_signals_available"),
     )
+
+
+def screen_changes(screen: DataFrame, min_move: int = 3) -> DataFrame:
+    """Month-ends where a company's score moved by at least ``min_move`` points
+    from its previous month-end, with the signals that changed value."""
+    from vintage.operators.screen import SIGNALS
+
+    w = Window.partitionBy("ticker").orderBy("as_of_date")
+    prev = screen.select(
+        "*",
+        F.lag("as_of_date").over(w).alias("previous_date"),
+        F.lag("f_score").over(w).alias("previous_f_score"),
+        *[F.lag(s).over(w).alias(f"_p_{s}") for s in SIGNALS],
+    )
+    moved = prev.filter(
+        F.col("previous_f_score").isNotNull()
+        & (F.abs(F.col("f_score") - F.col("previous_f_score")) >= min_move)
+    )
+    flipped = F.filter(
+        F.array(*[
+            F.when(~F.col(s).eqNullSafe(F.col(f"_p_{s}")), F.lit(s)) for s in SIGNALS
+        ]),
+        lambda x: x.isNotNull(),
+    )
+    return moved.select(
+        "ticker", "cik", "as_of_date", "previous_date", "fiscal_year_end", "previous_f_score",
+        "f_score", (F.col("f_score") - F.col("previous_f_score")).cast("int").alias("change"),
+        flipped.alias("changed_signals"),
+    )

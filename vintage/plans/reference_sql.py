@@ -62,6 +62,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "events_as_of_lookup": ("events_value_versions",),
     "revision_alerts": ("report_revisions",),
     "daily_filing_activity": (),
+    "screen_changes": ("monthly_screen",),
+    "restatement_lag": ("fact_versions",),
 }
 
 

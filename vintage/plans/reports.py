@@ -100,6 +100,11 @@ def first_vs_final_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.first_vs_final_values(_versions(spark, data_dir))
 
 
+def restatement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from period end to the publication of restatements, per metric."""
+    return audits.restatement_lag(_versions(spark, data_dir))
+
+
 def restatement_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: genuine revisions, tag switches and scale-error corrections."""
     return audits.restatement_breakdown(_versions(spark, data_dir)).orderBy(
@@ -213,6 +218,11 @@ def sector_screen_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_reports.sector_screen_summary(_screen(spark, data_dir))
 
 
+def screen_changes(spark: SparkSession, data_dir: str, min_move: int = 3) -> DataFrame:
+    """Large month-to-month score moves with the signals that flipped."""
+    return screen_reports.screen_changes(_screen(spark, data_dir), min_move)
+
+
 def export_screen_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest month-end screen as a labelled CSV report and return it."""
     b = warehouse_build(spark, data_dir)
