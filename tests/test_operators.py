@@ -285,3 +285,16 @@ def test_exact_median_matches_numpy(spark):
         want = float(np.median([x for k, x in rows if k == g and x is not None]))
         assert got[g] == pytest.approx(want)
     assert "d" not in got
+
+
+def test_version_summary_of_an_empty_history_has_a_total_row(spark):
+    from vintage.operators import audits
+
+    empty = spark.createDataFrame(
+        [], "metric string, fact_key string, is_restatement boolean, is_tag_switch boolean, "
+            "is_scale_error boolean")
+    rows = audits.version_summary(empty).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.metric is None and r.facts == 0 and r.pct_facts_restated is None
+    assert (r.restatements, r.tag_switches, r.scale_errors) == (0, 0, 0)
