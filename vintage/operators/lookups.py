@@ -203,14 +203,18 @@ def coverage_by_company(
     fundamentals: DataFrame, companies: DataFrame, metrics: tuple[str, ...] = COVERAGE_METRICS
 ) -> DataFrame:
     """'ok' / 'MISSING' per core metric in each company's latest current fiscal
-    year; companies without annual data are kept, all 'MISSING'."""
+    year (that of the company's registrant); companies without annual data are
+    kept, all 'MISSING'."""
     latest = _latest_year(fundamentals)
-    values = _current_in_latest_year(fundamentals).select("ticker", "metric").distinct()
-    have = values.groupBy("ticker").agg(
+    base = companies.select("ticker", "cik").join(latest, "cik", "left")
+    cur = fundamentals.filter(
+        F.col("is_current") & F.col("period_grain").isin("annual", "instant")
+    ).select("ticker", F.col("period_end").alias("fiscal_year_end"), "metric").distinct()
+    have = cur.join(base.select("ticker", "fiscal_year_end"), ["ticker", "fiscal_year_end"],
+                    "left_semi").groupBy("ticker").agg(
         *[F.max((F.col("metric") == m).cast("int")).alias(f"_{m}") for m in metrics]
     )
-    base = companies.select("ticker", "cik").join(latest, "cik", "left").join(have, "ticker", "left")
-    return base.select(
+    return base.join(have, "ticker", "left").select(
         "ticker", "fiscal_year_end",
         *[
             F.when(F.col(f"_{m}") == 1, F.lit("ok")).otherwise(F.lit("MISSING")).alias(m)
