@@ -266,8 +266,8 @@ def replay_known_values(
     version table, as an independent check of it.
     """
     fact = ["cik", "metric", "period_start", "period_end"]
-    daily = latest_per_day(mapped)
-    reports = daily.withColumn("fact_ticker", F.max("ticker").over(Window.partitionBy(*fact)))
+    with_ticker = mapped.withColumn("fact_ticker", F.max("ticker").over(Window.partitionBy(*fact)))
+    reports = latest_per_day(with_ticker)
     p = probes.alias("p")
     r = reports.alias("r")
     cond = (

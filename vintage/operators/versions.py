@@ -156,15 +156,16 @@ def build_fact_versions(mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS
     Per fact and filing date the greatest accession wins; a report opens a
     version when it differs from the previous report beyond the tolerance; the
     version keeps the value, tag, form and accession of its first report and is
-    known from the day after its first filing.
+    known from the day after its first filing.  ``ticker`` is the greatest
+    ticker among all of the fact's reports.
     """
     reports = mapped.select(
         "ticker", *FACT, "period_grain", "value", "concept", "form", "accession_number",
         "filed_date",
     ).repartition(*FACT)
-    daily = latest_per_point(reports, FACT, "filed_date", F.col("accession_number").desc())
     fact_w = Window.partitionBy(*FACT)
-    daily = daily.withColumn("ticker", F.max("ticker").over(fact_w))
+    reports = reports.withColumn("ticker", F.max("ticker").over(fact_w))
+    daily = latest_per_point(reports, FACT, "filed_date", F.col("accession_number").desc())
     numbered = number_versions(daily, FACT, "filed_date", "value", settings.restatement_tolerance)
     collapsed = collapse_versions(
         numbered,
