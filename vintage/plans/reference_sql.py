@@ -64,6 +64,18 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "daily_filing_activity": (),
     "screen_changes": ("monthly_screen",),
     "restatement_lag": ("fact_versions",),
+    "check_concept_map": (),
+    "check_one_current": ("fact_versions",),
+    "check_versions_differ": ("fact_versions",),
+    "check_contiguous": ("fact_versions",),
+    "check_no_overlap": ("fundamentals",),
+    "check_screen": ("monthly_screen",),
+    "check_accepted_values": ("staged_facts", "mapped_facts", "fundamentals"),
+    "check_relationship": ("mapped_facts", "fundamentals", "companies"),
+    "check_not_null": ("staged_facts", "mapped_facts", "fact_versions", "companies", "calendar",
+                       "fundamentals", "monthly_screen"),
+    "check_unique": ("staged_facts", "mapped_facts", "fact_versions", "fundamentals", "companies",
+                     "calendar"),
 }
 
 
