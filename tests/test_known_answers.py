@@ -146,3 +146,27 @@ def test_data_tests_pass(spark, built):
 def test_probe_answers_match_a_replay_of_the_reports(spark, built):
     _, folder = built
     assert quality.check_known_answers(spark, folder).count() == 0
+
+
+def test_csv_exports_have_labelled_headers(spark, built):
+    import csv
+    import glob
+
+    from vintage.operators.screen_reports import HISTORY_LABELS, SCREEN_LABELS
+
+    b, folder = built
+    reports.export_screen_latest(spark, folder)
+    reports.export_screen_history(spark, folder)
+    reports.export_restatement_breakdown(spark, folder)
+    expected = {
+        "screen_latest": (SCREEN_LABELS, 1),
+        "screen_history": (HISTORY_LABELS, b.monthly_screen().count()),
+        "restatement_breakdown": (reports.BREAKDOWN_LABELS, 11),  # metrics with facts
+    }
+    for name, (labels, rows) in expected.items():
+        files = glob.glob(f"{b.store.path('exports/' + name)}/*.csv")
+        assert len(files) == 1
+        with open(files[0], newline="", encoding="utf-8") as fh:
+            table = list(csv.reader(fh))
+        assert table[0] == list(labels)
+        assert len(table) - 1 == rows
