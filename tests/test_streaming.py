@@ -78,3 +78,19 @@ def test_stream_resumes_after_stop(spark, test_data_dir, tmp_path):
                      "accession_number").filter(F.col("filed_date").isNotNull())
     ).toPandas()
     assert differences(counts, want) == []
+
+
+def test_pairs_snapshots_keep_results_equal(spark, tmp_path, monkeypatch):
+    folder = scenario.write_scenario(str(tmp_path))
+    raw = scenario.raw_rows()
+    order = raw.sort_values("loaded_at").reset_index(drop=True)
+    parts = [order.iloc[i:i + 4] for i in range(0, len(order), 4)]
+    landing = os.path.join(folder, "landing")
+    _land(landing, parts)
+    monkeypatch.setattr(facts, "SNAPSHOT_EVERY", 3)
+    streamed = facts.stream_fact_versions(spark, folder, source=landing, max_files_per_trigger=1,
+                                          buckets=4)
+    b = warehouse.warehouse_build(spark, folder)
+    assert os.path.isdir(os.path.join(b.store.base, "streams", "fact_versions", "pairs_snapshot"))
+    expected = _batch_versions(spark, folder).toPandas()
+    assert differences(streamed, expected) == []

@@ -28,11 +28,32 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators import audits, mapping, staging, versions
-from vintage.sources.storage import Warehouse
+from vintage.sources.storage import Warehouse, path_exists
 from vintage.sources.tables import REPORTED_FACTS_SCHEMA, Inputs, table_path
 from vintage.streaming.common import bucket, read_stream, replace_partitions, run_until_caught_up
 
 DEFAULT_BUCKETS = 64
+# Batches between consolidated snapshots of the (ticker, cik) pairs.
+SNAPSHOT_EVERY = 20
+
+
+def _pairs_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
+    """Distinct (ticker, cik) pairs of all batches before ``batch_id``: the
+    latest consolidated snapshot plus the batches stored after it, so the read
+    does not grow with the number of batches."""
+    pairs = spark.read.parquet(f"{base}/pairs")
+    upto = -1
+    if path_exists(spark, f"{base}/pairs_snapshot"):
+        snaps = spark.read.parquet(f"{base}/pairs_snapshot").filter(F.col("upto") < batch_id)
+        latest = snaps.agg(F.max("upto").alias("u")).first().u
+        if latest is not None:
+            upto = latest
+    recent = pairs.filter((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id))
+    out = recent.select("ticker", "cik")
+    if upto >= 0:
+        snap = spark.read.parquet(f"{base}/pairs_snapshot").filter(F.col("upto") == upto)
+        out = out.unionByName(snap.select("ticker", "cik"))
+    return out.distinct()
 
 
 def _resolved_pairs(pairs: DataFrame, predecessors: DataFrame) -> DataFrame:
@@ -73,9 +94,12 @@ def incremental_rebuild(
         )
         replace_partitions(batch_pairs, f"{base}/pairs", ["batch_id"])
 
-        stored_pairs = spark.read.parquet(f"{base}/pairs").filter(F.col("batch_id") <= batch_id)
-        all_pairs = stored_pairs.select("ticker", "cik").distinct()
-        old_pairs = stored_pairs.filter(F.col("batch_id") < batch_id).select("ticker", "cik").distinct()
+        old_pairs = _pairs_before(spark, base, batch_id)
+        all_pairs = old_pairs.unionByName(batch_pairs.select("ticker", "cik")).distinct()
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            replace_partitions(
+                all_pairs.withColumn("upto", F.lit(batch_id)), f"{base}/pairs_snapshot", ["upto"]
+            )
         new_res = _resolved_pairs(all_pairs, preds)
         old_res = _resolved_pairs(old_pairs, preds)
         moved = (
