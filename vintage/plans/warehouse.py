@@ -50,13 +50,17 @@ class WarehouseBuild:
         self.settings = settings
         self.inputs = Inputs(spark, data_dir)
         self.store = Warehouse(spark, data_dir, settings, root)
+        self._staging: tuple[DataFrame, DataFrame] | None = None
 
     # -- staging -------------------------------------------------------------
     def _stage(self) -> tuple[DataFrame, DataFrame]:
-        i = self.inputs
-        return staging.stage_facts(
-            i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings
-        )
+        """(staged, quarantine) plans, built once per build."""
+        if self._staging is None:
+            i = self.inputs
+            self._staging = staging.stage_facts(
+                i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings
+            )
+        return self._staging
 
     def quarantine(self) -> DataFrame:
         """Raw rows of wanted tags and forms that failed typing, one per reason."""
