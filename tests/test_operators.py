@@ -298,3 +298,21 @@ def test_version_summary_of_an_empty_history_has_a_total_row(spark):
     r = rows[0]
     assert r.metric is None and r.facts == 0 and r.pct_facts_restated is None
     assert (r.restatements, r.tag_switches, r.scale_errors) == (0, 0, 0)
+
+
+def test_top_k_restatements_equal_the_head_of_the_full_ranking(spark):
+    from vintage.operators import audits
+
+    rows = []
+    for i in range(300):
+        prev = float((i * 7) % 50)
+        rows.append((f"{i:010d}", "revenue", D(2020, 12, 31), D(2021, 1, 1) + dt.timedelta(days=i % 9),
+                     f"a-{i}", "10-K", "T", float(prev + (i % 13) - 6), prev))
+    df = spark.createDataFrame(
+        rows, "cik string, metric string, period_end date, filed_date date, "
+              "accession_number string, form string, ticker string, value double, "
+              "previous_value double",
+    ).withColumn("period_start", F.lit(None).cast("date")).repartition(4)
+    full = [tuple(r) for r in audits.largest_restatements(df).orderBy("rank").collect()]
+    top = [tuple(r) for r in audits.largest_restatements(df, 25).orderBy("rank").collect()]
+    assert top == full[:25]

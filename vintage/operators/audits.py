@@ -85,22 +85,29 @@ def _revision_label(prev: Column, value: Column) -> Column:
 
 def largest_restatements(revisions: DataFrame, k: int | None = None) -> DataFrame:
     """Changed reports ranked by relative size of the change, largest first,
-    with a readable before-and-after label.  ``k`` keeps the top k."""
+    with a readable before-and-after label.  ``k`` keeps the top k.
+
+    Without ``k`` every changed report is ranked by a distributed global rank.
+    With ``k`` Spark's top-k runs instead: each task keeps its k best rows and
+    one task merges them, so only k rows per task move and the final numbering
+    covers k rows.
+    """
     changed = revisions.filter(F.col("previous_value") != F.col("value"))
     prev, value = F.col("previous_value"), F.col("value")
-    score = F.when(prev != 0, F.abs(value - prev) / F.abs(prev))
+    keyed = changed.withColumn("_score", F.when(prev != 0, F.abs(value - prev) / F.abs(prev)))
     order = [
-        score.desc_nulls_last(), F.col("cik").asc(), F.col("metric").asc(),
+        F.col("_score").desc_nulls_last(), F.col("cik").asc(), F.col("metric").asc(),
         F.col("period_start").asc_nulls_first(), F.col("period_end").asc(),
         F.col("filed_date").asc(), F.col("accession_number").asc(),
     ]
-    ranked = global_rank(changed, order).select(
-        "rank", "ticker", "metric", "period_end", "filed_date", "form",
-        _revision_label(prev, value).alias("revision"),
-    )
-    if k is not None:
-        ranked = ranked.filter(F.col("rank") <= k)
-    return ranked
+    out_cols = ["rank", "ticker", "metric", "period_end", "filed_date", "form",
+                _revision_label(prev, value).alias("revision")]
+    if k is None:
+        return global_rank(keyed, order).select(*out_cols)
+    top = keyed.orderBy(*order).limit(k)
+    return top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    ).select(*out_cols)
 
 
 def amendment_impact(revisions: DataFrame) -> DataFrame:
