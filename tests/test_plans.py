@@ -73,3 +73,11 @@ def test_lookup_filters_reach_the_scan(spark, built):
     scan = text[text.index("Scan parquet"):]
     pushed = scan[scan.index("PushedFilters"):].splitlines()[0]
     assert "EqualTo(ticker" in pushed and "LessThanOrEqual(valid_from" in pushed
+
+
+def test_screen_at_date_reads_one_year_partition(spark, built):
+    import datetime as dt
+
+    _, folder = built
+    text = plan_text(reports.screen_at_date(spark, folder, dt.date(2023, 3, 31)))
+    assert "PartitionFilters: [isnotnull(as_of_year" in text and "= 2023)" in text

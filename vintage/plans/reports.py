@@ -209,8 +209,10 @@ def _screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_at_date(
     spark: SparkSession, data_dir: str, month_end: dt.date = DEFAULT_SCREEN_DATE
 ) -> DataFrame:
-    """The screen of every company at one month-end, best scores first."""
-    return screen_reports.screen_at_date(_screen(spark, data_dir), month_end)
+    """The screen of every company at one month-end, best scores first; only
+    the stored partition of that year is read."""
+    screen = warehouse_build(spark, data_dir).monthly_screen(year=month_end.year)
+    return screen_reports.screen_at_date(screen, month_end)
 
 
 def sector_screen_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ class WarehouseBuild:
             lambda: snapshots.build_annual_monthly(self.fundamentals(), self.settings),
         )
 
-    def monthly_screen(self) -> DataFrame:
+    def monthly_screen(self, year: int | None = None) -> DataFrame:
+        """The stored screen; ``year`` reads only that year's partition."""
         stored = self.store.table(
             "monthly_screen",
             lambda: screen.build_monthly_screen(
@@ -126,6 +127,8 @@ class WarehouseBuild:
             ).withColumn("as_of_year", F.year("as_of_date")),
             partition_by=["as_of_year"],
         )
+        if year is not None:
+            stored = stored.filter(F.col("as_of_year") == year)
         return stored.select(*screen.SCREEN_COLUMNS)
 
     def table(self, name: str) -> DataFrame:
