@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintage.operators import audits, census, lookups, screen_reports, tags
 from vintage.operators import staging as staging_ops
@@ -226,9 +227,12 @@ def screen_changes(spark: SparkSession, data_dir: str, min_move: int = 3) -> Dat
 
 
 def export_screen_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the latest month-end screen as a labelled CSV report and return it."""
+    """Write the latest month-end screen as a labelled CSV report and return it.
+    Only the stored partition of the latest year is read for the rows."""
     b = warehouse_build(spark, data_dir)
-    report = screen_reports.screen_latest(b.monthly_screen())
+    latest = b.monthly_screen().agg(F.max("as_of_date")).first()[0]
+    screen = b.monthly_screen(year=latest.year) if latest is not None else b.monthly_screen()
+    report = screen_reports.screen_latest(screen)
     export_csv(
         report, f"{b.store.base}/exports/screen_latest", screen_reports.SCREEN_LABELS,
         [report["f_score"].desc(), report["ticker"].asc()],
