@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.llm.byte_pair import encode_column, read_ranks
+from vintage.llm.licences import scan_licences
+from vintage.llm.mixing import mix_sources
 from vintage.llm.near_duplicates import near_duplicate_groups
 from vintage.llm.neighbours import nearest_neighbours
 from vintage.llm.quality import CompressionClassifier, labelled_sample, score_quality
@@ -86,3 +88,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", _unseen("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a mixture where large sources weigh less than their size."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "source", F.length("text").alias("size"))
+    return mix_sources(docs, size=F.col("size"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence sentences and licences found in every document."""
+    return scan_licences(_read(spark, data_dir, "documents"))

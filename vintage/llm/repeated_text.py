@@ -308,8 +308,8 @@ def remove_repeated_text(
     A null text counts as empty; repeated rows are copies of each other.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
-    keyed = docs.select(F.struct(*others, F.col(f"`{text_column}`").isNull().alias("no_text")).alias("row"), F.col(f"`{text_column}`").cast("string").alias("text"))
-    keyed = keyed.select("row", "text", F.xxhash64(F.to_json("row"), "text").alias("text_key"))
+    keyed = docs.select(F.struct(*others).alias("row"), F.col(f"`{text_column}`").cast("string").alias("text"))
+    keyed = keyed.withColumn("text_key", F.xxhash64("row", "text"))
     spans = repeated_spans(keyed, min_bytes)
     none = F.array().cast("array<struct<from:int,to:int>>")
     return (
