@@ -2,8 +2,8 @@
 answers worked out by hand.  Every name, number and accession here is made up
 for the tests.
 
-Company FIXT (cik 0009999999) took over the history of an earlier registrant
-(cik 0000000001).  Amounts are in millions unless written out.
+Company KELPRW (cik 0004567001) took over the history of an earlier registrant
+(cik 0004567000).  Amounts are in millions unless written out.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ import os
 
 import pandas as pd
 
-CIK = "0009999999"
-PREDECESSOR = "0000000001"
+CIK = "0004567001"
+PREDECESSOR = "0004567000"
 
 # The tag map: metric, tag, priority, unit, balance type.
 CONCEPT_MAP = [
@@ -44,66 +44,74 @@ CONCEPT_MAP = [
     ("commercial_paper", "CommercialPaperOutstanding", 1, "USD", "instant"),
 ]
 
-# Filings: label -> (filing cik, form, filed, accession).
+# Filings: label -> (filing cik, form, filed, accession).  Fiscal years end on 30 June; there is no
+# report for fiscal 2020.
 FILINGS = {
-    "K19": (PREDECESSOR, "10-K", "2020-02-14", "0000000001-20-000001"),
-    "K20": (CIK, "10-K", "2021-02-16", "0009999999-21-000001"),
-    "K21": (CIK, "10-K", "2022-02-15", "0009999999-22-000001"),
-    "Q1": (CIK, "10-Q", "2022-05-05", "0009999999-22-000002"),
-    "Q2": (CIK, "10-Q", "2022-08-04", "0009999999-22-000003"),
-    "Q3": (CIK, "10-Q", "2022-11-03", "0009999999-22-000004"),
-    "E": (CIK, "8-K", "2023-02-01", "0009999999-23-000009"),
-    "K22": (CIK, "10-K", "2023-02-14", "0009999999-23-000001"),
-    "KA1": (CIK, "10-K/A", "2023-02-14", "0009999999-23-000002"),
-    "Q1b": (CIK, "10-Q", "2023-05-04", "0009999999-23-000002"),
-    "KA2": (CIK, "10-K/A", "2023-06-30", "0009999999-23-000005"),
-    "K23": (CIK, "10-K", "2024-02-13", "0009999999-24-000001"),
+    "annual-2019": (PREDECESSOR, "10-K", "2019-09-10", "0004567000-19-000031"),
+    "annual-2021": (CIK, "10-K", "2021-09-08", "0004567001-21-000044"),
+    "first-quarter": (CIK, "10-Q", "2021-11-04", "0004567001-21-000052"),
+    "nine-months": (CIK, "10-Q", "2022-05-06", "0004567001-22-000017"),
+    "press-release": (CIK, "8-K", "2022-08-19", "0004567001-22-000029"),
+    "annual-2022": (CIK, "10-K", "2022-09-07", "0004567001-22-000033"),
+    "next-quarter": (CIK, "10-Q", "2022-11-03", "0004567001-22-000041"),
+    "amended-2022": (CIK, "10-K/A", "2022-12-15", "0004567001-22-000048"),
+    "annual-2023": (CIK, "10-K", "2023-09-06", "0004567001-23-000035"),
 }
 
 M = 1_000_000
-FY = {y: (f"{y}-01-01", f"{y}-12-31") for y in range(2019, 2024)}
+
+
+def year(y: int) -> tuple[str, str]:
+    return f"{y - 1}-07-01", f"{y}-06-30"
+
+
+SALES, REVENUES = "SalesOfGoodsAndServicesNet", "TotalRevenuesReported"
+INCOME, CASH, MARGIN = "NetIncomeLossToParent", "NetCashFromOperatingActivities", "GrossMarginAmount"
+SHARES, ASSETS = "DilutedWeightedAverageSharesOutstanding", "TotalAssetsAmount"
 
 # (filing, tag, unit, start, end, value, frame)
 VALUES = [
-    ("K20", "NetSalesRevenueAmount", "USD", *FY[2020], 90 * M, None),
-    ("K21", "SalesOfGoodsAndServicesNet", "USD", *FY[2020], 92 * M, None),
-    ("K21", "SalesOfGoodsAndServicesNet", "USD", *FY[2021], 100 * M, None),
-    ("K22", "SalesOfGoodsAndServicesNet", "USD", *FY[2021], 100 * M, None),
-    ("K22", "SalesOfGoodsAndServicesNet", "USD", *FY[2021], 100 * M, "CY2021"),
-    ("K22", "SalesOfGoodsAndServicesNet", "USD", *FY[2022], 120 * M, "CY2022"),
-    ("K22", "TotalRevenuesReported", "USD", *FY[2022], 121 * M, None),
-    ("KA2", "SalesOfGoodsAndServicesNet", "USD", *FY[2022], 114 * M, None),
-    ("Q1", "SalesOfGoodsAndServicesNet", "USD", "2022-01-01", "2022-03-31", 28_000_000, None),
-    ("Q1b", "SalesOfGoodsAndServicesNet", "USD", "2022-01-01", "2022-03-31", 28_000_001, None),
-    ("Q2", "SalesOfGoodsAndServicesNet", "USD", "2022-01-01", "2022-06-30", 57 * M, None),
-    ("Q3", "SalesOfGoodsAndServicesNet", "USD", "2022-01-01", "2022-09-30", 87 * M, None),
-    ("K19", "NetIncomeLossToParent", "USD", *FY[2019], 5 * M, None),
-    ("K21", "NetIncomeLossToParent", "USD", *FY[2021], 8 * M, None),
-    ("K22", "NetIncomeLossToParent", "USD", *FY[2022], 15 * M, None),
-    ("E", "NetIncomeLossToParent", "USD", *FY[2022], 15 * M, None),
-    ("Q3", "NetIncomeLossToParent", "USD", "2021-10-01", "2022-09-30", 14 * M, None),
-    ("Q3", "NetCashFromOperatingActivities", "USD", "2021-10-01", "2022-09-30", 99 * M, None),
-    ("K21", "NetCashFromOperatingActivities", "USD", *FY[2021], 10 * M, None),
-    ("K22", "NetCashFromOperatingActivities", "USD", *FY[2022], 20 * M, None),
-    ("K21", "GrossMarginAmount", "USD", *FY[2021], 40 * M, None),
-    ("K22", "GrossMarginAmount", "USD", *FY[2022], 54 * M, None),
-    ("K21", "DilutedWeightedAverageSharesOutstanding", "shares", *FY[2021], 10 * M, None),
-    ("K22", "DilutedWeightedAverageSharesOutstanding", "shares", *FY[2022], 10_000, None),
-    ("K23", "DilutedWeightedAverageSharesOutstanding", "shares", *FY[2022], 10 * M, None),
-    ("K19", "TotalAssetsAmount", "USD", None, "2019-12-31", 380 * M, None),
-    ("K20", "TotalAssetsAmount", "USD", None, "2020-12-31", 400 * M, None),
-    ("K21", "TotalAssetsAmount", "USD", None, "2021-12-31", 450 * M, None),
-    ("K22", "TotalAssetsAmount", "USD", None, "2022-12-31", 500 * M, None),
-    ("KA1", "TotalAssetsAmount", "USD", None, "2022-12-31", 505 * M, None),
-    ("K21", "TotalCurrentAssets", "USD", None, "2021-12-31", 150 * M, None),
-    ("K22", "TotalCurrentAssets", "USD", None, "2022-12-31", 180 * M, None),
-    ("K21", "TotalCurrentLiabilities", "USD", None, "2021-12-31", 100 * M, None),
-    ("K22", "TotalCurrentLiabilities", "USD", None, "2022-12-31", 100 * M, None),
-    ("K21", "LongTermDebtExcludingCurrentPortion", "USD", None, "2021-12-31", 100 * M, None),
-    ("K22", "LongTermDebtExcludingCurrentPortion", "USD", None, "2022-12-31", 90 * M, None),
-    ("K22", "EquityAttributableToParent", "USD", None, "2022-12-31", 200 * M, None),
-    ("K23", "EquityIncludingMinorityInterest", "USD", None, "2022-12-31", 204 * M, None),
-    ("K22", "AccountsPayableCurrent", "USD", None, "2022-12-31", 40 * M, None),
+    ("annual-2019", REVENUES, "USD", *year(2019), 640 * M, None),
+    ("annual-2019", INCOME, "USD", *year(2019), 32 * M, None),
+    ("annual-2019", ASSETS, "USD", None, "2019-06-30", 900 * M, None),
+    # A loss, and a cash flow of exactly zero.
+    ("annual-2021", REVENUES, "USD", *year(2021), 700 * M, None),
+    ("annual-2021", INCOME, "USD", *year(2021), -14 * M, None),
+    ("annual-2021", CASH, "USD", *year(2021), 0, None),
+    ("annual-2021", MARGIN, "USD", *year(2021), 210 * M, None),
+    ("annual-2021", SHARES, "shares", *year(2021), 50 * M, None),
+    ("annual-2021", ASSETS, "USD", None, "2021-06-30", 1000 * M, None),
+    ("annual-2021", "TotalCurrentAssets", "USD", None, "2021-06-30", 300 * M, None),
+    ("annual-2021", "TotalCurrentLiabilities", "USD", None, "2021-06-30", 200 * M, None),
+    ("annual-2021", "LongTermDebtAllMaturities", "USD", None, "2021-06-30", 250 * M, None),
+    ("first-quarter", SALES, "USD", "2021-07-01", "2021-09-30", 180 * M, None),
+    ("nine-months", SALES, "USD", "2021-07-01", "2022-03-31", 555 * M, None),
+    ("nine-months", INCOME, "USD", "2021-07-01", "2022-03-31", 21 * M, None),
+    ("press-release", INCOME, "USD", *year(2022), 31 * M, None),
+    # Last year's revenue comes back under another tag and with another value.
+    ("annual-2022", SALES, "USD", *year(2021), 705 * M, None),
+    ("annual-2022", SALES, "USD", *year(2022), 760 * M, None),
+    ("annual-2022", SALES, "USD", *year(2022), 760 * M, "CY2022"),
+    ("annual-2022", REVENUES, "USD", *year(2022), 761 * M, None),
+    # A fourth quarter that was reported, one million off the difference of 760 and 555.
+    ("annual-2022", SALES, "USD", "2022-04-01", "2022-06-30", 204 * M, None),
+    ("annual-2022", INCOME, "USD", *year(2022), 30 * M, None),
+    ("annual-2022", CASH, "USD", *year(2022), 41 * M, None),
+    ("annual-2022", MARGIN, "USD", *year(2022), 247 * M, None),
+    ("annual-2022", SHARES, "shares", *year(2022), 50_000, None),
+    ("annual-2022", ASSETS, "USD", None, "2022-06-30", 1100 * M, None),
+    ("annual-2022", "TotalCurrentAssets", "USD", None, "2022-06-30", 330 * M, None),
+    ("annual-2022", "TotalCurrentLiabilities", "USD", None, "2022-06-30", 210 * M, None),
+    ("annual-2022", "LongTermDebtExcludingCurrentPortion", "USD", None, "2022-06-30", 220 * M, None),
+    ("annual-2022", "CurrentPortionOfLongTermDebt", "USD", None, "2022-06-30", 20 * M, None),
+    ("annual-2022", "EquityAttributableToParent", "USD", None, "2022-06-30", 500 * M, None),
+    ("annual-2022", "FinishedGoodsOnHand", "USD", None, "2022-06-30", 70 * M, None),
+    ("next-quarter", SALES, "USD", "2021-07-01", "2021-09-30", 180_000_010, None),
+    ("amended-2022", SALES, "USD", *year(2022), 748 * M, None),
+    ("annual-2023", SHARES, "shares", *year(2022), 50 * M, None),
+    ("annual-2023", SALES, "USD", *year(2023), 800 * M, None),
+    ("annual-2023", INCOME, "USD", *year(2023), 0, None),
+    ("annual-2023", ASSETS, "USD", None, "2023-06-30", 1200 * M, None),
 ]
 
 
@@ -115,7 +123,7 @@ def raw_rows() -> pd.DataFrame:
         fy = int(filed[:4]) - (1 if form.startswith("10-K") else 0)
         fp = "FY" if form.startswith("10-K") else "Q1"
         rows.append(dict(
-            ticker="FIXT", cik=cik, entity_name="Fixture Corp" if cik == CIK else "Old Fixture Inc",
+            ticker="KELPRW", cik=cik, entity_name=" Kelp Harbour  Foods " if cik == CIK else "Tidewater Kelp Works",
             taxonomy="core-gaap", concept=tag, unit=unit, period_start=start, period_end=end,
             value=float(value), accession_number=accn, fiscal_year=fy, fiscal_period=fp,
             form=form, filed_date=filed, frame=frame, loaded_at=loaded,
@@ -132,18 +140,17 @@ def write_scenario(folder: str, raw: pd.DataFrame | None = None) -> str:
     cm.to_parquet(os.path.join(folder, "concept_map.parquet"), index=False)
     pd.DataFrame({"ticker": ["OTHERX"], "sector": ["Energy"]}).to_parquet(
         os.path.join(folder, "company_universe.parquet"), index=False)
-    pd.DataFrame({"ticker": ["FIXT"], "cik": [PREDECESSOR], "company_name": ["Old Fixture Inc"],
+    pd.DataFrame({"ticker": ["KELPRW"], "cik": [PREDECESSOR], "company_name": ["Tidewater Kelp Works"],
                   "note": ["earlier registrant, invented for the tests"]}).to_parquet(
         os.path.join(folder, "predecessor_registrants.parquet"), index=False)
     probes = pd.DataFrame({
         "probe_id": pd.Series([1, 2, 3, 4], dtype="int64"),
-        "ticker": ["FIXT", "FIXT", "FIXT", "NOPE"],
+        "ticker": ["KELPRW", "KELPRW", "KELPRW", "NOPE"],
         "metric": ["revenue", "revenue", "total_assets", "revenue"],
-        "period_start": [dt.date(2022, 1, 1), dt.date(2022, 1, 1), None, dt.date(2022, 1, 1)],
-        "period_end": [dt.date(2022, 12, 31), dt.date(2022, 12, 31), dt.date(2022, 12, 31),
-                       dt.date(2022, 12, 31)],
-        "as_of_date": [dt.date(2023, 6, 30), dt.date(2023, 7, 1), dt.date(2023, 3, 1),
-                       dt.date(2023, 7, 1)],
+        "period_start": [dt.date(2021, 7, 1), dt.date(2021, 7, 1), None, dt.date(2021, 7, 1)],
+        "period_end": [dt.date(2022, 6, 30)] * 4,
+        "as_of_date": [dt.date(2022, 12, 15), dt.date(2022, 12, 16), dt.date(2022, 10, 1),
+                       dt.date(2022, 12, 16)],
     })
     probes.to_parquet(os.path.join(folder, "knowledge_probes.parquet"), index=False)
     return folder

@@ -19,7 +19,7 @@ def test_build_resumes_and_reuses_complete_tables(spark, tmp_path):
     before = os.path.getmtime(os.path.join(b.store.path("fact_versions"), "_SUCCESS"))
     counts = {r.table_name: r.rows for r in quality.build_warehouse(spark, folder).collect()}
     assert list(counts) == list(warehouse.TABLES)
-    assert counts["fact_versions"] == 32 and counts["fundamentals"] == 30
+    assert counts["fact_versions"] == 33 and counts["fundamentals"] == 32
     assert os.path.getmtime(os.path.join(b.store.path("fact_versions"), "_SUCCESS")) == before
     again = {r.table_name: r.rows for r in quality.build_warehouse(spark, folder).collect()}
     assert again == counts

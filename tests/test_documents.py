@@ -8,9 +8,11 @@ import os
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import differences
 from vintage.plans import ingest
+from vintage.sources import documents
 from vintage.streaming import documents as stream_documents
 
 FORMS = {"10-K", "10-K/A", "10-Q", "10-Q/A"}
@@ -116,3 +118,21 @@ def test_streaming_ingest_counts_each_file_once(spark, folder, tmp_path):
                                                    max_files_per_trigger=1)
     want = ingest.ingest_filing_documents(spark, folder)
     assert differences(got.drop("loaded_at"), want.drop("loaded_at").toPandas()) == []
+
+
+def test_repeated_keys_and_very_large_documents_keep_all_rows(spark):
+    # Both bodies are made up for the test; the second has about 150 million characters,
+    # most of them under a key that no column reads.
+    value = '{"end":"2020-12-31","val":1}'
+    body = '{"facts":{"core-gaap":{"Sales":{"units":{"USD":[%s]}}},"core-gaap":{"Costs":{"units":{"USD":[%s]}}}}}'
+    one = spark.createDataFrame([("AAAAAA.json", body % (value, value))], "file_name string, body string")
+    assert documents.flatten_documents(one).count() == 2
+    large = spark.range(1).select(
+        F.lit("BBBBBB.json").alias("file_name"),
+        F.concat(
+            F.lit('{"notes":[""'),
+            F.repeat(F.lit(',"' + "x" * 996 + '"'), F.lit(150_000)),
+            F.lit("]," + body[1:] % (value, value)),
+        ).alias("body"),
+    )
+    assert documents.flatten_documents(large).count() == 2

@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 import scenario
+from vintage.operators import checks
 from vintage.plans import quality, reports, warehouse
 
 D = dt.date
@@ -21,119 +21,122 @@ def built(spark, tmp_path_factory):
 
 def test_row_counts_through_the_chain(built):
     b, _ = built
-    assert b.staged_facts().count() == 36
-    assert b.mapped_facts().count() == 35
+    assert b.staged_facts().count() == 35  # 38 values less the press release, an unmapped tag, a repeat
+    assert b.mapped_facts().count() == 34  # one of two revenue tags in the annual report
     versions = b.fact_versions()
-    assert versions.count() == 32
-    assert versions.select("fact_key").distinct().count() == 29
-    assert b.derived_q4().count() == 2
-    assert b.fundamentals().count() == 30
+    assert versions.select("fact_key").distinct().count() == 30
+    assert versions.count() == 33
+    assert b.derived_q4().count() == 1
+    assert b.fundamentals().count() == 32  # without the two nine-month facts
 
 
-def test_quarantine_is_empty_and_8k_and_unmapped_rows_drop(built):
+def test_quarantine_is_empty_and_unwanted_rows_drop(built):
     b, _ = built
     assert b.quarantine().count() == 0
-    staged = b.staged_facts()
-    assert staged.filter(F.col("form") == "8-K").count() == 0
-    assert staged.filter(F.col("concept") == "AccountsPayableCurrent").count() == 0
+    assert b.staged_facts().filter("form = '8-K' or concept = 'FinishedGoodsOnHand'").count() == 0
 
 
-def test_annual_revenue_known_before_and_after_the_amendment(spark, built):
+def test_annual_revenue_before_and_after_the_amendment(spark, built):
     _, folder = built
-    before = reports.as_of_lookup(spark, folder, "FIXT", D(2023, 6, 30)).filter(
-        (F.col("metric") == "revenue") & (F.col("period_end") == D(2022, 12, 31))
-    ).collect()
-    after = reports.as_of_lookup(spark, folder, "FIXT", D(2023, 7, 1)).filter(
-        (F.col("metric") == "revenue") & (F.col("period_end") == D(2022, 12, 31))
-    ).collect()
-    assert [r.value for r in before] == [120e6]
-    assert [r.value for r in after] == [114e6]
+    for day, value in ((D(2022, 12, 15), 760e6), (D(2022, 12, 16), 748e6)):
+        known = reports.as_of_lookup(spark, folder, "KELPRW", day)
+        rows = known.filter("metric = 'revenue' and period_end = date'2022-06-30'").collect()
+        assert [r.value for r in rows] == [value]
 
 
-def test_derived_fourth_quarter(built):
+def test_a_reported_fourth_quarter_is_not_derived(built):
     b, _ = built
-    rows = sorted(b.derived_q4().collect(), key=lambda r: r.valid_from)
-    assert [(r.value, r.valid_from, r.valid_to) for r in rows] == [
-        (33e6, D(2023, 2, 15), D(2023, 7, 1)),
-        (27e6, D(2023, 7, 1), None),
+    derived = b.derived_q4().collect()
+    assert [(r.metric, r.value, r.valid_from, r.valid_to) for r in derived] == [
+        ("net_income", 9e6, D(2022, 9, 8), None)
     ]
-    assert all(r.period_start == D(2022, 10, 1) and r.period_end == D(2022, 12, 31) for r in rows)
+    quarters = b.fundamentals().filter("period_grain = 'quarter' and period_end = date'2022-06-30'").collect()
+    assert {(r.metric, r.value) for r in quarters} == {("revenue", 204e6), ("net_income", 9e6)}
 
 
-def test_versions_flags(built):
+def test_version_flags(built):
     b, _ = built
     v = b.fact_versions()
-    switch = v.filter("is_tag_switch").collect()
-    assert len(switch) == 1 and switch[0].metric == "revenue"
-    assert switch[0].period_end == D(2020, 12, 31)
-    scale = v.filter("is_scale_error").collect()
-    assert len(scale) == 1 and scale[0].metric == "diluted_shares" and scale[0].value == 10_000
+    assert [(r.metric, r.period_end, r.value) for r in v.filter("is_tag_switch").collect()] == [
+        ("revenue", D(2021, 6, 30), 705e6)
+    ]
+    assert [(r.metric, r.value) for r in v.filter("is_scale_error").collect()] == [("diluted_shares", 50_000)]
     # Rounding noise confirms the first quarter instead of opening a version.
-    q1 = v.filter((F.col("metric") == "revenue") & (F.col("period_end") == D(2022, 3, 31))).collect()
-    assert len(q1) == 1 and q1[0].times_reported == 2 and q1[0].value == 28_000_000
-    # The same-day amendment's higher accession wins the day.
-    ta = v.filter((F.col("metric") == "total_assets") & (F.col("period_end") == D(2022, 12, 31))).collect()
-    assert [r.value for r in ta] == [505e6]
-    # The predecessor's history is re-keyed to the successor.
-    ni19 = v.filter((F.col("metric") == "net_income") & (F.col("period_end") == D(2019, 12, 31))).collect()
-    assert [(r.cik, r.value) for r in ni19] == [(scenario.CIK, 5e6)]
-
-
-def test_trailing_twelve_months_are_not_annual(built):
-    b, _ = built
-    grains = {
-        r.period_grain
-        for r in b.fact_versions().filter(F.col("period_end") == D(2022, 9, 30)).collect()
-    }
-    assert grains == {"trailing_twelve_months", "year_to_date"}
-    assert b.fundamentals().filter(F.col("period_end") == D(2022, 9, 30)).count() == 0
+    quarter = v.filter("metric = 'revenue' and period_end = date'2021-09-30'").collect()
+    assert [(r.times_reported, r.value) for r in quarter] == [(2, 180e6)]
+    # The predecessor's history belongs to its successor.
+    old = v.filter("metric = 'net_income' and period_end = date'2019-06-30'").collect()
+    assert [(r.cik, r.value) for r in old] == [(scenario.CIK, 32e6)]
 
 
-def test_screen_scores(built):
+def test_screen_with_a_gap_a_loss_and_a_zero(built):
     b, _ = built
     screen = {r.as_of_date: r for r in b.monthly_screen().collect()}
-    r = screen[D(2023, 3, 31)]
-    assert (r.f_score, r.f_score_signals_available) == (8, 8)
-    assert r.fiscal_year_end == D(2022, 12, 31)
-    assert r.total_debt == 90e6 and r.total_debt_source == "noncurrent_plus_current"
-    assert r.gross_margin == pytest.approx(0.45)
-    assert r.net_margin == pytest.approx(0.125)
-    assert r.debt_to_equity == pytest.approx(0.45)
-    assert r.accruals_ratio == pytest.approx(-5 / 477.5)
-    assert r.operating_margin is None and r.free_cash_flow_margin is None
-    r = screen[D(2024, 3, 31)]
-    assert (r.f_score, r.f_score_signals_available) == (9, 9)
-    assert screen[D(2022, 11, 30)].fiscal_year_end == D(2021, 12, 31)
-    assert (screen[D(2020, 2, 29)].f_score, screen[D(2020, 2, 29)].f_score_signals_available) == (0, 0)
-    assert (screen[D(2022, 2, 28)].f_score, screen[D(2022, 2, 28)].f_score_signals_available) == (4, 4)
-    assert D(2020, 1, 31) not in screen
+    assert D(2019, 8, 31) not in screen
+    # Fiscal 2020 is missing, so there are no average assets and no year to compare with.
+    r = screen[D(2021, 9, 30)]
+    assert (r.f_roa_positive, r.f_cfo_positive, r.f_cash_exceeds_earnings) == (None, 0, None)
+    assert (r.f_score, r.f_score_signals_available) == (0, 1)
+    assert (r.total_debt, r.total_debt_source) == (250e6, "long_term_debt_incl_current")
+    r = screen[D(2022, 9, 30)]
+    assert r.fiscal_year_end == D(2022, 6, 30)
+    assert (r.f_roa_positive, r.f_cfo_positive, r.f_cash_exceeds_earnings) == (1, 1, 1)
+    assert (r.f_liquidity_improving, r.f_margin_improving, r.f_no_dilution) == (1, 1, None)
+    assert (r.total_debt, r.total_debt_source) == (240e6, "noncurrent_plus_current")
+    assert r.gross_margin == pytest.approx(247 / 760)
+    assert r.net_margin == pytest.approx(30 / 760)
+    assert r.debt_to_equity == pytest.approx(240 / 500)
+    assert r.accruals_ratio == pytest.approx((30 - 41) / 1050)
+    # The amendment lowers revenue, and with it raises the margin.
+    assert screen[D(2022, 12, 31)].gross_margin == pytest.approx(247 / 748)
 
 
 def test_score_history_reasons(spark, built):
     _, folder = built
-    hist = {r.as_of_date: r for r in reports.export_screen_history(spark, folder).collect()}
-    assert hist[D(2020, 2, 29)].change_reason == "No change"
-    assert hist[D(2022, 2, 28)].change_reason == "New annual report"
-    assert hist[D(2023, 2, 28)].change_reason == "New annual report"
-    assert hist[D(2024, 2, 29)].change_reason == "Revised data for same fiscal year"
-    assert hist[D(2024, 2, 29)].f_score_change == 1
+    rows = reports.export_screen_history(spark, folder).collect()
+    assert [r.as_of_date for r in rows] == sorted(r.as_of_date for r in rows)
+    reasons = {r.as_of_date: r.change_reason for r in rows}
+    assert reasons[D(2021, 10, 31)] == "No change"
+    assert reasons[D(2022, 9, 30)] == "New annual report"
 
 
 def test_restatement_counts(spark, built):
     _, folder = built
     s = reports.restatement_summary(spark, folder).collect()[0]
-    assert (s.total_reports, s.first_reports, s.unchanged_rereports, s.changed_values) == (35, 29, 1, 5)
+    # Changed: two revenues, the share count, and the quarter that differs by ten dollars.
+    assert (s.total_reports, s.first_reports, s.unchanged_rereports, s.changed_values) == (34, 30, 0, 4)
     total = reports.version_summary(spark, folder).collect()[0]
     assert total.metric is None
-    assert (total.facts, total.facts_ever_restated, total.restatements) == (29, 3, 3)
-    assert total.pct_facts_restated == pytest.approx(10.34)
+    assert (total.facts, total.facts_ever_restated, total.restatements) == (30, 3, 3)
+    assert total.pct_facts_restated == pytest.approx(10.0)
     assert (total.tag_switches, total.scale_errors) == (1, 1)
 
 
 def test_probes_answer_or_null(spark, built):
     _, folder = built
     got = {r.probe_id: r.value for r in reports.as_of_join_probes(spark, folder).collect()}
-    assert got == {1: 120e6, 2: 114e6, 3: 505e6, 4: None}
+    assert got == {1: 760e6, 2: 748e6, 3: 1100e6, 4: None}
+
+
+def test_expected_answers_that_fail_are_listed(spark, built):
+    b, _ = built
+    day = D(2022, 10, 1)
+    rows = [  # (id, target, item, grain, period end, day, expectation, value), made up for the test
+        (1, "fundamentals", "revenue", "annual", D(2022, 6, 30), day, "equals", 760e6),
+        (2, "fundamentals", "revenue", "annual", D(2022, 6, 30), day, "equals", 748e6),
+        (3, "fundamentals", "revenue", "annual", D(2020, 6, 30), day, "exists", None),
+        (4, "fundamentals", "revenue", "annual", D(2020, 6, 30), day, "absent", None),
+        (5, "fundamentals", "total_assets", "instant", D(2022, 6, 30), day, "absent", None),
+        (6, "monthly_screen", "f_score", None, None, D(2021, 9, 30), "equals", 0.0),
+        (7, "monthly_screen", "f_score", None, None, D(2019, 8, 31), "exists", None),
+    ]
+    schema = (
+        "check_id long, target string, item string, period_grain string, period_end date, as_of_date date, "
+        "expectation string, expected_value double, ticker string"
+    )
+    expected = spark.createDataFrame([(*r, "KELPRW") for r in rows], schema)
+    failed = checks.check_answers(expected, b.fundamentals(), b.monthly_screen()).collect()
+    assert {(r.check_id, r.problem) for r in failed} == {(2, "mismatch"), (3, "missing"), (5, "unexpected"), (7, "missing")}
 
 
 def test_data_tests_pass(spark, built):
@@ -145,7 +148,7 @@ def test_data_tests_pass(spark, built):
 
 def test_probe_answers_match_a_replay_of_the_reports(spark, built):
     _, folder = built
-    assert quality.check_known_answers(spark, folder).count() == 0
+    assert quality.check_probe_answers(spark, folder).count() == 0
 
 
 def test_csv_exports_have_labelled_headers(spark, built):
@@ -161,12 +164,16 @@ def test_csv_exports_have_labelled_headers(spark, built):
     expected = {
         "screen_latest": (SCREEN_LABELS, 1),
         "screen_history": (HISTORY_LABELS, b.monthly_screen().count()),
-        "restatement_breakdown": (reports.BREAKDOWN_LABELS, 11),  # metrics with facts
+        "restatement_breakdown": (reports.BREAKDOWN_LABELS, 12),  # metrics with facts
     }
     for name, (labels, rows) in expected.items():
         files = glob.glob(f"{b.store.path('exports/' + name)}/*.csv")
-        assert len(files) == 1
-        with open(files[0], newline="", encoding="utf-8") as fh:
-            table = list(csv.reader(fh))
-        assert table[0] == list(labels)
-        assert len(table) - 1 == rows
+        table = []
+        for file in sorted(files):
+            with open(file, newline="", encoding="utf-8") as fh:
+                head, *lines = csv.reader(fh)
+            assert head == list(labels)
+            table += lines
+        assert len(table) == rows
+        if name != "restatement_breakdown":  # outer and doubled spaces of a name stay
+            assert " Kelp Harbour  Foods " in table[-1]

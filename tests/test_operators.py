@@ -316,3 +316,23 @@ def test_top_k_restatements_equal_the_head_of_the_full_ranking(spark):
     full = [tuple(r) for r in audits.largest_restatements(df).orderBy("rank").collect()]
     top = [tuple(r) for r in audits.largest_restatements(df, 25).orderBy("rank").collect()]
     assert top == full[:25]
+
+
+def test_global_rank_of_many_rows_with_more_columns(spark):
+    rows = spark.range(0, 2_000_000, 1, 16).select(
+        F.xxhash64("id").alias("key"), "id", F.concat(F.lit("text "), "id").alias("other")
+    )
+    ranked = global_rank(rows, [F.col("key").asc(), F.col("id").asc()])
+    got = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(got) == (2_000_000, 1, 2_000_000)
+
+
+def test_checks_report_bad_rows(spark):
+    day = dt.date(2023, 3, 31)
+    # A screen with a repeated month-end and a score above its signals, made up for the test.
+    screen = spark.createDataFrame(
+        [("AAAAAA", "1", day, 3, 5), ("AAAAAA", "1", day, 3, 5), ("BBBBBB", "2", day, 7, 5)],
+        "ticker string, cik string, as_of_date date, f_score int, f_score_signals_available int",
+    )
+    assert {(r.ticker, r.problem) for r in checks.check_screen(screen).collect()} >= {("BBBBBB", "score out of range")}
+    assert checks.check_screen(screen).filter("ticker = 'AAAAAA'").count() == 1

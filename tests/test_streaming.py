@@ -50,7 +50,7 @@ def test_versions_and_alerts_with_late_rows(spark, tmp_path):
     assert differences(streamed, expected) == []
     alerts = facts.stream_revision_alerts(spark, folder, source=landing, max_files_per_trigger=1,
                                           buckets=4)
-    assert alerts.count() == 5
+    assert alerts.count() == 4
 
 
 def test_stream_resumes_after_stop(spark, test_data_dir, tmp_path):
@@ -91,6 +91,6 @@ def test_pairs_snapshots_keep_results_equal(spark, tmp_path, monkeypatch):
     streamed = facts.stream_fact_versions(spark, folder, source=landing, max_files_per_trigger=1,
                                           buckets=4)
     b = warehouse.warehouse_build(spark, folder)
-    assert os.path.isdir(os.path.join(b.store.base, "streams", "fact_versions", "pairs_snapshot"))
+    assert os.path.isdir(os.path.join(b.store.stream_path("fact_versions").removeprefix("file:"), "pairs_snapshot"))
     expected = _batch_versions(spark, folder).toPandas()
     assert differences(streamed, expected) == []

@@ -206,3 +206,42 @@ def check_expected(
     return joined.select(*[expected[k] for k in keys], problem.alias("problem")).filter(
         F.col("problem").isNotNull()
     ).distinct()
+
+
+def check_answers(expected: DataFrame, fundamentals: DataFrame, screen: DataFrame) -> DataFrame:
+    """Expected answers that the built tables do not give.
+
+    An answer names a value of ``fundamentals`` as known on ``as_of_date``, or a
+    score of the screen at that month-end, and expects that it ``equals``
+    ``expected_value``, ``exists`` or is ``absent``.  Returns the answer with
+    ``actual_value`` and ``problem``: 'missing', 'mismatch' or 'unexpected'.
+    """
+    known = fundamentals.select(
+        "ticker", F.col("metric").alias("item"), "period_grain", "period_end", "valid_from", "valid_to", "value"
+    )
+    asked = expected.filter("target = 'fundamentals'")
+    day = F.col("as_of_date")
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    values = asked.join(known, ["ticker", "item", "period_grain", "period_end"]).filter(valid).select("check_id", "value")
+    scores = screen.select(
+        "ticker",
+        "as_of_date",
+        F.explode(
+            F.create_map(
+                *[x for c in ("f_score", "f_score_signals_available") for x in (F.lit(c), F.col(c).cast("double"))]
+            )
+        ).alias("item", "value"),
+    )
+    asked = expected.filter("target = 'monthly_screen'")
+    found = values.unionByName(asked.join(scores, ["ticker", "as_of_date", "item"]).select("check_id", "value"))
+    found = found.groupBy("check_id").agg(F.max("value").alias("actual_value"), F.lit(True).alias("present"))
+    joined = expected.join(found, "check_id", "left")
+    present = F.coalesce("present", F.lit(False))
+    problem = (
+        F.when((F.col("expectation") == "absent") & present, "unexpected")
+        .when((F.col("expectation") != "absent") & ~present, "missing")
+        .when(
+            (F.col("expectation") == "equals") & ~F.col("expected_value").eqNullSafe(F.col("actual_value")), "mismatch"
+        )
+    )
+    return joined.withColumn("problem", problem).drop("present").filter("problem is not null")

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintage.operators.joins import broadcast_if_small
 
 
 def build_companies(staged: DataFrame, universe: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def build_companies(staged: DataFrame, universe: DataFrame) -> DataFrame:
         F.max("cik").alias("cik"),
         F.max_by("entity_name", latest).alias("company_name"),
     )
-    sectors = broadcast_if_small(universe.select("ticker", "sector").dropDuplicates(["ticker"]))
+    sectors = universe.select("ticker", "sector").dropDuplicates(["ticker"])
     return per_ticker.join(sectors, "ticker", "left").select(
         "ticker", "cik", "company_name", "sector"
     )

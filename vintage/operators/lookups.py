@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.config import COVERAGE_METRICS, DEFAULT_SETTINGS, Settings
-from vintage.operators.joins import broadcast_if_small
 from vintage.operators.quarters import flow_metrics
 
 FACT = ["cik", "metric", "period_start", "period_end"]
@@ -177,7 +176,7 @@ def q4_coverage(
     reported, derived, or missing?"""
     q_lo, q_hi = settings.quarter_days
     flows = fundamentals.join(
-        broadcast_if_small(flow_metrics(concept_map)), "metric", "left_semi"
+        (flow_metrics(concept_map)), "metric", "left_semi"
     )
     annual = flows.filter(F.col("period_grain") == "annual")
     years = annual.groupBy("cik", "metric", F.col("period_end").alias("fiscal_year_end")).agg(

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.functions import date_text, surrogate_key
-from vintage.operators.joins import broadcast_if_small
 
 FACT = ["cik", "metric", "period_start", "period_end"]
 
 
 def map_concepts(staged: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Inner join on (concept, unit); adds metric and concept_priority."""
-    cmap = broadcast_if_small(
+    cmap = (
         concept_map.select(
             F.col("source_concept").alias("concept"),
             "unit",

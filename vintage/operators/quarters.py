@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.functions import date_text, surrogate_key
-from vintage.operators.joins import broadcast_if_small
 
 DERIVED_Q4_COLUMNS = [
     "version_id",
@@ -69,7 +68,7 @@ def q4_inputs(
 ) -> tuple[DataFrame, DataFrame]:
     """(annual, nine_month) versions of USD flow metrics, scale errors left out."""
     eligible = versions.filter(~F.col("is_scale_error")).join(
-        broadcast_if_small(flow_metrics(concept_map)), "metric", "left_semi"
+        (flow_metrics(concept_map)), "metric", "left_semi"
     )
     n_lo, n_hi = settings.nine_month_days
     cols = ["version_id", "ticker", "cik", "metric", "period_start", "period_end", "value",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.functions import date_text, strict_date, surrogate_key
-from vintage.operators.joins import broadcast_if_small
 
 STAGED_COLUMNS = [
     "fact_id",
@@ -39,7 +38,7 @@ STAGED_COLUMNS = [
 ]
 
 # Reasons a raw row cannot be typed.
-REASONS = ("bad_period_start", "bad_period_end", "bad_filed_date", "null_value")
+REASONS = "bad_period_start", "bad_period_end", "bad_filed_date", "null_value"
 
 
 def mapped_pairs(concept_map: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def filter_wanted_facts(
     raw: DataFrame, concept_map: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Rows of the core taxonomy, accepted forms and a mapped (concept, unit) pair."""
-    pairs = broadcast_if_small(mapped_pairs(concept_map))
+    pairs = mapped_pairs(concept_map)
     return raw.filter(
         (F.col("taxonomy") == settings.taxonomy) & F.col("form").isin(*settings.forms)
     ).join(pairs, ["concept", "unit"], "left_semi")
@@ -63,7 +62,7 @@ def current_cik_map(wanted: DataFrame, predecessors: DataFrame) -> DataFrame:
     """(ticker, current_cik): the greatest cik of the ticker's rows whose
     (ticker, cik) pair is not a listed predecessor.  Tickers whose every pair is
     listed have no row here and keep each row's own cik."""
-    listed = broadcast_if_small(predecessors.select("ticker", "cik").distinct())
+    listed = predecessors.select("ticker", "cik").distinct()
     return (
         wanted.select("ticker", "cik")
         .distinct()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
-from vintage.operators.joins import broadcast_if_small
 from vintage.operators.staging import mapped_pairs
 
 
@@ -36,7 +35,7 @@ def discover_tags(
         ).alias("x")
     )
     kept = latest.filter(F.col("x.period_end") >= F.lit(since))
-    metric = broadcast_if_small(
+    metric = (
         concept_map.groupBy(F.col("source_concept").alias("concept")).agg(
             F.min("metric").alias("metric")
         )
@@ -85,7 +84,7 @@ def unmapped_concept_census(
     many companies report them."""
     rows = raw.filter(
         (F.col("taxonomy") == settings.taxonomy) & F.col("form").isin(*settings.forms)
-    ).join(broadcast_if_small(mapped_pairs(concept_map)), ["concept", "unit"], "left_anti")
+    ).join(mapped_pairs(concept_map), ["concept", "unit"], "left_anti")
     return (
         rows.groupBy("concept", "unit")
         .agg(

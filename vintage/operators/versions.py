@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.functions import date_text, surrogate_key
+from vintage.sources.storage import stored
 
 
 def latest_per_point(
@@ -238,7 +239,8 @@ def number_versions_chunked(
     versions opened before it.  ``point`` must be unique within a series.
     """
     order = [F.col(c).asc_nulls_first() for c in (*keys, point)]
-    chunked = df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id())
+    # Stored once: every use below must see the same chunk borders.
+    chunked = stored(df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()))
     local = Window.partitionBy(*keys, "_chunk").orderBy(point)
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
 

@@ -135,6 +135,12 @@ def check_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_known_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers noted in ``expected_answers`` that the built tables do not give."""
+    b = warehouse_build(spark, data_dir)
+    return checks.check_answers(b.inputs.expected_answers, b.fundamentals(), b.monthly_screen())
+
+
+def check_probe_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe answers from the version table against answers replayed from the
     reports filed before each probe date.  Every probe must exist with an equal
     value (both null when nothing was known).  Rows returned are failures:

@@ -125,7 +125,7 @@ def export_restatement_breakdown(spark: SparkSession, data_dir: str) -> DataFram
     b = warehouse_build(spark, data_dir)
     report = audits.restatement_breakdown(b.fact_versions())
     export_csv(
-        report, f"{b.store.base}/exports/restatement_breakdown", BREAKDOWN_LABELS,
+        report, b.store.path("exports/restatement_breakdown"), BREAKDOWN_LABELS,
         [report["facts_restated"].desc(), report["metric"].asc()],
     )
     return report.orderBy(report["facts_restated"].desc(), report["metric"].asc())
@@ -233,22 +233,20 @@ def export_screen_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = b.monthly_screen().agg(F.max("as_of_date")).first()[0]
     screen = b.monthly_screen(year=latest.year) if latest is not None else b.monthly_screen()
     report = screen_reports.screen_latest(screen)
-    export_csv(
-        report, f"{b.store.base}/exports/screen_latest", screen_reports.SCREEN_LABELS,
+    return export_csv(
+        report, b.store.path("exports/screen_latest"), screen_reports.SCREEN_LABELS,
         [report["f_score"].desc(), report["ticker"].asc()],
     )
-    return report
 
 
 def export_screen_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every month-end score with its change and reason as a CSV report."""
     b = warehouse_build(spark, data_dir)
     report = screen_reports.screen_history(b.monthly_screen())
-    export_csv(
-        report, f"{b.store.base}/exports/screen_history", screen_reports.HISTORY_LABELS,
-        [report["ticker"].asc(), report["as_of_date"].asc()],
+    return export_csv(
+        report, b.store.path("exports/screen_history"), screen_reports.HISTORY_LABELS,
+        [report["ticker"].asc(), report["as_of_date"].asc()], one_file=False,
     )
-    return report
 
 
 # -- tags and staging counts -------------------------------------------------------

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, versions
-from vintage.operators.joins import broadcast_if_small
 from vintage.sources.storage import Warehouse
 from vintage.sources.tables import Inputs
 
@@ -106,7 +105,9 @@ class WarehouseBuild:
         day of the latest load (the build day)."""
         if end is not None:
             horizon = self.spark.range(1).select(F.lit(end).alias("end"))
-            return dimensions.build_calendar(horizon, self.settings.calendar_start)
+            return self.store.table(
+                f"calendar-{end}", lambda: dimensions.build_calendar(horizon, self.settings.calendar_start)
+            )
         horizon = self.inputs.reported_facts.agg(F.to_date(F.max("loaded_at")).alias("end"))
         return self.store.table(
             "calendar", lambda: dimensions.build_calendar(horizon, self.settings.calendar_start)
@@ -204,7 +205,7 @@ def resolve_current_cik(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         pairs.join(current, "ticker", "left")
-        .join(broadcast_if_small(listed), ["ticker", "filer_cik"], "left")
+        .join(listed, ["ticker", "filer_cik"], "left")
         .select(
             "ticker",
             "filer_cik",

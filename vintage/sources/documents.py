@@ -1,10 +1,9 @@
 """Landed filing documents: one JSON document per registrant.
 
 Each document nests taxonomy -> concept -> unit -> list of reported values.
-The body is parsed once into Spark's VARIANT type (``try_parse_json`` is null
-for text that is not JSON, which marks the file for quarantine) and cast to a
-declared schema; the nesting is then exploded level by level, so the work is
-spread over the documents' partitions and no document passes through Python.
+The body is parsed with a declared schema, whatever its size; text that is not JSON
+marks the file for quarantine.  The nesting is then exploded level by level, so the
+work is spread over the documents' partitions and no document passes through Python.
 """
 
 from __future__ import annotations
@@ -79,14 +78,14 @@ def ticker_from_file_name(file_name: Column) -> Column:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the body cast to :data:`DOCUMENT_SCHEMA`) and ``is_valid``
-    (the body is JSON)."""
-    parsed = documents.withColumn("_v", F.try_parse_json("body"))
-    return parsed.select(
+    """Adds ``doc`` (the body read by :data:`DOCUMENT_SCHEMA`) and ``is_valid``
+    (the body is a whole JSON object or array)."""
+    outline = F.coalesce(F.size(F.json_object_keys("body")), F.json_array_length("body"))
+    return documents.select(
         "*",
-        F.try_variant_get(F.col("_v"), "$", DOCUMENT_SCHEMA.simpleString()).alias("doc"),
-        F.col("_v").isNotNull().alias("is_valid"),
-    ).drop("_v")
+        F.from_json("body", DOCUMENT_SCHEMA).alias("doc"),
+        (outline >= 0).alias("is_valid"),
+    ).withColumn("is_valid", F.coalesce("is_valid", F.lit(False)))
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Stored warehouse tables in the cluster's shared folder.
 
-Every table is written whole as Parquet under
-``<root>/<inputs fingerprint>/<table>``.  The fingerprint covers the input files
-(path, size, modification time), the build settings and the library source, so a
-table written for the same inputs is reused and a changed input gets a fresh
-folder.  Spark's ``_SUCCESS`` marker, written only after every task committed,
+Every table is written whole as Parquet under ``<root>/<key>/<table>``.  The key
+covers only the input files that this table is made from (path, size,
+modification time), the build settings and ``LAYOUT``, so a table is reused until
+one of its own inputs changes.  Spark's ``_SUCCESS`` marker, written only after every task committed,
 tells a complete table from one cut short by a stop; an incomplete table is
 replaced whole on the next run.
 
@@ -15,7 +14,6 @@ which must be shared by all executors.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 
@@ -25,23 +23,8 @@ from pyspark.sql import functions as F
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.sources.tables import table_path
 
-_PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-_SOURCE_HASH: str | None = None
-
-
-def _source_hash() -> str:
-    """Digest of the library's own code, so a code change never reuses old tables."""
-    global _SOURCE_HASH
-    if _SOURCE_HASH is None:
-        digest = hashlib.md5()
-        for folder, _dirs, files in sorted(os.walk(_PACKAGE_DIR)):
-            for name in sorted(files):
-                if name.endswith((".py", ".sql")):
-                    with open(os.path.join(folder, name), "rb") as fh:
-                        digest.update(name.encode())
-                        digest.update(fh.read())
-        _SOURCE_HASH = digest.hexdigest()
-    return _SOURCE_HASH
+#: Raise this when a change of code changes the rows or columns of a stored table.
+LAYOUT = 2
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -72,6 +55,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from that copy, so that
+    everything computed from it sees the same partitions and row order."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -99,15 +91,19 @@ def file_signature(spark: SparkSession, paths: Iterable[str]) -> str:
 class Warehouse:
     """Stored tables built from one input folder with one set of settings."""
 
-    INPUTS = (
-        "reported_facts",
-        "concept_map",
-        "predecessor_registrants",
-        "company_universe",
-        "knowledge_probes",
-        "filing_documents",
-        "events",
-    )
+    # Input tables that a stored table is made from, where it isn't all of BUILD_INPUTS.
+    FACT_INPUTS = ("reported_facts", "concept_map", "predecessor_registrants")
+    BUILD_INPUTS = (*FACT_INPUTS, "company_universe")
+    INPUTS = {
+        **dict.fromkeys(
+            ("quarantine", "staged_facts", "mapped_facts", "fact_versions", "derived_q4",
+             "fundamentals", "annual_monthly"),
+            FACT_INPUTS,
+        ),
+        "calendar": ("reported_facts",),
+        "raw_facts": ("filing_documents", "concept_map"),
+        "raw_quarantine": ("filing_documents",),
+    }
 
     def __init__(
         self,
@@ -120,14 +116,23 @@ class Warehouse:
         self.data_dir = data_dir
         self.settings = settings
         self.root = (root or f"{shared_root(spark)}/vintage-warehouse").rstrip("/")
-        signature = file_signature(spark, [table_path(data_dir, n) for n in self.INPUTS])
-        key = hashlib.md5(
-            f"{signature}|{settings.fingerprint()}|{_source_hash()}".encode()
-        ).hexdigest()[:16]
-        self.base = f"{self.root}/{key}"
+        self._signatures: dict[str, str] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.base}/{name}"
+        """Folder of a stored table or report, by the inputs that it depends on."""
+        table = name.split("-")[0]
+        inputs = self.INPUTS.get(table, self.BUILD_INPUTS)
+        for source in inputs:
+            if source not in self._signatures:
+                self._signatures[source] = file_signature(self.spark, [table_path(self.data_dir, source)])
+        parts = [self._signatures[s] for s in inputs]
+        key = hashlib.md5(f"{parts}|{self.settings.fingerprint()}|{LAYOUT}".encode()).hexdigest()[:16]
+        return f"{self.root}/{key}/{name}"
+
+    def stream_path(self, name: str) -> str:
+        """Home of a stream's progress and output: stays the same when files arrive."""
+        key = hashlib.md5(f"{self.data_dir.rstrip('/')}|{self.settings.fingerprint()}".encode()).hexdigest()[:16]
+        return f"{self.root}/streams/{key}/{name}"
 
     def is_complete(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")

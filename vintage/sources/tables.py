@@ -149,6 +149,10 @@ class Inputs:
     def knowledge_probes(self) -> DataFrame:
         return self._read("knowledge_probes")
 
+    @cached_property
+    def expected_answers(self) -> DataFrame:
+        return self._read("expected_answers")
+
     @cached_property
     def events(self) -> DataFrame:
         return self._read("events")

@@ -34,7 +34,7 @@ def stream_daily_filing_activity(
     from all its rows.
     """
     store = Warehouse(spark, data_dir)
-    base = f"{store.base}/streams/daily_filing_activity"
+    base = store.stream_path("daily_filing_activity")
     src = source or table_path(data_dir, "reported_facts")
     stream = read_stream(spark, src, REPORTED_FACTS_SCHEMA, max_files_per_trigger)
 

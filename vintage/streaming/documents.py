@@ -28,7 +28,7 @@ def stream_ingest_documents(
     counts exactly once however often the job stops and restarts.
     """
     store = Warehouse(spark, data_dir)
-    base = f"{store.base}/streams/ingest_documents"
+    base = store.stream_path("ingest_documents")
     concept_map = Inputs(spark, data_dir).concept_map
     src = source or table_path(data_dir, "filing_documents")
     stream = read_stream(spark, src, FILING_DOCUMENTS_SCHEMA, max_files_per_trigger)

@@ -79,7 +79,7 @@ def incremental_rebuild(
     function of mapped facts whose rows carry ``cik`` and the non-null ``key``)."""
     inputs = Inputs(spark, data_dir)
     cm, preds = inputs.concept_map, inputs.predecessor_registrants
-    base = f"{Warehouse(spark, data_dir, settings).base}/streams/{name}"
+    base = Warehouse(spark, data_dir, settings).stream_path(name)
     src = source or table_path(data_dir, "reported_facts")
     stream = read_stream(spark, src, REPORTED_FACTS_SCHEMA, max_files_per_trigger)
 
