@@ -18,8 +18,7 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "licensed-apache-2": "licensed under the apache license version 2 0",
-    "apache-2-notice": "licensed under the apache license version 2 0 the license",
-    "apache-2-use": "you may not use this file except in compliance with the license",
+    "apache-2-notice": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     "apache-2-copy": "you may obtain a copy of the license at",
     "work-gpl-3": "this work is licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
@@ -38,7 +37,7 @@ RULES = (
     ("MIT", ("licensed-mit",)),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("Apache-2.0", ("licensed-apache-2",)),
-    ("Apache-2.0", ("apache-2-notice", "apache-2-use")),
+    ("Apache-2.0", ("apache-2-notice", "apache-2-copy")),
     ("GPL-3.0", ("work-gpl-3",)),
     ("GPL-3.0", ("gpl-free", "gpl-hope")),
     ("GPL-2.0", ("gpl-2-free", "gpl-hope")),
@@ -56,7 +55,7 @@ def _normalised(text: Column) -> Column:
     white space, at a line end after such a mark, or at an empty line.  A single
     line end inside a sentence is a blank.
     """
-    ended = F.regexp_replace(F.lower(text), r"[.:;?!][\"')]*(?:\s+|$)|\n\s*\n", "|")
+    ended = F.regexp_replace(F.lower(text), r"[.:?!][\"')]*(?:\s+|$)|\n\s*\n", "|")
     return F.regexp_replace(ended, r"[^a-z0-9|]+", " ")
 
 
