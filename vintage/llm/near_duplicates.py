@@ -211,7 +211,7 @@ def near_duplicate_groups(
     groups = stored(connected_groups(links))
 
     placed = nodes.join(groups, "node", "left").select("node", "bands", F.coalesce("root", "node").alias("root"))
-    in_buckets = placed.select("node", "root", "bands", F.explode("bands").alias("band"))
+    in_buckets = placed.select("node", "root", F.explode("bands").alias("band"))
     mixed = (
         in_buckets.groupBy("band")
         .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -221,6 +221,7 @@ def near_duplicate_groups(
     member = F.struct("node", "root", "bands").alias("member")
     parts = (
         in_buckets.join(mixed, "band")
+        .join(nodes.select("node", "bands"), "node")  # few are left to carry their bands along
         .select("band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"), member)
         .groupBy("band", "blocks", "block")
         .agg(F.collect_list("member").alias("members"))
