@@ -4,7 +4,8 @@ Signatures are SuperMinHash: every shingle visits the slots of the signature in
 an order of its own and leaves a rank that grows from visit to visit, so the
 ranks of one shingle never collide and a set is finished as soon as all slots
 are taken.  Equal bands of a signature propose links, which are confirmed on the
-full sets; union-find joins confirmed links into groups.
+full sets; union-find joins confirmed links into groups.  A band is four slots of
+16 bits side by side, so the bands of two texts also show how many slots agree.
 """
 
 from __future__ import annotations
@@ -90,10 +91,8 @@ def _signature_rows(words: int):
         for batch in batches:
             for row, offsets, data in text_slices(batch.column(1), 1 << 19):
                 shingles, counts = shingle_sets(offsets, data, words)
-                signatures = super_minhash(shingles, counts).reshape(len(counts), BANDS, BAND_SLOTS)
-                bands = np.zeros((len(counts), BANDS), np.uint64)
-                for k in range(BAND_SLOTS):
-                    bands = mix64(bands * _ODD[k] + signatures[:, :, k] + np.arange(BANDS, dtype=np.uint64))
+                signatures = super_minhash(shingles, counts)
+                bands = signatures.astype(np.uint16).view(np.uint64)
                 ends = np.cumsum(counts)
                 sets = [
                     xxhash.xxh3_128_digest(shingles[end - n : end].tobytes()) if n else None
@@ -142,24 +141,35 @@ def _confirm(words: int, similarity_percent: int):
     return confirm
 
 
-def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task code: pairs of one bucket that no group joins yet and whose bands agree often enough.
+def _open_pairs(similarity_percent: int):
+    """Task code: pairs of one bucket that no group joins yet and whose signatures are close enough.
 
-    At a similarity of 0.8 about 13 of 32 bands agree; at least 2 do but for one
-    pair in ten million.
+    A pair that meets in several buckets comes out of the first band it shares.
+    The slots that agree fall 6.5 standard deviations short of the similarity for
+    fewer than one pair in ten million, about as many as share no band at all.
     """
-    for batch in batches:
-        left, right = [], []
-        for firsts, seconds in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            a_bands, b_bands = (np.array([m["bands"] for m in side], np.int64) for side in (firsts, seconds))
-            roots = {r: k for k, r in enumerate({m["root"] for m in firsts + seconds})}
-            a_root, b_root = (np.array([roots[m["root"]] for m in side]) for side in (firsts, seconds))
-            for i, member in enumerate(firsts):
-                others = np.flatnonzero(b_root != a_root[i])
-                close = others[(b_bands[others] == a_bands[i]).sum(axis=1) >= 2]
-                left += [member["node"]] * len(close)
-                right += [seconds[k]["node"] for k in close]
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
+    share = similarity_percent / 100
+    least = share * SLOTS - 6.5 * (share * (1 - share) * SLOTS) ** 0.5
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = [], []
+            for band, same_block, firsts, seconds in zip(*(c.to_pylist() for c in batch.columns)):
+                a_bands, b_bands = (np.array([m["bands"] for m in side], np.int64) for side in (firsts, seconds))
+                roots = {r: k for k, r in enumerate({m["root"] for m in firsts + seconds})}
+                a_root, b_root = (np.array([roots[m["root"]] for m in side]) for side in (firsts, seconds))
+                for i, member in enumerate(firsts):
+                    start = i + 1 if same_block else 0
+                    others = start + np.flatnonzero(b_root[start:] != a_root[i])
+                    alike = b_bands[others] == a_bands[i]
+                    others = others[a_bands[i][alike.argmax(axis=1)] == band]
+                    slots = b_bands[others].view(np.uint16) == a_bands[i].view(np.uint16)
+                    close = others[slots.sum(axis=1) >= least]
+                    left += [member["node"]] * len(close)
+                    right += [seconds[k]["node"] for k in close]
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
+
+    return pair
 
 
 def near_duplicate_groups(
@@ -224,17 +234,16 @@ def near_duplicate_groups(
         .join(nodes.select("node", "bands"), "node")  # few are left to carry their bands along
         .select("band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"), member)
         .groupBy("band", "blocks", "block")
-        .agg(F.collect_list("member").alias("members"))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
     )
     other = F.sequence("block", F.col("blocks") - 1)
-    firsts = parts.select("band", F.explode(other).alias("other"), F.col("members").alias("firsts"))
+    firsts = parts.select("band", "block", F.explode(other).alias("other"), F.col("members").alias("firsts"))
     seconds = parts.select("band", F.col("block").alias("other"), F.col("members").alias("seconds"))
     left_over = (
         firsts.join(seconds, ["band", "other"])
-        .select("firsts", "seconds")
-        .mapInArrow(_open_pairs, "a binary, b binary")
+        .select("band", F.col("block") == F.col("other"), "firsts", "seconds")
+        .mapInArrow(_open_pairs(similarity_percent), "a binary, b binary")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
     late = confirmed(stored(left_over))
