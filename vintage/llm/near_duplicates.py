@@ -27,6 +27,8 @@ BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
 #: Members of one bucket that are compared with each other in one task.
 BLOCK = 1024
+#: Shingles that these members have together, so that long texts fit as well.
+BLOCK_SHINGLES = 1 << 21
 
 _NOT_SPACE = np.ones(256, bool)
 _NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
@@ -141,37 +143,118 @@ def _confirm(words: int, similarity_percent: int):
     return confirm
 
 
-def _open_pairs(similarity_percent: int):
-    """Task code: pairs of one bucket that no group joins yet and whose signatures are close enough.
+def _close_members(batch: pa.RecordBatch, similarity_percent: int) -> Iterator[tuple]:
+    """Members of a bucket with the close ones that no group joins to them yet.
 
-    A pair that meets in several buckets comes out of the first band it shares.
-    The slots that agree fall 6.5 standard deviations short of the similarity for
-    fewer than one pair in ten million, about as many as share no band at all.
+    Yields (row of the batch, member, close others, slots they share).  The slots
+    that agree fall 6.5 standard deviations short of the similarity for fewer than
+    one pair in ten million, about as many as share no band at all.
     """
     share = similarity_percent / 100
     least = share * SLOTS - 6.5 * (share * (1 - share) * SLOTS) ** 0.5
+    names = ("same_block", "firsts", "seconds")
+    for row, (same_block, firsts, seconds) in enumerate(zip(*(batch.column(n).to_pylist() for n in names))):
+        a_bands, b_bands = (np.array([m["bands"] for m in side], np.int64) for side in (firsts, seconds))
+        roots = {r: k for k, r in enumerate({m["root"] for m in firsts + seconds})}
+        a_root, b_root = (np.array([roots[m["root"]] for m in side]) for side in (firsts, seconds))
+        for i, member in enumerate(firsts):
+            start = i + 1 if same_block else 0
+            others = start + np.flatnonzero(b_root[start:] != a_root[i])
+            slots = (b_bands[others].view(np.uint16) == a_bands[i].view(np.uint16)).sum(axis=1)
+            close = slots >= least
+            if close.any():
+                yield row, member, [seconds[k] for k in others[close]], slots[close]
+
+
+def _closest_pairs(similarity_percent: int):
+    """Task code: each member of a bucket with the closest one of another group."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = [], []
-            for band, same_block, firsts, seconds in zip(*(c.to_pylist() for c in batch.columns)):
-                a_bands, b_bands = (np.array([m["bands"] for m in side], np.int64) for side in (firsts, seconds))
-                roots = {r: k for k, r in enumerate({m["root"] for m in firsts + seconds})}
-                a_root, b_root = (np.array([roots[m["root"]] for m in side]) for side in (firsts, seconds))
-                for i, member in enumerate(firsts):
-                    start = i + 1 if same_block else 0
-                    others = start + np.flatnonzero(b_root[start:] != a_root[i])
-                    alike = b_bands[others] == a_bands[i]
-                    others = others[a_bands[i][alike.argmax(axis=1)] == band]
-                    slots = b_bands[others].view(np.uint16) == a_bands[i].view(np.uint16)
-                    close = others[slots.sum(axis=1) >= least]
-                    left += [member["node"]] * len(close)
-                    right += [seconds[k]["node"] for k in close]
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
+            found = [
+                (member["node"], others[int(slots.argmax())]["node"])
+                for _, member, others, slots in _close_members(batch, similarity_percent)
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"]
+            )
 
     return pair
 
 
+def _open_members(similarity_percent: int):
+    """Task code: for each bucket the members still to be compared, each with its partners.
+
+    A pair that meets in several buckets is left to the first band that it shares.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands, parts = batch.column("band").to_pylist(), batch.column("part").to_pylist()
+            partners: dict[tuple, list] = {}
+            for row, member, others, _ in _close_members(batch, similarity_percent):
+                own = np.array(member["bands"], np.int64)
+                first = (np.array([m["bands"] for m in others], np.int64) == own).argmax(axis=1)
+                here = [m["node"] for m, band in zip(others, own[first].tolist()) if band == bands[row]]
+                if here:
+                    partners.setdefault((parts[row], member["node"]), []).extend(here)
+                    for node in here:
+                        partners.setdefault((parts[row], node), [])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part for part, _ in partners], pa.int64()),
+                    pa.array([node for _, node in partners], pa.binary()),
+                    pa.array(list(partners.values()), pa.list_(pa.binary())),
+                ],
+                names=["part", "node", "partners"],
+            )
+
+    return choose
+
+
+def _compare_members(words: int, similarity_percent: int):
+    """Task code: confirm members and partners that come together, on their full sets."""
+
+    def compare(nodes: list[bytes], partners: list[list[bytes]], sets: list[np.ndarray]) -> list[tuple]:
+        counts = np.array([len(s) for s in sets])
+        begins = np.cumsum(counts) - counts
+        kinds, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        place = {node: i for i, node in enumerate(nodes)}
+        mine, links = np.zeros(len(kinds), bool), []
+        for i, others in enumerate(partners):
+            if others:
+                own = codes[begins[i] : begins[i] + counts[i]]
+                mine[own] = True
+                same = np.add.reduceat(mine[codes], begins, dtype=np.int64)
+                mine[own] = False
+                linked = 100 * same >= similarity_percent * (counts + counts[i] - same)
+                links += [(nodes[i], other) for other in others if linked[place[other]]]
+        return links
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = ([], [], []), None
+
+        def links() -> pa.RecordBatch:
+            found = compare(*held) if held[0] else []
+            return pa.RecordBatch.from_arrays(
+                [pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"]
+            )
+
+        for batch in batches:
+            parts, nodes, partners = (batch.column(k).to_pylist() for k in range(3))
+            for row, offsets, data in text_slices(batch.column(3)):
+                shingles, counts = shingle_sets(offsets, data, words)
+                for i, shingle_set in enumerate(np.split(shingles, np.cumsum(counts)[:-1]), row):
+                    if parts[i] != current:
+                        yield links()
+                        held, current = ([], [], []), parts[i]
+                    for column, value in zip(held, (nodes[i], partners[i], shingle_set.copy())):
+                        column.append(value)
+        yield links()
+
+    return run
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -188,8 +271,11 @@ def near_duplicate_groups(
     and it is kept).  Rows that repeat an id are one group if their texts link.
 
     Equal sets are merged first and compared once.  In each bucket of equal bands
-    every set is compared with one leader; only where a bucket still holds
-    several groups are the remaining pairs between groups looked at, in blocks.
+    every set is compared with one leader.  Where a bucket still holds several
+    groups, each set is compared with the closest one of another group, which
+    joins most of a large group of near copies.  The texts that are still close to
+    one of another group then come together in blocks of bounded size, and only
+    confirmed links leave a block.
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -200,7 +286,7 @@ def near_duplicate_groups(
     nodes = stored(
         signed.where("node is not null and id is not null")
         .groupBy("node")
-        .agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
+        .agg(F.min("id").alias("id"), F.min("bands").alias("bands"), F.min("n_shingles").alias("size"))
     )
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -217,36 +303,61 @@ def near_duplicate_groups(
         both = members.join(bodies, F.col("a") == F.col("node")).select("a", "b", F.col("text").alias("a_text"), "b_text")
         return stored(both.mapInArrow(_confirm(words, similarity_percent), "a binary, b binary"))
 
-    links = confirmed(stored(stars))
+    def mixed_buckets(groups: DataFrame) -> DataFrame:
+        """Pairs of blocks of each bucket that holds several groups."""
+        placed = nodes.join(groups, "node", "left").select("node", "bands", "size", F.coalesce("root", "node").alias("root"))
+        in_buckets = placed.select("node", "root", "size", F.explode("bands").alias("band"))
+        blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+        mixed = (
+            in_buckets.groupBy("band")
+            .agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks.alias("blocks"))
+            .where("low <> high")
+            .select("band", "blocks")
+        )
+        member = F.struct("node", "root", "bands").alias("member")
+        parts = (
+            in_buckets.drop("size")
+            .join(mixed, "band")
+            .join(nodes.select("node", "bands"), "node")  # few are left to carry their bands along
+            .select("band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"), member)
+            .groupBy("band", "blocks", "block")
+            .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        )
+        other = F.sequence("block", F.col("blocks") - 1)
+        firsts = parts.select("band", "block", F.explode(other).alias("other"), F.col("members").alias("firsts"))
+        seconds = parts.select("band", F.col("block").alias("other"), F.col("members").alias("seconds"))
+        return firsts.join(seconds, ["band", "other"]).select(
+            "band",
+            F.xxhash64("band", "block", "other").alias("part"),
+            (F.col("block") == F.col("other")).alias("same_block"),
+            "firsts",
+            "seconds",
+        )
+
+    tried = stored(stars)
+    links = confirmed(tried)
     groups = stored(connected_groups(links))
-
-    placed = nodes.join(groups, "node", "left").select("node", "bands", F.coalesce("root", "node").alias("root"))
-    in_buckets = placed.select("node", "root", F.explode("bands").alias("band"))
-    mixed = (
-        in_buckets.groupBy("band")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-        .where("low <> high")
-        .select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    closest = (
+        mixed_buckets(groups)
+        .mapInArrow(_closest_pairs(similarity_percent), "a binary, b binary")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .join(tried, ["a", "b"], "left_anti")
     )
-    member = F.struct("node", "root", "bands").alias("member")
-    parts = (
-        in_buckets.join(mixed, "band")
-        .join(nodes.select("node", "bands"), "node")  # few are left to carry their bands along
-        .select("band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"), member)
-        .groupBy("band", "blocks", "block")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+    links = links.union(confirmed(stored(closest)))
+    groups = stored(connected_groups(links))
+    left_over = stored(
+        mixed_buckets(groups).mapInArrow(
+            _open_members(similarity_percent), "part long, node binary, partners array<binary>"
+        )
     )
-    other = F.sequence("block", F.col("blocks") - 1)
-    firsts = parts.select("band", "block", F.explode(other).alias("other"), F.col("members").alias("firsts"))
-    seconds = parts.select("band", F.col("block").alias("other"), F.col("members").alias("seconds"))
-    left_over = (
-        firsts.join(seconds, ["band", "other"])
-        .select("band", F.col("block") == F.col("other"), "firsts", "seconds")
-        .mapInArrow(_open_pairs(similarity_percent), "a binary, b binary")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .join(stars, ["a", "b"], "left_anti")
+    late = stored(
+        bodies.join(left_over.hint("shuffle_hash"), "node")
+        .select("part", "node", "partners", "text")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_compare_members(words, similarity_percent), "a binary, b binary")
     )
-    late = confirmed(stored(left_over))
     if not late.isEmpty():
         groups = stored(connected_groups(links.union(late)))
 
