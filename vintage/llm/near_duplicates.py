@@ -290,7 +290,8 @@ def near_duplicate_groups(
     )
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = buckets.join(leaders, "band").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    shared = stored(buckets.join(leaders.select("band", "a"), "band"))  # most bands belong to one text alone
+    stars = shared.where("a <> node").select("a", F.col("node").alias("b")).distinct()
 
     bodies = (
         texts.where("id is not null")
@@ -305,8 +306,12 @@ def near_duplicate_groups(
 
     def mixed_buckets(groups: DataFrame) -> DataFrame:
         """Pairs of blocks of each bucket that holds several groups."""
-        placed = nodes.join(groups, "node", "left").select("node", "bands", "size", F.coalesce("root", "node").alias("root"))
-        in_buckets = placed.select("node", "root", "size", F.explode("bands").alias("band"))
+        in_buckets = (
+            shared.select("band", "node")
+            .join(groups, "node", "left")
+            .join(nodes.select("node", "size"), "node")
+            .select("node", "size", "band", F.coalesce("root", "node").alias("root"))
+        )
         blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
         mixed = (
             in_buckets.groupBy("band")
