@@ -11,8 +11,9 @@ dealt by content first:
    different blocks share an anchor, one copy of each goes to a suffix array,
    and the common prefixes of neighbours show which windows occur twice.
 3. An anchor with very many different blocks is split over several suffix
-   arrays; one digest for each distinct window then settles what repeats across
-   the parts.
+   arrays.  What repeats across them is settled by digests: neighbouring windows
+   share a core, and only where a core occurs in several parts are the digests of
+   its distinct windows compared.
 """
 
 from __future__ import annotations
@@ -34,11 +35,24 @@ ANCHOR_BYTES = 32
 BLOCKS_TOGETHER = 1024
 #: Bytes in one suffix array, reached by joining the blocks of several anchors.
 ARRAY_BYTES = 1 << 18
+#: Neighbouring windows that share one core.
+CORE_WINDOWS = 32
 
 _PLACE_BITS = np.uint64(31)
 _BYTE_HASHES = mix64(np.arange(1, 257, dtype=np.uint64))
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR_BYTES`` bytes from each position on."""
+    grams, width = _BYTE_HASHES[data], 1
+    factor = 0x9E3779B97F4A7C15
+    while width < ANCHOR_BYTES:
+        grams = grams[:-width] * np.uint64(factor) + grams[width:]
+        factor = factor * factor % (1 << 64)
+        width *= 2
+    return mix64(grams)
+
+
 def _window_blocks(
     offsets: np.ndarray, data: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,13 +62,7 @@ def _window_blocks(
     windows = ragged_positions(offsets[:-1][long_enough], sizes[long_enough] - min_bytes + 1)
     if not len(windows):
         return windows, windows, np.zeros(0, np.uint64)
-    grams, width = _BYTE_HASHES[data], 1
-    factor = 0x9E3779B97F4A7C15
-    while width < ANCHOR_BYTES:
-        grams = grams[:-width] * np.uint64(factor) + grams[width:]
-        factor = factor * factor % (1 << 64)
-        width *= 2
-    grams = mix64(grams)
+    grams = _anchor_hashes(data)
     places = np.arange(len(grams), dtype=np.uint64)
     lowest, width, span = (grams >> _PLACE_BITS << _PLACE_BITS) | places, 1, min_bytes - ANCHOR_BYTES + 1
     while width < span:
@@ -116,13 +124,42 @@ def _blocks(docs: DataFrame, min_bytes: int) -> DataFrame:
 def _sort_windows(min_bytes: int):
     """Task code: suffix arrays over groups of blocks.
 
-    Returns ranges of windows that repeat (``digest`` null).  Where an anchor is
-    split into parts, also one row for each distinct window, with its digest;
+    Returns ranges of windows that repeat (``core`` null).  Where an anchor is
+    split into parts, also one row for each core with its distinct ``windows``;
     ``waiting`` marks those for which no second copy was found in this part.
     """
+    window_type = pa.struct([("offset", pa.int32()), ("digest", pa.binary()), ("waiting", pa.bool_())])
+
+    def cores(text, anchors, bases, units, owner, offset, waiting) -> tuple[np.ndarray, list[bytes], pa.ListArray]:
+        """Owner, digest and windows of each core; windows of one core stand side by side.
+
+        Cores are laid out from the anchor, so equal windows have equal cores.
+        """
+        grams, lead = _anchor_hashes(text), np.zeros(len(units), np.int64)
+        for i in np.unique(owner).tolist():
+            common = grams[bases[i] + units[i] - 1 : bases[i] + min_bytes - ANCHOR_BYTES + 1]
+            lead[i] = units[i] - 1 + np.argmax(common == anchors[i])
+        cell = (lead[owner] - offset) // CORE_WINDOWS
+        head = np.flatnonzero(np.append(True, (np.diff(cell) != 0) | (np.diff(owner) != 0)))
+        raw = text.tobytes()
+        begin = bases[owner[head]] + lead[owner[head]] - CORE_WINDOWS * cell[head]
+        windows = pa.StructArray.from_arrays(
+            [
+                pa.array(offset, pa.int32()),
+                pa.array([xxhash.xxh3_128_digest(raw[i : i + min_bytes]) for i in (bases[owner] + offset).tolist()], pa.binary()),
+                pa.array(waiting),
+            ],
+            fields=list(window_type),
+        )
+        return (
+            owner[head],
+            [xxhash.xxh3_128_digest(raw[i : i + min_bytes - CORE_WINDOWS + 1]) for i in begin.tolist()],
+            pa.ListArray.from_arrays(pa.array(np.append(head, len(owner)), pa.int32()), windows),
+        )
 
     def judge(rows: list[tuple]) -> pa.RecordBatch:
-        anchors, blocks, parts, copied, bodies = zip(*rows)
+        anchors, blocks, parts, part, copied, bodies = zip(*rows)
+        anchors = np.array(anchors, np.int64)
         sizes = np.array([len(b) for b in bodies])
         bases = np.cumsum(sizes) - sizes
         text = np.frombuffer(b"".join(bodies), np.uint8)
@@ -147,30 +184,36 @@ def _sort_windows(min_bytes: int):
         out_owner = owner[found[head]]
         out_start = found[head] - begins[out_owner]
         out_count = found[tail] - found[head] + 1
-        digests: list = [None] * len(head)
-        waiting = np.zeros(len(head), bool)
+        ranges, core_digests = len(head), []
+        windows = pa.nulls(ranges, pa.list_(window_type))
 
         split = np.array(parts) > 1
         if split.any():
             classes = window[np.append(True, ~equal)]
-            classes = classes[split[owner[classes]]]
-            raw = text.tobytes()
-            at = bases[owner[classes]] + classes - begins[owner[classes]]
-            digests += [xxhash.xxh3_128_digest(raw[i : i + min_bytes]) for i in at.tolist()]
-            waiting = np.append(waiting, ~repeated[classes] & ~whole[classes])
-            out_start = np.append(out_start, classes - begins[owner[classes]])
-            out_count = np.append(out_count, np.ones(len(classes), np.int64))
-            out_owner = np.append(out_owner, owner[classes])
+            classes = np.sort(classes[split[owner[classes]]])
+            core_owner, core_digests, core_windows = cores(
+                text,
+                anchors.view(np.uint64),
+                bases,
+                units,
+                owner[classes],
+                classes - begins[owner[classes]],
+                ~repeated[classes] & ~whole[classes],
+            )
+            out_owner = np.append(out_owner, core_owner)
+            windows = pa.concat_arrays([windows, core_windows])
+        none = pa.nulls(len(core_digests), pa.int32())
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(np.array(anchors, np.int64)[out_owner]),
+                pa.array(anchors[out_owner]),
                 pa.array(np.array(blocks, np.int64)[out_owner]),
-                pa.array(out_start, pa.int32()),
-                pa.array(out_count, pa.int32()),
-                pa.array(digests, pa.binary()),
-                pa.array(waiting),
+                pa.concat_arrays([pa.array(out_start, pa.int32()), none]),
+                pa.concat_arrays([pa.array(out_count, pa.int32()), none]),
+                pa.array([None] * ranges + core_digests, pa.binary()),
+                pa.array(np.array(part, np.int64)[out_owner], pa.int64()),
+                windows,
             ],
-            names=["anchor", "block", "offset", "count", "digest", "waiting"],
+            names=["anchor", "block", "offset", "count", "core", "part", "windows"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +224,7 @@ def _sort_windows(min_bytes: int):
                     yield judge(held)
                     held, held_bytes = [], 0
                 group = (anchor, part)
-                held.append((anchor, block, parts, copied, body))
+                held.append((anchor, block, parts, part, copied, body))
                 held_bytes += len(body)
         if held:
             yield judge(held)
@@ -234,13 +277,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     judged = stored(
         bodies.mapInArrow(
             _sort_windows(min_bytes),
-            "anchor long, block long, offset int, count int, digest binary, waiting boolean",
+            "anchor long, block long, offset int, count int, core binary, part long, "
+            "windows array<struct<offset: int, digest: binary, waiting: boolean>>",
         )
     )
-    across = judged.where("digest is not null").groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    late = judged.where("waiting").join(across, "digest")
-    parts = judged.where("digest is null").select("anchor", "block", "offset", "count").unionByName(
-        late.select("anchor", "block", "offset", "count")
+    cores = judged.where("core is not null")
+    across = cores.groupBy("core").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    windows = stored(cores.join(across.select("core"), "core").select("anchor", "block", F.inline("windows")))
+    again = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    late = windows.where("waiting").join(again, "digest")
+    parts = judged.where("core is null").select("anchor", "block", "offset", "count").unionByName(
+        late.select("anchor", "block", "offset", F.lit(1).alias("count"))
     )
     whole = distinct.where("copies > 1").select(
         "anchor", "block", F.lit(0).alias("offset"), F.lit(None).cast("int").alias("count")
