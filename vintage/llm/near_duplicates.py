@@ -146,7 +146,7 @@ def _confirm(words: int, similarity_percent: int):
 def _close_members(batch: pa.RecordBatch, similarity_percent: int) -> Iterator[tuple]:
     """Members of a bucket with the close ones that no group joins to them yet.
 
-    Yields (row of the batch, member, close others, slots they share).  The slots
+    Yields (row of the batch, member, close others).  The slots
     that agree fall 6.5 standard deviations short of the similarity for fewer than
     one pair in ten million, about as many as share no band at all.
     """
@@ -163,23 +163,7 @@ def _close_members(batch: pa.RecordBatch, similarity_percent: int) -> Iterator[t
             slots = (b_bands[others].view(np.uint16) == a_bands[i].view(np.uint16)).sum(axis=1)
             close = slots >= least
             if close.any():
-                yield row, member, [seconds[k] for k in others[close]], slots[close]
-
-
-def _closest_pairs(similarity_percent: int):
-    """Task code: each member of a bucket with the closest one of another group."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (member["node"], others[int(slots.argmax())]["node"])
-                for _, member, others, slots in _close_members(batch, similarity_percent)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], names=["a", "b"]
-            )
-
-    return pair
+                yield row, member, [seconds[k] for k in others[close]]
 
 
 def _open_members(similarity_percent: int):
@@ -192,7 +176,7 @@ def _open_members(similarity_percent: int):
         for batch in batches:
             bands, parts = batch.column("band").to_pylist(), batch.column("part").to_pylist()
             partners: dict[tuple, list] = {}
-            for row, member, others, _ in _close_members(batch, similarity_percent):
+            for row, member, others in _close_members(batch, similarity_percent):
                 own = np.array(member["bands"], np.int64)
                 first = (np.array([m["bands"] for m in others], np.int64) == own).argmax(axis=1)
                 here = [m["node"] for m, band in zip(others, own[first].tolist()) if band == bands[row]]
@@ -213,7 +197,11 @@ def _open_members(similarity_percent: int):
 
 
 def _compare_members(words: int, similarity_percent: int):
-    """Task code: confirm members and partners that come together, on their full sets."""
+    """Task code: confirm members and partners that come together, on their full sets.
+
+    Of the links in one block only those come out that join two groups of texts,
+    so there are fewer links than texts.
+    """
 
     def compare(nodes: list[bytes], partners: list[list[bytes]], sets: list[np.ndarray]) -> list[tuple]:
         counts = np.array([len(s) for s in sets])
@@ -221,6 +209,7 @@ def _compare_members(words: int, similarity_percent: int):
         kinds, codes = np.unique(np.concatenate(sets), return_inverse=True)
         place = {node: i for i, node in enumerate(nodes)}
         mine, links = np.zeros(len(kinds), bool), []
+        group = np.arange(len(nodes))
         for i, others in enumerate(partners):
             if others:
                 own = codes[begins[i] : begins[i] + counts[i]]
@@ -228,7 +217,11 @@ def _compare_members(words: int, similarity_percent: int):
                 same = np.add.reduceat(mine[codes], begins, dtype=np.int64)
                 mine[own] = False
                 linked = 100 * same >= similarity_percent * (counts + counts[i] - same)
-                links += [(nodes[i], other) for other in others if linked[place[other]]]
+                for other in others:
+                    k = place[other]
+                    if linked[k] and group[k] != group[i]:
+                        group[group == group[k]] = group[i]
+                        links.append((nodes[i], other))
         return links
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,10 +265,8 @@ def near_duplicate_groups(
 
     Equal sets are merged first and compared once.  In each bucket of equal bands
     every set is compared with one leader.  Where a bucket still holds several
-    groups, each set is compared with the closest one of another group, which
-    joins most of a large group of near copies.  The texts that are still close to
-    one of another group then come together in blocks of bounded size, and only
-    confirmed links leave a block.
+    groups, the texts that are close to one of another group come together in
+    blocks of bounded size, and only links that join groups leave a block.
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -304,57 +295,43 @@ def near_duplicate_groups(
         both = members.join(bodies, F.col("a") == F.col("node")).select("a", "b", F.col("text").alias("a_text"), "b_text")
         return stored(both.mapInArrow(_confirm(words, similarity_percent), "a binary, b binary"))
 
-    def mixed_buckets(groups: DataFrame) -> DataFrame:
-        """Pairs of blocks of each bucket that holds several groups."""
-        in_buckets = (
-            shared.select("band", "node")
-            .join(groups, "node", "left")
-            .join(nodes.select("node", "size"), "node")
-            .select("node", "size", "band", F.coalesce("root", "node").alias("root"))
-        )
-        blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-        mixed = (
-            in_buckets.groupBy("band")
-            .agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks.alias("blocks"))
-            .where("low <> high")
-            .select("band", "blocks")
-        )
-        member = F.struct("node", "root", "bands").alias("member")
-        parts = (
-            in_buckets.drop("size")
-            .join(mixed, "band")
-            .join(nodes.select("node", "bands"), "node")  # few are left to carry their bands along
-            .select("band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"), member)
-            .groupBy("band", "blocks", "block")
-            .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        )
-        other = F.sequence("block", F.col("blocks") - 1)
-        firsts = parts.select("band", "block", F.explode(other).alias("other"), F.col("members").alias("firsts"))
-        seconds = parts.select("band", F.col("block").alias("other"), F.col("members").alias("seconds"))
-        return firsts.join(seconds, ["band", "other"]).select(
+    links = confirmed(stored(stars))
+    groups = stored(connected_groups(links))
+
+    in_buckets = stored(
+        shared.select("band", "node")
+        .join(groups, "node", "left")
+        .join(nodes.select("node", "size"), "node")
+        .select("node", "size", "band", F.coalesce("root", "node").alias("root"))
+    )
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    mixed = (
+        in_buckets.groupBy("band")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks.alias("blocks"))
+        .where("low <> high")
+        .select("band", "blocks")
+    )
+    parts = (
+        in_buckets.drop("size")
+        .join(mixed, "band")
+        .join(nodes.select("node", "bands"), "node")  # few are left to carry their bands along
+        .select("band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"), F.struct("node", "root", "bands").alias("member"))
+        .groupBy("band", "blocks", "block")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+    )
+    other = F.sequence("block", F.col("blocks") - 1)
+    firsts = parts.select("band", "block", F.explode(other).alias("other"), F.col("members").alias("firsts"))
+    seconds = parts.select("band", F.col("block").alias("other"), F.col("members").alias("seconds"))
+    left_over = stored(
+        firsts.join(seconds, ["band", "other"])
+        .select(
             "band",
             F.xxhash64("band", "block", "other").alias("part"),
             (F.col("block") == F.col("other")).alias("same_block"),
             "firsts",
             "seconds",
         )
-
-    tried = stored(stars)
-    links = confirmed(tried)
-    groups = stored(connected_groups(links))
-    closest = (
-        mixed_buckets(groups)
-        .mapInArrow(_closest_pairs(similarity_percent), "a binary, b binary")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    links = links.union(confirmed(stored(closest)))
-    groups = stored(connected_groups(links))
-    left_over = stored(
-        mixed_buckets(groups).mapInArrow(
-            _open_members(similarity_percent), "part long, node binary, partners array<binary>"
-        )
+        .mapInArrow(_open_members(similarity_percent), "part long, node binary, partners array<binary>")
     )
     late = stored(
         bodies.join(left_over.hint("shuffle_hash"), "node")
