@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vintage.llm import repeated_text
+from vintage.llm import near_duplicates, repeated_text
 from vintage.llm.byte_pair import SPLIT_PATTERN, BytePairEncoder, encode_column, read_ranks
 from vintage.llm.licences import scan_licences
 from vintage.llm.mixing import PERIOD, fair_places, mix_sources, whole_shares
@@ -83,7 +83,9 @@ def test_repeated_text_as_brute_force(docs, texts, monkeypatch, together):
     assert {r.doc_id: bytes(r.kept) for r in cut.select("row.doc_id", "kept").collect()} == want
 
 
-def test_near_duplicate_groups_as_brute_force(docs, texts):
+@pytest.mark.parametrize("block", [1024, 1])
+def test_near_duplicate_groups_as_brute_force(docs, texts, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
