@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintage.llm.storage import stored
+from vintage.llm.storage import WorkTables, stored
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     at the smallest one, then all smaller neighbours likewise, until every link
     leads straight to a root.  Rounds grow with the logarithm of the longest path.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    rounds = WorkTables(links.sparkSession)
+    links = rounds.write(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
@@ -26,10 +27,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "a").select(
             F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")
         )
-        after = stored(smaller.distinct())
+        after = rounds.write(smaller.distinct())
         roots = after.select("b").distinct()
         if after.join(roots.withColumnRenamed("b", "a"), "a", "left_semi").isEmpty() and (
             after.groupBy("a").count().where("count > 1").isEmpty()
         ):
-            return after.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("b", "b"))
+            groups = stored(after.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("b", "b")))
+            rounds.drop()
+            return groups
         links = after

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vintage.llm.arrays import Words, mix64, ragged_positions, text_slices
 from vintage.llm.groups import connected_groups
-from vintage.llm.storage import stored
+from vintage.llm.storage import WorkTables, stored
 
 BANDS = 32
 BAND_SLOTS = 4
@@ -273,15 +273,16 @@ def near_duplicate_groups(
     signed = stored(
         texts.mapInArrow(_signature_rows(words), f"id {id_type}, n_shingles long, node binary, bands array<long>")
     )
+    work = WorkTables(docs.sparkSession)
     # One row for each distinct set: its smallest id finds the text again.
-    nodes = stored(
+    nodes = work.write(
         signed.where("node is not null and id is not null")
         .groupBy("node")
         .agg(F.min("id").alias("id"), F.min("bands").alias("bands"), F.min("n_shingles").alias("size"))
     )
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(buckets.join(leaders.select("band", "a"), "band"))  # most bands belong to one text alone
+    shared = work.write(buckets.join(leaders.select("band", "a"), "band"))  # most bands belong to one text alone
     stars = shared.where("a <> node").select("a", F.col("node").alias("b")).distinct()
 
     bodies = (
@@ -293,12 +294,12 @@ def near_duplicate_groups(
     def confirmed(pairs: DataFrame) -> DataFrame:
         members = bodies.join(pairs.hint("shuffle_hash"), F.col("b") == F.col("node")).select("a", "b", F.col("text").alias("b_text"))
         both = members.join(bodies, F.col("a") == F.col("node")).select("a", "b", F.col("text").alias("a_text"), "b_text")
-        return stored(both.mapInArrow(_confirm(words, similarity_percent), "a binary, b binary"))
+        return work.write(both.mapInArrow(_confirm(words, similarity_percent), "a binary, b binary"))
 
-    links = confirmed(stored(stars))
-    groups = stored(connected_groups(links))
+    links = confirmed(work.write(stars))
+    groups = connected_groups(links)
 
-    in_buckets = stored(
+    in_buckets = work.write(
         shared.select("band", "node")
         .join(groups, "node", "left")
         .join(nodes.select("node", "size"), "node")
@@ -322,7 +323,7 @@ def near_duplicate_groups(
     other = F.sequence("block", F.col("blocks") - 1)
     firsts = parts.select("band", "block", F.explode(other).alias("other"), F.col("members").alias("firsts"))
     seconds = parts.select("band", F.col("block").alias("other"), F.col("members").alias("seconds"))
-    left_over = stored(
+    left_over = work.write(
         firsts.join(seconds, ["band", "other"])
         .select(
             "band",
@@ -333,7 +334,7 @@ def near_duplicate_groups(
         )
         .mapInArrow(_open_members(similarity_percent), "part long, node binary, partners array<binary>")
     )
-    late = stored(
+    late = work.write(
         bodies.join(left_over.hint("shuffle_hash"), "node")
         .select("part", "node", "partners", "text")
         .repartition("part")
@@ -341,7 +342,8 @@ def near_duplicate_groups(
         .mapInArrow(_compare_members(words, similarity_percent), "a binary, b binary")
     )
     if not late.isEmpty():
-        groups = stored(connected_groups(links.union(late)))
+        groups = connected_groups(groups.union(late))
+    work.drop()
 
     rooted = signed.select("id", "n_shingles", "node").join(groups, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
