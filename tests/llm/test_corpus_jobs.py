@@ -83,9 +83,7 @@ def test_repeated_text_as_brute_force(docs, texts, monkeypatch, together):
     assert {r.doc_id: bytes(r.kept) for r in cut.select("row.doc_id", "kept").collect()} == want
 
 
-@pytest.mark.parametrize("block", [1024, 1])
-def test_near_duplicate_groups_as_brute_force(docs, texts, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+def near_duplicates_by_brute_force(texts: list[str | None]) -> dict[int, tuple[int, int, bool]]:
     sets = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -96,10 +94,31 @@ def test_near_duplicate_groups_as_brute_force(docs, texts, monkeypatch, block):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("block", [1024, 1])
+def test_near_duplicate_groups_as_brute_force(docs, texts, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     got = near_duplicate_groups(docs, words=4).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
-        i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)
-    }
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_duplicates_by_brute_force(texts)
+
+
+@pytest.mark.parametrize("block", [1024, 4])
+def test_near_duplicates_linked_only_through_others(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(8)
+    page = words(rng, 240).split(" ")
+    texts = []
+    for step in range(30):  # each text differs a little from the one before, and soon a lot from the first
+        for k in range(2):
+            page[(step * 16 + k * 8) % 240] = f"edit{step}x{k}"
+        texts.append(" ".join(page))
+    rng.shuffle(texts)
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=4)
+    want = near_duplicates_by_brute_force(texts)
+    assert len({component for _, component, _ in want.values()}) == 1
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == want
 
 
 def test_token_ids_as_tiktoken_and_back(docs, texts, tokens):

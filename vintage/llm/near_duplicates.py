@@ -342,7 +342,7 @@ def near_duplicate_groups(
         .mapInArrow(_compare_members(words, similarity_percent), "a binary, b binary")
     )
     if not late.isEmpty():
-        groups = connected_groups(groups.union(late))
+        groups = connected_groups(late.union(groups))
     work.drop()
 
     rooted = signed.select("id", "n_shingles", "node").join(groups, "node", "left")
