@@ -167,6 +167,23 @@ def test_licence_sentences_in_order(spark):
     assert got == {0: ["MIT"], 1: [], 2: [], 3: ["GPL-3.0"], 4: []}
 
 
+def test_licence_notice_beside_lines_without_a_mark(spark):
+    # Invented texts around real notices.
+    notice = "Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance\n# with the License."
+    rows = [
+        (0, "All of *the.***\nLicensed under CC BY-NC 4.0."),
+        (1, "A heading\nReleased under the MIT License\nimport os"),
+        (2, f"#!/bin/sh\n# {notice}\n# You may obtain a copy of the License at\n#\n#   somewhere"),
+        (3, "Not everything here is licensed under the MIT License."),
+        (4, "Licensed under CC BY 4.0\nLicensed under the\nMIT License\nReleased under the MIT License"),
+    ]
+    got = {r.doc_id: r.sentences for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {
+        0: ["licensed-cc-by-nc-4"], 1: ["released-mit"], 2: ["apache-2-notice", "apache-2-copy"], 3: [],
+        4: ["licensed-cc-by-4", "licensed-mit", "released-mit"],
+    }
+
+
 def test_preference_pairs_share_one_prompt(spark):
     # An invented exchange; only the last reply differs.
     turns = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Why?")]

@@ -1,7 +1,7 @@
 """Recognise licences by their sentences.
 
-Sentences are normalised and looked up among known licence sentences; the
-sequence of what was found is then matched against rules, each an ordered list of
+Known licence sentences are looked for in the normalised text, between sentence
+ends or filling whole lines; the sequence of what was found is then matched against rules, each an ordered list of
 sentences.  Everything is built from Spark functions, without a shuffle.
 """
 
@@ -48,15 +48,29 @@ RULES = (
 )
 
 
+#: Between words, and around a sentence: a bar ends a sentence, a line end may.
+_GAP = "[ \\n]+"
+_BORDER = "[|\\n]"
+
+
 def _normalised(text: Column) -> Column:
-    """Lower-case words and numbers, one blank between them, sentences parted by a bar.
+    """Lower-case words and numbers, a blank between them, sentences parted by a bar.
 
     A sentence ends at a full stop, colon, question or exclamation mark before
-    white space, at a line end after such a mark, or at an empty line.  A single
-    line end inside a sentence is a blank.
+    white space, at a line end after such a mark, or at an empty line.  Other line
+    ends stay, since a heading or a line of code often has no mark at its end.
     """
     ended = F.regexp_replace(F.lower(text), r"[.:?!][\"')]*(?:\s+|$)|\n\s*\n", "|")
-    return F.regexp_replace(ended, r"[^a-z0-9|]+", " ")
+    return F.regexp_replace(ended, r"[^a-z0-9|\n]+", " ")
+
+
+def _sentence_pattern() -> str:
+    """Matches any known sentence that fills whole lines or stands between sentence ends.
+
+    The longest comes first, so that a notice is not taken for its own beginning.
+    """
+    known = "|".join(_GAP.join(s.split(" ")) for s in sorted(SENTENCES.values(), key=len, reverse=True))
+    return f"(?:^|{_BORDER}) ?({known})(?= ?(?:{_BORDER}|$))"
 
 
 def scan_licences(docs: DataFrame, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -67,13 +81,9 @@ def scan_licences(docs: DataFrame, text_column: str = "text", keep: tuple[str, .
     for texts without licence sentences and for null texts.
     """
     known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
-    longest = max(map(len, SENTENCES.values()))
-    shortest = min(map(len, SENTENCES.values()))
-    pieces = F.filter(
-        F.split(_normalised(F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))), r"\|"),
-        lambda s: F.length(s).between(shortest, longest + 2) & F.contains(s, F.lit("e")),
-    )
-    found = F.filter(F.transform(pieces, lambda s: F.try_element_at(known, F.trim(s))), lambda s: s.isNotNull())
+    text = _normalised(F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit("")))
+    matches = F.regexp_extract_all(text, F.lit(_sentence_pattern()), F.lit(1))
+    found = F.transform(matches, lambda s: F.element_at(known, F.regexp_replace(s, _GAP, " ")))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     fulfilled = [
         F.when(sequence.rlike(" " + " (?:.* )?".join(sentences) + " "), F.lit(licence)) for licence, sentences in RULES
