@@ -62,9 +62,16 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; sorting by ``place`` gives the order of the stored ``docs``.
+
+    Files are read in any order, so the place is taken from where a row is stored:
+    the number of its part, the file (a part can have several) and the row in it.
+    """
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return encode_column(docs, tokens)
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    place = F.struct(part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    return encode_column(docs.select("doc_id", "text", place.alias("place")), tokens, keep=("doc_id", "place"))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vintage.llm import near_duplicates, repeated_text
 from vintage.llm.byte_pair import SPLIT_PATTERN, BytePairEncoder, encode_column, read_ranks
 from vintage.llm.licences import scan_licences
@@ -141,6 +142,24 @@ def test_mixture_keeps_all_rows_and_every_share(docs):
     assert sorted(r.doc_id for r in mixed) == list(range(docs.count()))
 
 
+def test_token_table_keeps_the_order_of_the_mixture(spark, tokens, scratch):
+    rng = random.Random(4)
+    rows = [(i, words(rng, rng.randint(1, 4000)), f"s{i % 3}", "extra") for i in range(90)]
+    docs = spark.createDataFrame(rows, DOCS)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    want = [r.doc_id for r in mixed.collect()]
+    # One file for each partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed.write.parquet(f"{scratch}/mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{scratch}/mixed")
+    assert len(stored.inputFiles()) > 1
+    ids = corpus_pipeline.encode(spark, stored, "")
+    assert [r.doc_id for r in ids.orderBy("place").collect()] == want
+
+
 def test_searches_as_brute_force(spark):
     rng = np.random.default_rng(5)
     points = rng.integers(-90, 90, (300, 16))
