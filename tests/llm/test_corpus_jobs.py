@@ -14,7 +14,7 @@ import corpus_pipeline
 from vintage.llm import near_duplicates, repeated_text
 from vintage.llm.byte_pair import SPLIT_PATTERN, BytePairEncoder, encode_column, read_ranks
 from vintage.llm.licences import scan_licences
-from vintage.llm.mixing import PERIOD, fair_places, mix_sources, whole_shares
+from vintage.llm.mixing import fair_places, mix_sources
 from vintage.llm.near_duplicates import near_duplicate_groups
 from vintage.llm.neighbours import nearest_neighbours
 from vintage.llm.preferences import format_preferences
@@ -134,10 +134,15 @@ def test_token_ids_as_tiktoken_and_back(docs, texts, tokens):
 
 
 def test_mixture_keeps_all_rows_and_every_share(docs):
-    shares = whole_shares({"a": 5, "b": 3, "c": 0.01})
-    for source, places in fair_places(shares).items():
-        for block, place in enumerate(places):
-            assert block * PERIOD // shares[source] <= place < -(-(block + 1) * PERIOD // shares[source])
+    for weights in ({"a": 5, "b": 3, "c": 0.01}, {f"s{i}": 1 for i in range(20)}):
+        total, length = sum(weights.values()), 40_000
+        share = {s: w / total for s, w in weights.items()}
+        places = fair_places({s: np.arange(int(length * share[s]) + 2) / share[s] for s in weights})
+        for source, own in places.items():
+            own = own[own < length]
+            block = np.arange(len(own))
+            assert (np.floor(block / share[source] + 1e-6) <= own).all()
+            assert (own < np.ceil((block + 1) / share[source] - 1e-6)).all()
     mixed = mix_sources(docs, {"s1": 2.0, "s2": 1.0}, block_chars=500).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(docs.count()))
 

@@ -1,10 +1,12 @@
 """Interleave sources so that every stretch of the corpus follows target weights.
 
-Documents of a source are cut into blocks of about equal size.  Block ``j`` of a
-source with weight ``w`` may take a place from ``floor(j / w)`` on and must have
-one before ``ceil((j + 1) / w)``; places go to the released block with the
-earliest deadline (Pfair scheduling).  No source is then ever a whole block ahead
-of or behind its share.
+All sources start together and each advances at the speed of its weight until it
+has no text left; the others then share its weight.  Sources are cut into blocks
+of about equal size.  A block may take a place from the moment on at which its
+source reaches it, and must have one before its source would be through with it;
+places go to the released block with the earliest deadline (Pfair scheduling).  No
+source is then ever a whole block ahead of or behind its share, however long the
+corpus is.
 """
 
 from __future__ import annotations
@@ -12,73 +14,48 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.llm.storage import stored
 
-#: Places after which the order of sources repeats; weights are whole multiples of 1/PERIOD.
-PERIOD = 1024
 #: Sources with a lane of their own; all smaller ones share one lane.
 MOST_LANES = 128
 BLOCK_CHARS = 1 << 16
 BUCKET_ROWS = 4096
+#: Longer timetables are not sent to every executor.
+BROADCAST_ROWS = 1 << 22
 REST = "(rest)"
 
 
-def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as places in a period: at least one each, ``period`` in all."""
-    total = sum(weights.values())
-    if len(weights) > period or total <= 0 or min(weights.values()) <= 0:
-        raise ValueError("weights must be positive, and fewer than the places in a period")
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    while sum(shares.values()) != period:
-        step = 1 if sum(shares.values()) < period else -1
-        able = [s for s in sorted(shares) if shares[s] + step >= 1]
-        shares[max(able, key=lambda s: step * (exact[s] - shares[s]))] += step
-    return shares
-
-
-def fair_places(shares: Mapping[str, int], period: int = PERIOD) -> dict[str, list[int]]:
-    """The places of each source in one period, by earliest deadline among released blocks."""
-    released = [(-(-period // n), s, 0) for s, n in sorted(shares.items())]
-    heapq.heapify(released)
-    waiting: list[tuple[int, str, int]] = []
-    places: dict[str, list[int]] = {s: [] for s in shares}
-    for place in range(period):
-        while waiting and waiting[0][0] <= place:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        places[source].append(place)
-        if block + 1 < shares[source]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return places
-
-
-def _timetable(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, int, int, int, int]]:
-    """Rows (source, first block, blocks, first place, period row) for each phase.
-
-    A phase ends when a source has no blocks left; the others share its weight.
+def fair_places(times: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The place of every block, by earliest deadline among released blocks.
+
+    ``times`` has for each lane the moments at which its blocks begin, and last the
+    moment at which the lane ends.
     """
-    left, phases, start = {s: n for s, n in blocks.items() if n}, [], 0
-    done = dict.fromkeys(left, 0)
-    while left:
-        shares = whole_shares({s: weights[s] for s in left})
-        places = fair_places(shares)
-        # Whole periods that every source can fill, then the places until the first runs dry.
-        periods = min(left[s] // shares[s] for s in left)
-        dry = min(places[s][left[s] - periods * shares[s]] for s in left if left[s] - periods * shares[s] < shares[s])
-        length = periods * PERIOD + dry
-        for s in list(left):
-            used = periods * shares[s] + sum(p < dry for p in places[s])
-            phases.append((s, done[s], done[s] + used, start, places[s]))
-            done[s] += used
-            left[s] -= used
-        start += length
-        left = {s: n for s, n in left.items() if n}
-    return phases
+    if not times:
+        return {}
+    moments = np.unique(np.concatenate(list(times.values())))
+    # Blocks that all lanes together are through with at each moment.
+    through = sum(np.interp(moments, t, np.arange(len(t))) for t in times.values())
+    at = [np.interp(t, moments, through) for t in times.values()]
+    release = np.concatenate([np.floor(a[:-1] + 1e-6) for a in at]).astype(np.int64)
+    deadline = np.concatenate([np.ceil(a[1:] - 1e-6) for a in at]).astype(np.int64).tolist()
+    order = np.argsort(release, kind="stable")
+    upto = np.searchsorted(release[order], np.arange(len(order)), side="right").tolist()
+    order = order.tolist()
+    places = np.zeros(len(order), np.int64)
+    released: list[tuple[int, int]] = []
+    pushed = 0
+    for place, last in enumerate(upto):
+        for block in order[pushed : max(last, place + 1)]:
+            heapq.heappush(released, (deadline[block], block))
+        pushed = max(pushed, last, place + 1)
+        places[heapq.heappop(released)[1]] = place
+    return dict(zip(times, np.split(places, np.cumsum([len(a) - 1 for a in at])[:-1])))
 
 
 def mix_sources(
@@ -101,45 +78,76 @@ def mix_sources(
     ``size`` is a document's size (default: length of ``text``).
     """
     taken = set(docs.columns)
-    if clash := taken & {"lane", "block", "mix_block", "mix_order", "mix_bucket", "mix_size", "mix_hash"}:
+    made = {"mix_source", "mix_bucket", "mix_size", "mix_hash", "mix_unit", "mix_time"}
+    if clash := taken & {"lane", "block", "mix_block", "mix_order", *made}:
         raise ValueError(f"columns {sorted(clash)} are names of results")
+    if weights is not None and min(weights.values(), default=1) <= 0:
+        raise ValueError("weights must be positive")
     names = [F.col(f"`{c}`") for c in docs.columns]
     sized = docs.withColumns(
         {
             "mix_size": F.coalesce(size if size is not None else F.length("text"), F.lit(0)).cast("long") + 1,
             "mix_hash": F.xxhash64(*names),
-            "lane": F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit(REST)),
+            "mix_source": F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit(REST)),
         }
     )
-    totals = sized.groupBy("lane").agg(F.sum("mix_size").alias("size"), F.count(F.lit(1)).alias("n"))
-    if weights is None:
-        top = totals.where(F.col("lane") != REST).orderBy(F.desc("size"), "lane").limit(MOST_LANES).collect()
-        weights = {r.lane: float(r["size"]) ** 0.5 for r in top}
-    own = list(weights)
-    weights = {**weights, REST: min(weights.values(), default=1.0)}
-    lane = F.when(F.col("lane").isin(own), F.col("lane")).otherwise(REST)
-    rows = totals.agg(F.sum("n")).first()[0] or 0
+    rows = sized.count()
     buckets = max(1, -(-rows // BUCKET_ROWS))
-    dealt = sized.withColumns({"lane": lane, "mix_bucket": F.pmod("mix_hash", F.lit(buckets))})
-
-    # Running size within a lane: inside each bucket, plus all buckets before it.
-    sums = dealt.groupBy("lane", "mix_bucket").agg(F.sum("mix_size").alias("bucket_size"))
-    sums = stored(sums)
-    before = Window.partitionBy("lane").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("lane", "mix_bucket", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("lane", "mix_bucket").orderBy("mix_hash").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = sized.withColumn("mix_bucket", F.pmod("mix_hash", F.lit(buckets)))
+
+    # Running size within a source: inside each bucket, plus all buckets before it.
+    sums = stored(dealt.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("bucket_size")))
+    totals = sums.groupBy("mix_source").agg(F.sum("bucket_size").alias("size"))
+    named = F.col("mix_source") != REST
+    if weights is None:
+        top = totals.where(named).orderBy(F.desc("size"), "mix_source").limit(MOST_LANES).collect()
+        weights = {r.mix_source: float(r["size"]) ** 0.5 for r in top}
+    else:
+        top = totals.where(named & F.col("mix_source").isin(list(weights))).collect()
+    smallest = float(min(weights.values(), default=1.0))
+    own = F.col("mix_source").isin([r.mix_source for r in top])
+    rest = totals.where(~own).agg(F.sum("size").alias("size")).first()
+    before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        "mix_source",
+        "mix_bucket",
+        F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("offset"),
+        F.sum("bucket_size").over(Window.partitionBy("mix_source")).alias("total"),
+    )
+    inside = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_hash").rowsBetween(Window.unboundedPreceding, -1)
     running = F.coalesce(F.sum("mix_size").over(inside), F.lit(0))
-    placed = dealt.withColumn("running", running).join(offsets, ["lane", "mix_bucket"])
+    placed = dealt.withColumn("running", running).join(offsets, ["mix_source", "mix_bucket"])
     at = F.col("running") + F.col("offset")
-    placed = placed.withColumns({"block": F.floor(at / block_chars), "mix_order": at % block_chars})
-
-    counts = {r.lane: -(-r["size"] // block_chars) for r in sums.groupBy("lane").agg(F.sum("bucket_size").alias("size")).collect()}
-    phases = _timetable(counts, {s: weights[s] for s in counts})
-    spark = docs.sparkSession
-    schema = "lane string, first long, last long, start long, places array<int>"
-    table = spark.createDataFrame(phases, schema).where("last > first")
-    mixed = placed.join(F.broadcast(table), "lane").where("block >= first and block < last")
-    step = F.col("block") - F.col("first")
-    share = F.size("places")
-    place = F.col("start") + F.floor(step / share) * PERIOD + F.get("places", (step % share).cast("int"))
-    return mixed.select(*names, "lane", "block", place.alias("mix_block"), "mix_order")
+
+    times = {r.mix_source: np.arange(-(-r["size"] // block_chars) + 1) * (block_chars / weights[r.mix_source]) for r in top}
+    units = {lane: np.arange(len(t) - 1) for lane, t in times.items()}
+    blocks = dict(units)
+    unit, order = F.floor(at / block_chars), at % block_chars
+    if rest["size"]:
+        # A document's moment lies at random in the time that its source spends on it, as a share of the lane's time.
+        chance = (F.pmod(F.xxhash64("mix_hash", "running"), F.lit(1 << 52)) + 1) / float(1 << 52)
+        span, speed = rest["size"] / smallest, F.col("total") * (smallest / rest["size"])
+        placed = placed.withColumn("mix_time", F.least((at + chance * F.col("mix_size")) / speed / span, F.lit(1.0)))
+        # Sources only ever run dry, so a cell that is short beside the time before it holds less than half a block.
+        cells = 2 * -(-rest["size"] // block_chars)
+        octave = F.floor(F.log2("mix_time"))
+        cell = octave * cells + F.floor((F.col("mix_time") / F.pow(F.lit(2.0), octave) - 1) * cells)
+        unit, order = F.when(own, unit).otherwise(cell), F.when(own, order).otherwise((F.col("mix_time") * float(1 << 52)).cast("long"))
+        found = placed.where(~own).groupBy(cell.alias("cell")).agg(F.sum("mix_size").alias("size"), F.max("mix_time").alias("until"))
+        table = found.orderBy("cell").toArrow()
+        ends = np.cumsum(np.asarray(table["size"]))
+        starts = np.arange(-(-int(ends[-1]) // block_chars) + 1) * block_chars
+        times[REST] = np.interp(starts, np.append(0, ends), np.append(0, np.asarray(table["until"]))) * span
+        units[REST], blocks[REST] = np.asarray(table["cell"]), (ends - np.asarray(table["size"])) // block_chars
+
+    places = fair_places(times)
+    lanes = [pa.array([lane] * len(u), pa.string()) for lane, u in units.items()]
+    columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in (units.values(), blocks.values(), [places[x][blocks[x]] for x in units])]
+    timetable = docs.sparkSession.createDataFrame(
+        pa.table([pa.chunked_array(lanes, pa.string()), *map(pa.array, columns)], names=["lane", "mix_unit", "block", "mix_block"])
+    )
+    if len(columns[0]) <= BROADCAST_ROWS:
+        timetable = F.broadcast(timetable)
+    lane = F.when(own, F.col("mix_source")).otherwise(REST)
+    placed = placed.withColumns({"lane": lane, "mix_unit": unit, "mix_order": order})
+    return placed.join(timetable, ["lane", "mix_unit"]).select(*names, "lane", "block", "mix_block", "mix_order")
