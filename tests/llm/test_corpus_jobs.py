@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vintage.llm import near_duplicates, repeated_text
+from vintage.llm import mixing, near_duplicates, repeated_text
 from vintage.llm.byte_pair import SPLIT_PATTERN, BytePairEncoder, encode_column, read_ranks
 from vintage.llm.licences import scan_licences
 from vintage.llm.mixing import fair_places, mix_sources
@@ -147,6 +148,24 @@ def test_mixture_keeps_all_rows_and_every_share(docs):
     assert sorted(r.doc_id for r in mixed) == list(range(docs.count()))
 
 
+def test_small_sources_follow_their_own_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_LANES", 2)
+    sizes = {"a": 4000, "b": 3000, **{f"t{i}": 1000 for i in range(20)}, **{f"u{i}": 10 for i in range(300)}}
+    rows = [(s, i) for s, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "source string, i long")
+    mixed = mix_sources(docs, size=F.lit(99), block_chars=2000).orderBy("mix_block", "mix_order").collect()
+    assert len(mixed) == len(rows)
+    # Until the small sources run dry, each advances at the square root of its size.
+    speed = {s: n**0.5 for s, n in sizes.items()}
+    for end in (3000, 6000, 12000):
+        time = next(t for t in np.arange(0, 99, 0.01) if sum(min(n, t * speed[s]) for s, n in sizes.items()) >= end)
+        seen = Counter(r.source for r in mixed[:end])
+        for source, n in sizes.items():
+            assert abs(seen[source] - min(n, time * speed[source])) <= 25
+        tail = sum(seen[f"u{i}"] for i in range(300))
+        assert abs(tail - 300 * min(10, time * speed["u0"])) <= 120
+
+
 def test_token_table_keeps_the_order_of_the_mixture(spark, tokens, scratch):
     rng = random.Random(4)
     rows = [(i, words(rng, rng.randint(1, 4000)), f"s{i % 3}", "extra") for i in range(90)]

@@ -74,7 +74,9 @@ def mix_sources(
     ``weights`` maps sources to positive numbers; sources without one, null
     included, share the smallest.  Without ``weights`` a source weighs the square
     root of its size, so that one large source does not crowd out the others.
-    Within a source, documents come in a random order that reruns repeat.
+    Sources beyond the ``MOST_LANES`` largest share a lane, in which each advances
+    at its own weight.  Within a source, documents come in a random order that
+    reruns repeat.
     ``size`` is a document's size (default: length of ``text``).
     """
     taken = set(docs.columns)
@@ -99,14 +101,15 @@ def mix_sources(
     sums = stored(dealt.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("bucket_size")))
     totals = sums.groupBy("mix_source").agg(F.sum("bucket_size").alias("size"))
     named = F.col("mix_source") != REST
-    if weights is None:
+    default = weights is None
+    if default:
         top = totals.where(named).orderBy(F.desc("size"), "mix_source").limit(MOST_LANES).collect()
         weights = {r.mix_source: float(r["size"]) ** 0.5 for r in top}
     else:
         top = totals.where(named & F.col("mix_source").isin(list(weights))).collect()
-    smallest = float(min(weights.values(), default=1.0))
+        smallest = float(min(weights.values(), default=1.0))
     own = F.col("mix_source").isin([r.mix_source for r in top])
-    rest = totals.where(~own).agg(F.sum("size").alias("size")).first()
+    rest = totals.where(~own).agg(F.sum("size").alias("size"), F.max("size").alias("largest")).first()
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         "mix_source",
@@ -126,7 +129,10 @@ def mix_sources(
     if rest["size"]:
         # A document's moment lies at random in the time that its source spends on it, as a share of the lane's time.
         chance = (F.pmod(F.xxhash64("mix_hash", "running"), F.lit(1 << 52)) + 1) / float(1 << 52)
-        span, speed = rest["size"] / smallest, F.col("total") * (smallest / rest["size"])
+        if default:
+            span, speed = float(rest["largest"]) ** 0.5, F.sqrt("total")
+        else:
+            span, speed = rest["size"] / smallest, F.col("total") * (smallest / rest["size"])
         placed = placed.withColumn("mix_time", F.least((at + chance * F.col("mix_size")) / speed / span, F.lit(1.0)))
         # Sources only ever run dry, so a cell that is short beside the time before it holds less than half a block.
         cells = 2 * -(-rest["size"] // block_chars)
