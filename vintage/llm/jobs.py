@@ -12,11 +12,14 @@ from vintage.llm.licences import scan_licences
 from vintage.llm.mixing import mix_sources
 from vintage.llm.near_duplicates import near_duplicate_groups
 from vintage.llm.neighbours import nearest_neighbours
+from vintage.llm.phrases import collocations
 from vintage.llm.quality import CompressionClassifier, labelled_sample, score_quality
 from vintage.llm.repeated_text import remove_repeated_text
+from vintage.llm.secret_scan import scan_secrets
 from vintage.llm.term_search import top_matches
 from vintage.llm.toxicity import fit_toxicity, score_toxicity
 from vintage.llm.vectors import finite_vectors
+from vintage.llm.whitening import fit_whitening, whiten
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Labelled documents that a classifier learns from at most.
@@ -99,3 +102,40 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence sentences and licences found in every document."""
     return scan_licences(_read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, in steps of 1/64.
+
+    Entries are held within 2^45 steps, so that sums stay exact.
+    """
+    vectors = finite_vectors(_read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    steps = F.transform("vector", lambda c: F.floor(F.least(F.greatest(64 * c.cast("double"), F.lit(-(2.0**45))), F.lit(2.0**45))) + 1_000_000)
+    whole = vectors.select("id", steps.alias("vector"))
+    rows = whiten(whole, fit_whitening(whole, 16)).select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.col("count").alias("n"), "deviation",
+        F.col("part.whitened").alias("whitened"), F.col("part.explained").alias("explained"), "identity_error",
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the general kinds, and all spans as text."""
+    found = scan_secrets(_read(spark, data_dir, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def listed(secrets: Column) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of 2 to 4 words of each language."""
+    return collocations(_read(spark, data_dir, "documents"))
