@@ -22,7 +22,7 @@ from vintage.llm.storage import WorkTables, stored
 
 LONGEST = 4
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Words for each shard of the filters.
 SHARD_WORDS = 1 << 21
 #: Frequent words are numbered in so many groups at once.
@@ -102,7 +102,7 @@ def _numbered(tokens: pa.Table, words: pa.Table) -> pa.Table:
     return _table(rows, _TOKENS)
 
 
-def _read_tokens(tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _read_tokens(tokens: bytes | pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of a block, and whether each word and the next make a pair of frequent words."""
     packed = np.frombuffer(tokens, "<u4")
     words = (packed >> 1).astype(np.uint64)
@@ -120,10 +120,10 @@ def _count_pairs(tokens: DataFrame, layout: FilterLayout) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, lang, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                words, pairs = _read_tokens(packed)
+            for block, lang, packed in zip(*batch.columns):  # one block at a time leaves the batch
+                words, pairs = _read_tokens(packed.as_buffer())
                 first = np.flatnonzero(pairs)
-                yield from _table(_filter_rows(layout, lang, block, words[first], words[first + 1]), _FILTERS).to_batches()
+                yield from _table(_filter_rows(layout, lang.as_py(), block.as_py(), words[first], words[first + 1]), _FILTERS).to_batches()
 
     return tokens.select("block", "lang", "tokens").mapInArrow(count, _FILTERS)
 
