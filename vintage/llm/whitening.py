@@ -154,23 +154,22 @@ def _total(
 ) -> np.ndarray:
     """The sum over all rows of a matrix that ``part`` computes for some of them.
 
-    Each task sums its own rows; Spark adds the tasks' matrices entry by entry.
+    Each task sums its own rows, and Spark adds the tasks' matrices in a tree, so
+    that neither the driver nor a task ever holds more than a few of them.
     """
-    kind, dtype = ("long", np.int64) if exact else ("double", np.float64)
+    dtype = np.int64 if exact else np.float64
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
         for batch in batches:
             if batch.num_rows:
                 total += part(matrix(batch.column(0), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["place", "value"])
-
-    value = F.col("value").cast("decimal(38,0)") if exact else F.col("value")
-    rows = vectors.select("vector").mapInArrow(sums, f"place long, value {kind}").groupBy("place").agg(F.sum(value).alias("value"))
-    total = np.zeros(shape[0] * shape[1], object if exact else dtype)
-    for row in rows.collect():  # as many rows as the matrix has entries, however many vectors there are
-        total[row.place] = row.value
-    return total.reshape(shape)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
+
+    def read(row) -> np.ndarray:
+        return np.frombuffer(row.total, dtype).reshape(shape).astype(object if exact else dtype)
+
+    return vectors.select("vector").mapInArrow(sums, "total binary").rdd.map(read).treeReduce(np.add)
 
 
 def whiten(vectors: DataFrame, models: dict[int, Whitening], id_column: str = "id") -> DataFrame:
