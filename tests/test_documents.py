@@ -136,3 +136,17 @@ def test_repeated_keys_and_very_large_documents_keep_all_rows(spark):
         ).alias("body"),
     )
     assert documents.flatten_documents(large).count() == 2
+
+
+def test_only_whole_json_documents_count(spark):
+    # Bodies made up for the test; the first five are whole JSON, the others are not.
+    value = '{"facts":{"core-gaap":{"Sales":{"units":{"USD":[{"end":"2020-12-31","val":1}]}}}}}'
+    bodies = [value, f" \n{value}\n", "[]", "7", "null"]
+    bodies += [f"{value} junk", value + value, f"{value},{value}", value.replace('"', "'"), value[:-1], value + "}{", value + "],[1"]
+    bodies += [f'{value},"b":1', "", None, '{"notes":[\'x\'],' + value[1:]]
+    docs = spark.createDataFrame(
+        [(f"{i:02d}.json", b, None) for i, b in enumerate(bodies)], "file_name string, body string, landed_at timestamp"
+    )
+    assert documents.flatten_documents(docs).count() == 2
+    bad = sorted(r.file_name for r in documents.unreadable_documents(docs).collect())
+    assert bad == [f"{i:02d}.json" for i in range(5, len(bodies))]

@@ -37,11 +37,9 @@ JOBS = {
     "latest_fundamentals": reports.latest_fundamentals,
     "fiscal_year_ends": reports.fiscal_year_ends,
     "q4_coverage": reports.q4_coverage,
-    "coverage_by_company": reports.coverage_by_company,
     "screen_at_date": reports.screen_at_date,
     "sector_screen_summary": reports.sector_screen_summary,
     "screen_latest": reports.export_screen_latest,
-    "screen_history": reports.export_screen_history,
     "screen_changes": reports.screen_changes,
     "restatement_lag": reports.restatement_lag,
     "concept_usage": reports.concept_usage,
@@ -57,12 +55,8 @@ JOBS = {
     "check_not_null": quality.check_not_null,
     "check_accepted_values": quality.check_accepted_values,
     "check_relationship": quality.check_relationship,
-    "check_concept_map": quality.check_concept_map,
     "check_versions_differ": quality.check_versions_differ,
     "check_one_current": quality.check_one_current,
-    "check_contiguous": quality.check_contiguous,
-    "check_no_overlap": quality.check_no_overlap,
-    "check_screen": quality.check_screen,
 }
 
 

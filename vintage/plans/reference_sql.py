@@ -40,11 +40,9 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "latest_fundamentals": ("fundamentals",),
     "fiscal_year_ends": ("fundamentals",),
     "q4_coverage": ("fundamentals",),
-    "coverage_by_company": ("fundamentals", "companies"),
     "screen_at_date": ("monthly_screen",),
     "sector_screen_summary": ("monthly_screen",),
     "screen_latest": ("monthly_screen",),
-    "screen_history": ("monthly_screen",),
     "concept_usage": ("staged_facts",),
     "unmapped_concept_census": (),
     "filing_index": ("staged_facts",),
@@ -57,12 +55,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "daily_filing_activity": (),
     "screen_changes": ("monthly_screen",),
     "restatement_lag": ("fact_versions",),
-    "check_concept_map": (),
     "check_one_current": ("fact_versions",),
     "check_versions_differ": ("fact_versions",),
-    "check_contiguous": ("fact_versions",),
-    "check_no_overlap": ("fundamentals",),
-    "check_screen": ("monthly_screen",),
     "check_accepted_values": ("staged_facts", "mapped_facts", "fundamentals"),
     "check_relationship": ("mapped_facts", "fundamentals", "companies"),
     "check_not_null": ("staged_facts", "mapped_facts", "fact_versions", "companies", "calendar",

@@ -79,13 +79,21 @@ def ticker_from_file_name(file_name: Column) -> Column:
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Adds ``doc`` (the body read by :data:`DOCUMENT_SCHEMA`) and ``is_valid``
-    (the body is a whole JSON object or array)."""
-    outline = F.coalesce(F.size(F.json_object_keys("body")), F.json_array_length("body"))
+    (the body is one JSON value and nothing else).
+
+    Spark's JSON functions stop after the first value and accept single quotes.
+    Inside an array and inside an object, text after the value is an error or
+    one more element, and no text can close both.
+    """
+    items = F.from_json(
+        F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"}
+    )
+    keys = F.json_object_keys(F.concat(F.lit('{"body":'), "body", F.lit("}")))
     return documents.select(
         "*",
         F.from_json("body", DOCUMENT_SCHEMA).alias("doc"),
-        (outline >= 0).alias("is_valid"),
-    ).withColumn("is_valid", F.coalesce("is_valid", F.lit(False)))
+        F.coalesce((F.size(items) == 1) & (F.size(keys) == 1), F.lit(False)).alias("is_valid"),
+    )
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
