@@ -32,6 +32,8 @@ JOBS = {
     "as_of_lookup": reports.as_of_lookup,
     "as_of_lookup_all_filers": reports.as_of_lookup_all_filers,
     "as_of_join_probes": reports.as_of_join_probes,
+    "fact_timeline": reports.fact_timeline,
+    "tag_equivalence": reports.tag_equivalence,
     "known_value_changes": reports.known_value_changes,
     "current_quarterly_fundamentals": reports.current_quarterly_fundamentals,
     "latest_fundamentals": reports.latest_fundamentals,

@@ -9,12 +9,16 @@ ticker, metric and valid_from, so a one-company lookup skips most row groups.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.config import COVERAGE_METRICS, DEFAULT_SETTINGS, Settings
+from vintage.operators.asof import as_of_merge
 from vintage.operators.quarters import flow_metrics
+from vintage.operators.versions import fact_key
 
 FACT = ["cik", "metric", "period_start", "period_end"]
 
@@ -56,42 +60,53 @@ def as_of_join(probes: DataFrame, versions: DataFrame) -> DataFrame:
     its date, or nulls.  Every probe is kept; when versions of several
     registrants match, the greatest cik wins.
 
-    An equi-join on (ticker, metric, period_end, null-safe period_start) with
-    the window test as a residual predicate: each probe meets only the few
-    versions of its own fact.
+    A probe is asked once for each registrant with that fact, and merges with
+    the versions in order of time, so a fact with a long history isn't matched
+    version by version.
     """
-    p = probes.alias("p")
-    v = versions.select(
-        "ticker", "metric", "period_start", "period_end", "cik", "value", "version_number",
-        "valid_from", "valid_to", "is_scale_error",
-    ).alias("v")
-    cond = (
-        (F.col("p.ticker") == F.col("v.ticker"))
-        & (F.col("p.metric") == F.col("v.metric"))
-        & (F.col("p.period_end") == F.col("v.period_end"))
-        & F.col("p.period_start").eqNullSafe(F.col("v.period_start"))
-        & (F.col("v.valid_from") <= F.col("p.as_of_date"))
-        & (F.col("v.valid_to").isNull() | (F.col("p.as_of_date") < F.col("v.valid_to")))
+    named = ["ticker", "metric", "period_start", "period_end"]
+    fact = [*named, "cik"]
+    question = ["probe_id", *named, "as_of_date"]
+    asked, filed = probes.select(*question), versions.select(*fact).distinct().alias("f")
+    same = reduce(and_, [asked[c].eqNullSafe(F.col(f"f.{c}")) for c in named])
+    asked = asked.join(filed, same, "left").select(*[asked[c] for c in question], "f.cik")
+    history = versions.select(*fact, "value", "version_number", "valid_from", "valid_to", "is_scale_error")
+    merged = as_of_merge(asked, history, fact, "as_of_date", "valid_from", "v")
+    known = F.col("v.valid_to").isNull() | (F.col("as_of_date") < F.col("v.valid_to"))
+    answer = F.max_by("v", F.when(F.col("v").isNotNull() & known, F.col("cik")))
+    return merged.groupBy(*question).agg(answer.alias("v")).select(
+        *question, "v.value", "v.version_number", "v.valid_from", "v.is_scale_error"
     )
-    matched = p.join(v, cond, "left")
-    answer = F.max_by(
-        F.struct(
-            F.col("v.value").alias("value"),
-            F.col("v.version_number").alias("version_number"),
-            F.col("v.valid_from").alias("valid_from"),
-            F.col("v.is_scale_error").alias("is_scale_error"),
-        ),
-        F.col("v.cik"),
+
+
+def fact_timeline(mapped: DataFrame, versions: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every report of a fact with the value known on its filing date and on the day after.
+
+    ``replaced_same_day`` marks reports that another one of the same date with a
+    greater accession number outranks.  ``opened_version`` says whether what was
+    known changed with the filing date.
+    """
+    day = Window.partitionBy(*FACT, "filed_date")
+    reports = mapped.select(
+        "metric_fact_id", "ticker", *FACT, "filed_date", "accession_number", "form", "concept",
+        F.col("value").alias("reported_value"),
+        (F.max("accession_number").over(day) > F.col("accession_number")).alias("replaced_same_day"),
+        F.date_add("filed_date", settings.knowledge_lag_days).alias("public"),
     )
-    keys = [F.col(f"p.{c}").alias(c) for c in
-            ("probe_id", "ticker", "metric", "period_start", "period_end", "as_of_date")]
-    grouped = matched.groupBy(*keys).agg(answer.alias("_a"))
-    return grouped.select(
-        "probe_id", "ticker", "metric", "period_start", "period_end", "as_of_date",
-        F.col("_a.value").alias("value"),
-        F.col("_a.version_number").alias("version_number"),
-        F.col("_a.valid_from").alias("valid_from"),
-        F.col("_a.is_scale_error").alias("is_scale_error"),
+    history = versions.select(*FACT, "version_number", "value", "previous_version_value", "is_scale_error", "valid_from")
+    merged = as_of_merge(reports, history, FACT, "public", "valid_from", "v")
+    # A version that was not known yet on the filing date followed the one before it.
+    new = F.col("v.valid_from") > F.col("filed_date")
+    before = F.when(~new, F.col("v.version_number")).when(F.col("v.version_number") > 1, F.col("v.version_number") - 1)
+    return merged.select(
+        "metric_fact_id", fact_key().alias("fact_key"), "ticker", *FACT, "filed_date", "accession_number", "form", "concept",
+        "reported_value", "replaced_same_day",
+        before.alias("version_before"),
+        F.when(new, F.col("v.previous_version_value")).otherwise(F.col("v.value")).alias("value_before"),
+        F.col("v.version_number").alias("version_after"),
+        F.col("v.value").alias("value_after"),
+        F.col("v.is_scale_error").alias("is_scale_error"),
+        new.alias("opened_version"),
     )
 
 

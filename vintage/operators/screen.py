@@ -4,6 +4,8 @@ month-end."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +41,10 @@ _PRIOR_FIELDS = [
 ]
 
 
-def align_fiscal_years(annual_monthly: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Latest fiscal year per (cik, month-end) with the two before it.
+def align_fiscal_years(
+    annual_monthly: DataFrame, settings: Settings = DEFAULT_SETTINGS, every_year: bool = False
+) -> DataFrame:
+    """Latest fiscal year per (cik, month-end), or ``every_year``, with the two before it.
 
     Years are ranked newest first; the prior year counts only when it ends
     350-380 days before the latest, and the year before that only when the prior
@@ -57,7 +61,7 @@ def align_fiscal_years(annual_monthly: DataFrame, settings: Settings = DEFAULT_S
         years.withColumn("_rank", F.row_number().over(w))
         .withColumn("_p1", F.lead(prior, 1).over(w))
         .withColumn("_p2", F.lead(prior, 2).over(w))
-        .filter(F.col("_rank") == 1)
+        .filter(F.lit(True) if every_year else F.col("_rank") == 1)
     )
     p1_ok = F.datediff(F.col("fiscal_year_end"), F.col("_p1.fiscal_year_end")).between(lo, hi)
     p1 = F.when(p1_ok, F.col("_p1"))
@@ -142,3 +146,29 @@ def build_monthly_screen(
         names, "ticker", "left"
     )
     return joined.withColumn("net_income", F.col("net_income_used")).select(*SCREEN_COLUMNS)
+
+
+def hindsight_scores(annual_monthly: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The score of every fiscal year from the values known at the last month-end up to the horizon.
+
+    Each fiscal year takes its turn as the latest one: later years are left out,
+    and the two before it count under the same tests as in the screen.
+    """
+    after = settings.horizon + dt.timedelta(days=1)
+    final = annual_monthly.filter(F.col("as_of_date") == after.replace(day=1) - dt.timedelta(days=1))
+    return score(align_fiscal_years(final, settings, every_year=True)).select(
+        "cik", "fiscal_year_end", F.col("f_score").alias("hindsight_f_score"),
+        F.col("f_score_signals_available").alias("hindsight_signals_available"),
+    )
+
+
+def lookahead_bias(
+    screen: DataFrame, annual_monthly: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each score as it was known, beside the one that today's revised values give the same fiscal year."""
+    hindsight = hindsight_scores(annual_monthly, settings)
+    copied = ["as_of_date", "ticker", "cik", "fiscal_year_end", "f_score", "f_score_signals_available"]
+    return screen.select(*copied).join(hindsight, ["cik", "fiscal_year_end"], "left").select(
+        *copied, "hindsight_f_score", "hindsight_signals_available",
+        (F.col("hindsight_f_score") - F.col("f_score")).alias("score_bias"),
+    )

@@ -35,6 +35,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "as_of_lookup": ("fact_versions",),
     "as_of_lookup_all_filers": ("fact_versions",),
     "as_of_join_probes": ("fact_versions",),
+    "fact_timeline": ("mapped_facts", "fact_versions"),
+    "tag_equivalence": (),
     "known_value_changes": ("fact_versions",),
     "current_quarterly_fundamentals": ("fundamentals",),
     "latest_fundamentals": ("fundamentals",),

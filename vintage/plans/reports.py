@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.operators import audits, census, lookups, screen_reports, tags
+from vintage.operators import screen as screen_ops
 from vintage.operators import staging as staging_ops
+from vintage.operators import tag_pairs, trailing
 from vintage.plans.warehouse import warehouse_build
 from vintage.sources.export import export_csv
 from vintage.sources.tables import Inputs
@@ -156,6 +158,28 @@ def as_of_join_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.as_of_join(probes, _versions(spark, data_dir))
 
 
+def fact_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    ticker: str | None = None,
+    metric: str | None = None,
+    period_start: dt.date | None = None,
+    period_end: dt.date | None = None,
+) -> DataFrame:
+    """Every report of a fact with the value known before and after it; all facts
+    unless ``ticker``, ``metric`` and the period pick one."""
+    b = warehouse_build(spark, data_dir)
+    wanted = {"metric": metric, "period_start": period_start, "period_end": period_end}
+    chosen = [F.col(c) == F.lit(v) for c, v in wanted.items() if v is not None]
+    mapped, versions = b.mapped_facts(), b.fact_versions()
+    for condition in chosen:
+        mapped, versions = mapped.filter(condition), versions.filter(condition)
+    if ticker is not None:
+        companies = mapped.filter(F.col("ticker") == ticker).select("cik").distinct()
+        mapped, versions = (t.join(companies, "cik", "left_semi") for t in (mapped, versions))
+    return lookups.fact_timeline(mapped, versions, b.settings)
+
+
 def known_value_changes(
     spark: SparkSession,
     data_dir: str,
@@ -175,6 +199,14 @@ def current_quarterly_fundamentals(spark: SparkSession, data_dir: str) -> DataFr
     return lookups.current_quarterly_fundamentals(_fundamentals(spark, data_dir))
 
 
+def trailing_twelve_months(
+    spark: SparkSession, data_dir: str, horizon: dt.date | None = None
+) -> DataFrame:
+    """Per company, metric and month-end: the sum of the latest four quarters known then."""
+    b = warehouse_build(spark, data_dir, horizon)
+    return trailing.trailing_twelve_months(b.fundamentals(), b.inputs.concept_map, b.settings)
+
+
 def latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value of every metric in each company's latest fiscal year."""
     return lookups.latest_fundamentals(_fundamentals(spark, data_dir))
@@ -226,6 +258,14 @@ def screen_changes(spark: SparkSession, data_dir: str, min_move: int = 3) -> Dat
     return screen_reports.screen_changes(_screen(spark, data_dir), min_move)
 
 
+def screen_lookahead_bias(
+    spark: SparkSession, data_dir: str, horizon: dt.date | None = None
+) -> DataFrame:
+    """Each month-end score against the one that today's revised values give the same fiscal year."""
+    b = warehouse_build(spark, data_dir, horizon)
+    return screen_ops.lookahead_bias(b.monthly_screen(), b.annual_monthly(), b.settings)
+
+
 def export_screen_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest month-end screen as a labelled CSV report and return it.
     Only the stored partition of the latest year is read for the rows."""
@@ -256,6 +296,12 @@ def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.concept_usage(b.inputs.concept_map, b.staged_facts())
 
 
+def tag_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each mapped tag and another one carry the same value in one filing."""
+    i = Inputs(spark, data_dir)
+    return tag_pairs.tag_equivalence(i.reported_facts, i.concept_map)
+
+
 def unmapped_concept_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core tags no metric maps, by number of reporting companies."""
     i = Inputs(spark, data_dir)
