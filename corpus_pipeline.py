@@ -52,13 +52,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Cut passages that stand in more than one place; ``n_chars`` follows the text."""
     cut = remove_repeated_text(docs, REPEATED_BYTES)
     text = F.col("kept").cast("string")
-    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return cut.select(*[new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in the order of a mixture in which no source runs ahead of its weight."""
-    return mix_sources(docs).orderBy("mix_block", "mix_order").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    mixed = mix_sources(docs.select(row, "source", F.length("text").alias("size")), size=F.col("size"))
+    return mixed.orderBy("mix_block", "mix_order").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from vintage.llm.mixing import fair_places, mix_sources
 from vintage.llm.near_duplicates import near_duplicate_groups
 from vintage.llm.neighbours import nearest_neighbours
 from vintage.llm.preferences import format_preferences
-from vintage.llm.quality import CompressionClassifier
+from vintage.llm.quality import CompressionClassifier, labelled_sample
 from vintage.llm.suffixes import suffix_array
 from vintage.llm.term_search import top_matches
 from vintage.llm.toxicity import fit_toxicity, score_toxicity
@@ -148,8 +148,27 @@ def test_mixture_keeps_all_rows_and_every_share(docs):
     assert sorted(r.doc_id for r in mixed) == list(range(docs.count()))
 
 
-def test_small_sources_follow_their_own_weights(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MOST_LANES", 2)
+def test_five_hundred_sources_each_keep_within_a_block(spark):
+    rows = [(f"s{s}", i) for s in range(500) for i in range(30 + s % 7)]
+    docs = spark.createDataFrame(rows, "source string, i long")
+    weights = {f"s{s}": 1.0 + s % 3 for s in range(500)}
+    mixed = mix_sources(docs, weights, size=F.lit(99), block_chars=1000).orderBy("mix_block", "mix_order").collect()
+    seen = Counter()
+    for place, row in enumerate(mixed[:7000], 1):  # no source is through yet
+        seen[row.source] += 1
+        if place % 1000 == 0:
+            total = sum(weights.values())
+            assert all(abs(seen[s] - place * w / total) <= 20 for s, w in weights.items())  # a block is ten rows
+
+
+def test_blocks_grow_instead_of_the_timetable(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 50)
+    docs = spark.range(4000).select("id", F.when(F.col("id") % 3 > 0, F.lit("a")).alias("source"))
+    mixed = mix_sources(docs, size=F.lit(99), block_chars=100).select("id", "mix_block").collect()
+    assert sorted(r.id for r in mixed) == list(range(4000)) and max(r.mix_block for r in mixed) <= 52
+
+
+def test_small_sources_follow_their_own_weights(spark):
     sizes = {"a": 4000, "b": 3000, **{f"t{i}": 1000 for i in range(20)}, **{f"u{i}": 10 for i in range(300)}}
     rows = [(s, i) for s, n in sizes.items() for i in range(n)]
     docs = spark.createDataFrame(rows, "source string, i long")
@@ -238,6 +257,10 @@ def test_preference_pairs_share_one_prompt(spark):
     assert got["prompt"].text.count("<|end|>") == 3 and got["prompt"].trained == []
     start, length = got["chosen"].trained[0]
     assert got["chosen"].text[start : start + length] == "Because.<|end|>\n"
+    long = spark.range(1500).select(F.lit(1).alias("pair_id"), F.explode(F.array(F.lit("chosen"), F.lit("rejected"))).alias("side"),
+                                    F.col("id").alias("turn"), F.lit("user").alias("role"), F.col("id").cast("string").alias("text"))
+    assert [r.text.count("<|end|>") for r in format_preferences(long).collect()] == [1500]
+    assert format_preferences(long, part_turns=512).count() == 3
 
 
 def test_scores_on_unseen_texts(spark):
@@ -257,6 +280,22 @@ def test_scores_on_unseen_texts(spark):
     assert model.score(None) == model.prior
 
 
+def test_training_reads_texts_to_their_end(spark):
+    # Invented texts that differ only after 40,000 characters.
+    rng = random.Random(5)
+    rows = [(i, f"{words(rng, 7000)} {'zzrubbish ' * 200 if i % 4 > 1 else ''}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 4 // 2) for i in range(60)], "doc_id long, mark int")
+    texts, marks = labelled_sample(docs, labels, "mark", 1000)
+    assert min(map(len, texts)) > 35_000
+    weights = fit_toxicity([t.decode() for t in texts], marks)
+    asked = spark.createDataFrame([(1, "zzrubbish"), (2, words(rng, 50))], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(asked, weights).collect()}
+    assert scores[1] > 0.5 > scores[2]
+    quality = CompressionClassifier.fit(texts, marks)
+    assert quality.difference(b"zzrubbish " * 50) > quality.difference(words(rng, 80).encode())
+
+
 def test_empty_tables_give_empty_results(spark, tokens):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(none).count() == 0

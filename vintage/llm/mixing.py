@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from vintage.llm.storage import stored
 
-#: Sources with a lane of their own; all smaller ones share one lane.
-MOST_LANES = 128
 BLOCK_CHARS = 1 << 16
+#: Blocks grow with the corpus beyond this number, which bounds the timetable.
+MOST_BLOCKS = 1 << 20
 BUCKET_ROWS = 4096
 #: Longer timetables are not sent to every executor.
 BROADCAST_ROWS = 1 << 22
-REST = "(rest)"
+#: The lane of all sources that don't fill a block, and what a missing source is called.
+REST, NONE = "(rest)", "(none)"
 
 
 def fair_places(times: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -38,9 +39,12 @@ def fair_places(times: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     """
     if not times:
         return {}
-    moments = np.unique(np.concatenate(list(times.values())))
-    # Blocks that all lanes together are through with at each moment.
-    through = sum(np.interp(moments, t, np.arange(len(t))) for t in times.values())
+    # Blocks that all lanes together are through with at each moment: each block adds its speed while it lasts.
+    moments = np.concatenate([t[:-1] for t in times.values()] + [t[1:] for t in times.values()])
+    speeds = np.concatenate([1 / np.diff(t) for t in times.values()]).astype(np.longdouble)
+    order = np.argsort(moments, kind="stable")
+    moments, speeds = moments[order], np.cumsum(np.concatenate([speeds, -speeds])[order])
+    through = np.append(0, np.cumsum(speeds[:-1] * np.diff(moments))).astype(float)
     at = [np.interp(t, moments, through) for t in times.values()]
     release = np.concatenate([np.floor(a[:-1] + 1e-6) for a in at]).astype(np.int64)
     deadline = np.concatenate([np.ceil(a[1:] - 1e-6) for a in at]).astype(np.int64).tolist()
@@ -71,12 +75,13 @@ def mix_sources(
     block in the mixture) and ``mix_order`` (order within the block).  No row is
     dropped or repeated: when a source runs dry, the others share its weight.
 
-    ``weights`` maps sources to positive numbers; sources without one, null
-    included, share the smallest.  Without ``weights`` a source weighs the square
-    root of its size, so that one large source does not crowd out the others.
-    Sources beyond the ``MOST_LANES`` largest share a lane, in which each advances
-    at its own weight.  Within a source, documents come in a random order that
-    reruns repeat.
+    ``weights`` maps sources to positive numbers; any other source weighs as much
+    as the smallest of them.  Without ``weights`` a source weighs the square root
+    of its size, so that one large source does not crowd out the others.  Every
+    source that fills a block has a lane of its own.  Smaller ones share a lane, in
+    which each advances at its own weight.  A missing source is a source too.
+    Within a source, documents come in a random order that reruns repeat.
+    Blocks hold ``block_chars``, and more where there would be over ``MOST_BLOCKS``.
     ``size`` is a document's size (default: length of ``text``).
     """
     taken = set(docs.columns)
@@ -90,7 +95,7 @@ def mix_sources(
         {
             "mix_size": F.coalesce(size if size is not None else F.length("text"), F.lit(0)).cast("long") + 1,
             "mix_hash": F.xxhash64(*names),
-            "mix_source": F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit(REST)),
+            "mix_source": F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit(NONE)),
         }
     )
     rows = sized.count()
@@ -100,16 +105,18 @@ def mix_sources(
     # Running size within a source: inside each bucket, plus all buckets before it.
     sums = stored(dealt.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("bucket_size")))
     totals = sums.groupBy("mix_source").agg(F.sum("bucket_size").alias("size"))
-    named = F.col("mix_source") != REST
-    default = weights is None
-    if default:
-        top = totals.where(named).orderBy(F.desc("size"), "mix_source").limit(MOST_LANES).collect()
-        weights = {r.mix_source: float(r["size"]) ** 0.5 for r in top}
-    else:
-        top = totals.where(named & F.col("mix_source").isin(list(weights))).collect()
-        smallest = float(min(weights.values(), default=1.0))
-    own = F.col("mix_source").isin([r.mix_source for r in top])
-    rest = totals.where(~own).agg(F.sum("size").alias("size"), F.max("size").alias("largest")).first()
+    block_chars = max(block_chars, -(-(totals.agg(F.sum("size")).first()[0] or 0) // MOST_BLOCKS))
+
+    def weight(source: Column, total: Column) -> Column:
+        if weights is None:
+            return F.sqrt(total)
+        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))]) if weights else F.create_map()
+        return F.coalesce(given[source] if weights else F.lit(None), F.lit(float(min(weights.values(), default=1.0))))
+
+    totals = totals.withColumn("weight", weight(F.col("mix_source"), F.col("size")))
+    large = totals.where(F.col("size") >= block_chars).collect()  # no more of them than there are blocks
+    rest = totals.where(F.col("size") < block_chars).agg(F.sum("size").alias("size"), F.max(F.col("size") / F.col("weight")).alias("span")).first()
+    own = F.col("total") >= block_chars
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         "mix_source",
@@ -122,18 +129,15 @@ def mix_sources(
     placed = dealt.withColumn("running", running).join(offsets, ["mix_source", "mix_bucket"])
     at = F.col("running") + F.col("offset")
 
-    times = {r.mix_source: np.arange(-(-r["size"] // block_chars) + 1) * (block_chars / weights[r.mix_source]) for r in top}
+    times = {r.mix_source: np.arange(-(-r["size"] // block_chars) + 1) * (block_chars / r.weight) for r in large}
     units = {lane: np.arange(len(t) - 1) for lane, t in times.items()}
     blocks = dict(units)
     unit, order = F.floor(at / block_chars), at % block_chars
     if rest["size"]:
         # A document's moment lies at random in the time that its source spends on it, as a share of the lane's time.
         chance = (F.pmod(F.xxhash64("mix_hash", "running"), F.lit(1 << 52)) + 1) / float(1 << 52)
-        if default:
-            span, speed = float(rest["largest"]) ** 0.5, F.sqrt("total")
-        else:
-            span, speed = rest["size"] / smallest, F.col("total") * (smallest / rest["size"])
-        placed = placed.withColumn("mix_time", F.least((at + chance * F.col("mix_size")) / speed / span, F.lit(1.0)))
+        time = (at + chance * F.col("mix_size")) / weight(F.col("mix_source"), F.col("total"))
+        placed = placed.withColumn("mix_time", F.least(time / rest.span, F.lit(1.0)))
         # Sources only ever run dry, so a cell that is short beside the time before it holds less than half a block.
         cells = 2 * -(-rest["size"] // block_chars)
         octave = F.floor(F.log2("mix_time"))
@@ -143,7 +147,7 @@ def mix_sources(
         table = found.orderBy("cell").toArrow()
         ends = np.cumsum(np.asarray(table["size"]))
         starts = np.arange(-(-int(ends[-1]) // block_chars) + 1) * block_chars
-        times[REST] = np.interp(starts, np.append(0, ends), np.append(0, np.asarray(table["until"]))) * span
+        times[REST] = np.interp(starts, np.append(0, ends), np.append(0, np.asarray(table["until"]))) * rest.span
         units[REST], blocks[REST] = np.asarray(table["cell"]), (ends - np.asarray(table["size"])) // block_chars
 
     places = fair_places(times)

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns in one row at most; a longer conversation goes on in further rows.
-PART_TURNS = 512
-
 
 def format_preferences(
-    turns: DataFrame, turn_start: str = "<|{role}|>\n", turn_end: str = "<|end|>\n", trained_role: str = "assistant"
+    turns: DataFrame,
+    turn_start: str = "<|{role}|>\n",
+    turn_end: str = "<|end|>\n",
+    trained_role: str = "assistant",
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Render a shared prompt once, and the two completions with the parts to train on.
 
     ``turns`` has ``pair_id``, ``side`` ("chosen" or "rejected"), ``turn``, ``role``
     and ``text``.  The prompt is the longest run of turns from the start that both
     sides have alike, role and text.  Returns ``pair_id``, ``section`` ("prompt",
-    "chosen" or "rejected"), ``part`` (0, and more for very long conversations),
-    ``text``, and ``trained``: an array of (start, length) character ranges, the
+    "chosen" or "rejected"), ``part``, ``text``, and ``trained``: an array of (start, length) character ranges, the
     text and end mark of each ``trained_role`` turn of a completion.  The prompt
     has none.
 
@@ -26,6 +26,9 @@ def format_preferences(
     ties by role and text, and repeated turns count as often as they occur.  Pairs
     that lack a side have no prompt; a side equal to the prompt has no rows of its
     own.  Rows with a null pair or side are left out.
+
+    A section is one row, with ``part`` 0, put together in one task.  For data
+    with endless conversations, ``part_turns`` cuts sections into rows of so many turns.
     """
     clean = turns.where("pair_id is not null and side in ('chosen', 'rejected')").select(
         "pair_id", "side", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -45,7 +48,7 @@ def format_preferences(
     rendered = placed.select(
         "pair_id",
         F.when(in_prompt, "prompt").otherwise(F.col("side")).alias("section"),
-        F.floor(F.col("place") / PART_TURNS).cast("int").alias("number"),
+        (F.floor(F.col("place") / part_turns) if part_turns else F.lit(0)).cast("int").alias("number"),
         F.struct(
             "place",
             F.concat(head, "text", F.lit(turn_end)).alias("piece"),

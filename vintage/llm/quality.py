@@ -41,8 +41,7 @@ class CompressionClassifier:
                 self._packers.append(
                     zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False)
                 )
-        pieces = [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
-        bad, good = (sum(len(packer.compress(piece)) for piece in pieces) for packer in self._packers)
+        bad, good = (sum(len(packer.compress(piece)) for piece in _pieces(text)) for packer in self._packers)
         return (bad - good) / (len(text) + 50)
 
     def score(self, text: bytes | None) -> float:
@@ -58,7 +57,7 @@ class CompressionClassifier:
         """
         marks = np.array(labels)
         prior = float(marks.mean()) if len(marks) else 0.5
-        parts = [[t[:PIECE_BYTES] for t, y in zip(texts[::2], labels[::2]) if y == label and len(t) > 8] for label in (0, 1)]
+        parts = [[p for t, y in zip(texts[::2], labels[::2]) if y == label for p in _pieces(t) if len(p) > 8] for label in (0, 1)]
         if min(map(len, parts)) < 8:
             return cls(b"", b"", 0.0, float(np.log((prior + 1e-6) / (1 - prior + 1e-6))), prior)
         model = cls(*(_dictionary(part) for part in parts), 1.0, 0.0, prior)
@@ -77,6 +76,10 @@ class CompressionClassifier:
         return model
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     """A trained dictionary, or the plain texts where there are too few to train on."""
     try:
@@ -86,7 +89,7 @@ def _dictionary(samples: list[bytes]) -> bytes:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[bytes], list[int]]:
-    """At most ``rows`` labelled texts, chosen by a hash of the id so that reruns agree.
+    """At most ``rows`` labelled texts, whole, chosen by a hash of the id so that reruns agree.
 
     Rows with a null id or label are left out.
     """
@@ -98,7 +101,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .limit(rows)
     )
     sample = (
-        docs.select("doc_id", F.substring(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 1, 1 << 15).alias("text"))
+        docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
         .join(F.broadcast(wanted), "doc_id")
         .orderBy("doc_id", "text")
         .limit(rows)
