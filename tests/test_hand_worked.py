@@ -43,6 +43,21 @@ def test_children_without_a_parent_are_counted(spark):
     assert rows_of(checks.check_relationship([("t.metric", child, "metric", parent, "name")])) == {("t.metric", "b", 2)}
 
 
+def test_one_scan_finds_what_the_four_column_checks_find(spark, scratch):
+    rows = [("a", 1, D(2020, 1, 2)), ("a", None, D(2020, 1, 2)), ("b", 7, None), ("b", 7, None), (None, 7, D(2021, 1, 1))]
+    spark.createDataFrame(rows, "k string, n int, d date").write.parquet(f"{scratch}/t")
+    t, parent = spark.read.parquet(f"{scratch}/t"), spark.createDataFrame([("a",)], "name string")
+    unique, not_null = [("t.k", t, "k"), ("t.d", t, "d")], [("t", t, ["k", "n"])]
+    accepted, related = [("t.n", t, "n", [1, 2])], [("t.k", t, "k", parent, "name")]
+    together = checks.check_columns(unique, not_null, accepted, related)
+    want = {("check_unique", *r) for r in rows_of(checks.check_unique(unique))}
+    want |= {("check_not_null", target, None, nulls) for target, nulls in rows_of(checks.check_not_null(not_null))}
+    want |= {("check_accepted_values", *r) for r in rows_of(checks.check_accepted_values(accepted))}
+    want |= {("check_relationship", *r) for r in rows_of(checks.check_relationship(related))}
+    assert len(want) == 7 and rows_of(together) == want
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("Relation [k") == 1
+
+
 def test_overlapping_and_empty_windows_are_listed_but_gaps_are_not(spark):
     windows = [
         ("gap-1", "gap", D(2020, 1, 1), D(2020, 2, 1)), ("gap-2", "gap", D(2020, 3, 1), None),

@@ -92,6 +92,49 @@ def check_relationship(
     return reduce(DataFrame.unionByName, frames)
 
 
+def check_columns(
+    unique: Sequence[tuple[str, DataFrame, str]] = (),
+    not_null: Sequence[tuple[str, DataFrame, Sequence[str]]] = (),
+    accepted: Sequence[tuple[str, DataFrame, str, Sequence[str]]] = (),
+    related: Sequence[tuple[str, DataFrame, str, DataFrame, str]] = (),
+) -> DataFrame:
+    """The rows of the four checks above as (check, target, value, occurrences), from one scan of each table.
+
+    The arguments are those of the checks, and a table is told by its label up to
+    the first dot.  Each of its rows names the values that some check has to
+    count, and all counts are one aggregation.  A null column is a null value.
+    """
+    tables: dict[str, DataFrame] = {}
+    findings: dict[str, list[Column]] = {}
+
+    def count(check: str, target: str, df: DataFrame, value: Column, when: Column) -> None:
+        table = target.split(".")[0]
+        tables.setdefault(table, df)
+        found = F.struct(F.lit(check).alias("check"), F.lit(target).alias("target"), value.alias("value"))
+        findings.setdefault(table, []).append(F.when(when, found))
+
+    for target, df, col in unique:
+        count("check_unique", target, df, _as_text(F.col(col), df.schema[col].dataType), F.col(col).isNotNull())
+    for table, df, cols in not_null:
+        for col in cols:
+            count("check_not_null", f"{table}.{col}", df, F.lit(None).cast("string"), F.col(col).isNull())
+    for target, df, col, allowed in accepted:
+        count("check_accepted_values", target, df, F.col(col).cast("string"), ~F.col(col).isin(*allowed))
+    for target, df, col, _, _ in related:
+        count("check_relationship", target, df, F.col(col).cast("string"), F.col(col).isNotNull())
+
+    named = [df.select(F.explode(F.array_compact(F.array(*findings[t]))).alias("f")).select("f.*") for t, df in tables.items()]
+    counts = reduce(DataFrame.unionByName, named).groupBy("check", "target", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = counts.filter((F.col("check") != "check_unique") | (F.col("occurrences") > 1))
+    if not related:
+        return counts
+    parents = [
+        parent.select(F.lit("check_relationship").alias("check"), F.lit(target).alias("target"), F.col(col).cast("string").alias("value"))
+        for target, _, _, parent, col in related
+    ]
+    return counts.join(reduce(DataFrame.unionByName, parents).distinct(), ["check", "target", "value"], "left_anti")
+
+
 def check_concept_map(concept_map: DataFrame) -> DataFrame:
     """Metrics mixing units or balance types, and repeated priorities."""
     mixed = (

@@ -1,7 +1,7 @@
 """Data tests over the built warehouse and the single build entry point.
 
-Each check returns its violating rows; :func:`run_data_tests` runs all ten,
-writes the violating rows of each, and reports one row per check.
+Each check returns its violating rows; :func:`run_data_tests` runs all ten in
+one job, writes the violating rows of each, and reports one row per check.
 :func:`build_warehouse` builds every table in dependency order, runs the data
 tests and records whether the build passed.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +156,9 @@ def check_probe_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_expected(actual, expected, ["probe_id"], ["value"])
 
 
+# Checks of single columns, which share one scan of each table.
+COLUMN_CHECKS = {"check_unique", "check_not_null", "check_accepted_values", "check_relationship"}
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("check", T.StringType()),
@@ -165,18 +169,24 @@ RESULT_SCHEMA = T.StructType(
 
 
 def data_tests(b: WarehouseBuild) -> DataFrame:
-    """Run every check, write each one's violating rows next to the tables,
-    and return (check, violations, passed).  The result is written too, and a
-    ``_FAILED`` folder marks a build with any violation."""
-    rows = []
-    for name, run in _checks(b).items():
-        path = b.store.path(f"checks/{name}")
-        run().write.mode("overwrite").parquet(path)
-        n = b.spark.read.parquet(path).count()
-        rows.append((name, n, n == 0))
-    result = b.spark.createDataFrame(rows, RESULT_SCHEMA)
+    """Run every check and return (check, violations, passed).
+
+    The violating rows of all checks are written next to the tables, as JSON text
+    in a partition for each check, and so is the result.  A ``_FAILED`` folder
+    marks a build with any violation.
+    """
+    singles = _checks(b)
+    columns = checks.check_columns(unique_targets(b), not_null_targets(b), accepted_value_targets(b), relationship_targets(b))
+    rows = [columns.select("check", F.to_json(F.struct("target", "value", "occurrences")).alias("row"))]
+    for name in singles.keys() - COLUMN_CHECKS:
+        rows.append(singles[name]().select(F.lit(name).alias("check"), F.to_json(F.struct("*")).alias("row")))
+    path = b.store.path("checks/violations")
+    reduce(DataFrame.unionByName, rows).write.mode("overwrite").partitionBy("check").parquet(path)
+    written = b.spark.read.schema("row string, check string").parquet(path)
+    found = {r.check: r["count"] for r in written.groupBy("check").count().collect()}
+    result = b.spark.createDataFrame([(n, found.get(n, 0), n not in found) for n in singles], RESULT_SCHEMA)
     result.write.mode("overwrite").parquet(b.store.path("checks/_summary"))
-    if any(not ok for _, _, ok in rows):
+    if found:
         b.spark.createDataFrame([(True,)], "failed boolean").write.mode("overwrite").parquet(
             b.store.path("checks/_FAILED")
         )
