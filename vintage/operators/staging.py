@@ -122,14 +122,17 @@ def type_facts(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_filing_facts(typed: DataFrame) -> DataFrame:
-    """One row per (cik, concept, unit, period_start, period_end, accession_number).
+    """One row per (cik, concept, unit, period_start, period_end, accession_number);
+    rows with ``rejected`` set all stay and displace none.
 
     The smallest frame wins (a missing frame last), then the smallest ticker,
     value, filed date and load time; the remaining columns only make the choice
     deterministic.  Window partitions treat null starts as equal.
     """
     key = ["cik", "concept", "unit", "period_start", "period_end", "accession_number"]
+    refused = F.col("rejected").isNotNull()
     w = Window.partitionBy(*key).orderBy(
+        refused,
         F.col("frame").asc_nulls_last(),
         F.col("ticker").asc_nulls_last(),
         F.col("value").asc_nulls_last(),
@@ -141,7 +144,7 @@ def dedupe_filing_facts(typed: DataFrame) -> DataFrame:
         F.col("fiscal_year").asc_nulls_last(),
         F.col("fiscal_period").asc_nulls_last(),
     )
-    return typed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return typed.withColumn("_rn", F.row_number().over(w)).filter(refused | (F.col("_rn") == 1)).drop("_rn")
 
 
 def period_attributes(facts: DataFrame) -> DataFrame:
@@ -169,11 +172,12 @@ def stage_facts(
     concept_map: DataFrame,
     predecessors: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-) -> tuple[DataFrame, DataFrame]:
-    """(staged, quarantine) from the raw feed.
+) -> DataFrame:
+    """Staged rows and quarantined ones together, so that one pass writes both.
 
-    The quarantine holds the wanted raw rows that fail typing, as delivered
-    (the filer's own cik), once per broken rule with ``reason``.
+    Quarantined rows have ``rejected``, the wanted raw row as delivered (with the
+    filer's own cik) and the ``reasons`` why it can't be typed; staged rows have
+    null there.  :func:`accepted_facts` and :func:`quarantined_facts` tell them apart.
 
     One shuffle, keyed by the full filing key (cik, tag, unit, period,
     accession) that the de-duplication window needs, so even a company with a
@@ -181,7 +185,21 @@ def stage_facts(
     """
     wanted = filter_wanted_facts(raw, concept_map, settings)
     resolved = resolve_current_cik(wanted, predecessors)
-    quarantine = invalid_rows(wanted)
-    typed = type_facts(resolved)
-    staged = period_attributes(dedupe_filing_facts(typed)).select(*STAGED_COLUMNS)
-    return staged, quarantine
+    delivered = [F.col("filer_cik").alias("cik") if c == "cik" else F.col(c) for c in wanted.columns]
+    problems = typing_problems(resolved)
+    rejected = F.when(F.size(problems) > 0, F.struct(*delivered, problems.alias("reasons")))
+    marked = resolved.withColumn("rejected", rejected).withColumns(
+        {c: strict_date(c) for c in ("period_start", "period_end", "filed_date")}
+    )
+    return period_attributes(dedupe_filing_facts(marked)).select(*STAGED_COLUMNS, "rejected")
+
+
+def accepted_facts(staging: DataFrame) -> DataFrame:
+    """The staged rows of :func:`stage_facts`."""
+    return staging.filter(F.col("rejected").isNull()).select(*STAGED_COLUMNS)
+
+
+def quarantined_facts(staging: DataFrame) -> DataFrame:
+    """The raw rows that :func:`stage_facts` refused, once per broken rule with ``reason``."""
+    refused = staging.filter(F.col("rejected").isNotNull()).select("rejected.*")
+    return refused.select("*", F.explode("reasons").alias("reason")).drop("reasons")

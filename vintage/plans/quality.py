@@ -208,6 +208,5 @@ def build_warehouse(
     counts = []
     for name in TABLES:
         counts.append((name, b.table(name).count()))
-    b.quarantine()
     data_tests(b)
     return spark.createDataFrame(counts, "table_name string, rows bigint")

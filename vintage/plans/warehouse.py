@@ -49,25 +49,22 @@ class WarehouseBuild:
         self.settings = settings
         self.inputs = Inputs(spark, data_dir)
         self.store = Warehouse(spark, data_dir, settings, root)
-        self._staging: tuple[DataFrame, DataFrame] | None = None
 
     # -- staging -------------------------------------------------------------
-    def _stage(self) -> tuple[DataFrame, DataFrame]:
-        """(staged, quarantine) plans, built once per build."""
-        if self._staging is None:
-            i = self.inputs
-            self._staging = staging.stage_facts(
-                i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings
-            )
-        return self._staging
+    def staging(self) -> DataFrame:
+        """Staged and quarantined rows, written in one pass over the feed."""
+        i = self.inputs
+        return self.store.table(
+            "staging",
+            lambda: staging.stage_facts(i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings),
+        )
 
     def quarantine(self) -> DataFrame:
         """Raw rows of wanted tags and forms that failed typing, one per reason."""
-        return self.store.table("quarantine", lambda: self._stage()[1])
+        return staging.quarantined_facts(self.staging())
 
     def staged_facts(self) -> DataFrame:
-        self.quarantine()
-        return self.store.table("staged_facts", lambda: self._stage()[0])
+        return staging.accepted_facts(self.staging())
 
     def mapped_facts(self) -> DataFrame:
         return self.store.table(

@@ -24,7 +24,7 @@ from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.sources.tables import table_path
 
 #: Raise this when a change of code changes the rows or columns of a stored table.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -96,7 +96,7 @@ class Warehouse:
     BUILD_INPUTS = (*FACT_INPUTS, "company_universe")
     INPUTS = {
         **dict.fromkeys(
-            ("quarantine", "staged_facts", "mapped_facts", "fact_versions", "derived_q4",
+            ("staging", "mapped_facts", "fact_versions", "derived_q4",
              "fundamentals", "annual_monthly"),
             FACT_INPUTS,
         ),

@@ -131,7 +131,7 @@ def incremental_rebuild(
             .join(tickers, "ticker", "left_semi")
             .select(*REPORTED_FACTS_SCHEMA.fieldNames())
         )
-        staged, _ = staging.stage_facts(stored_raw, cm, preds, settings)
+        staged = staging.accepted_facts(staging.stage_facts(stored_raw, cm, preds, settings))
         mapped = mapping.map_facts(staged, cm, settings)
         rebuilt = build(mapped).withColumn("cb", bucket("cik", buckets)).filter(
             F.col("cb").isin(hit)
