@@ -60,17 +60,21 @@ def as_of_join(probes: DataFrame, versions: DataFrame) -> DataFrame:
     its date, or nulls.  Every probe is kept; when versions of several
     registrants match, the greatest cik wins.
 
-    A probe is asked once for each registrant with that fact, and merges with
-    the versions in order of time, so a fact with a long history isn't matched
-    version by version.
+    Only versions of facts that some probe names take part.  A probe is asked once
+    for each registrant with its fact, and merges with the versions in order of
+    time, so a fact with a long history isn't matched version by version.
     """
     named = ["ticker", "metric", "period_start", "period_end"]
     fact = [*named, "cik"]
     question = ["probe_id", *named, "as_of_date"]
-    asked, filed = probes.select(*question), versions.select(*fact).distinct().alias("f")
-    same = reduce(and_, [asked[c].eqNullSafe(F.col(f"f.{c}")) for c in named])
-    asked = asked.join(filed, same, "left").select(*[asked[c] for c in question], "f.cik")
+
+    def same(left: str, right: str) -> Column:
+        return reduce(and_, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in named])
+
     history = versions.select(*fact, "value", "version_number", "valid_from", "valid_to", "is_scale_error")
+    history = history.alias("h").join(probes.select(*named).distinct().alias("p"), same("h", "p"), "left_semi")
+    asked = probes.select(*question).alias("p").join(history.select(*fact).distinct().alias("f"), same("p", "f"), "left")
+    asked = asked.select(*[f"p.{c}" for c in question], "f.cik")
     merged = as_of_merge(asked, history, fact, "as_of_date", "valid_from", "v")
     known = F.col("v.valid_to").isNull() | (F.col("as_of_date") < F.col("v.valid_to"))
     answer = F.max_by("v", F.when(F.col("v").isNotNull() & known, F.col("cik")))
