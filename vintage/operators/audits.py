@@ -130,15 +130,22 @@ def amendment_impact(revisions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _version_counts() -> list[Column]:
+_COUNTED = {"restatements": "is_restatement", "tag_switches": "is_tag_switch", "scale_errors": "is_scale_error"}
+
+
+def _by_fact(versions: DataFrame, key: str, *more: Column) -> DataFrame:
+    """One row per fact with its number of restatements, tag switches and scale errors.
+
+    Every later count of facts is then a plain sum, which combines before it shuffles.
+    """
+    return versions.groupBy(key, "fact_key").agg(*[F.count_if(flag).alias(name) for name, flag in _COUNTED.items()], *more)
+
+
+def _fact_counts() -> list[Column]:
     return [
-        F.count_distinct("fact_key").alias("facts"),
-        F.count_distinct(F.when(F.col("is_restatement"), F.col("fact_key"))).alias(
-            "facts_ever_restated"
-        ),
-        F.count_if("is_restatement").alias("restatements"),
-        F.count_if("is_tag_switch").alias("tag_switches"),
-        F.count_if("is_scale_error").alias("scale_errors"),
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if(F.col("restatements") > 0).alias("facts_ever_restated"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTED],
     ]
 
 
@@ -146,8 +153,9 @@ def version_summary(versions: DataFrame) -> DataFrame:
     """Per metric and in total (metric null, first): facts, facts ever restated
     and their share, restatements, tag switches and scale errors.  The total row
     is present even for an empty history."""
-    per_metric = versions.groupBy("metric").agg(*_version_counts())
-    total = versions.agg(*_version_counts()).select(F.lit(None).cast("string").alias("metric"), "*")
+    facts = _by_fact(versions, "metric")
+    per_metric = facts.groupBy("metric").agg(*_fact_counts())
+    total = facts.agg(*_fact_counts()).select(F.lit(None).cast("string").alias("metric"), "*")
     both = total.unionByName(per_metric)
     pct = F.when(
         F.col("facts") > 0,
@@ -235,7 +243,7 @@ def restatement_breakdown(versions: DataFrame) -> DataFrame:
 def company_restatement_rates(versions: DataFrame) -> DataFrame:
     """Per registrant: facts, facts restated and their share, restatements, tag
     switches and scale errors.  Predecessor history counts under the successor."""
-    grouped = versions.groupBy("cik").agg(F.max("ticker").alias("ticker"), *_version_counts())
+    grouped = _by_fact(versions, "cik", F.max("ticker").alias("ticker")).groupBy("cik").agg(F.max("ticker").alias("ticker"), *_fact_counts())
     return grouped.select(
         "ticker", "cik", "facts", F.col("facts_ever_restated").alias("facts_restated"),
         safe_divide("facts_ever_restated", "facts").alias("share_restated"),
