@@ -177,6 +177,21 @@ def test_breakdown_of_restatements(spark):
     assert rows_of(audits.restatement_breakdown(versions)) == {("revenue", 3, 2, 0.6667, 1, 1, 1)}
 
 
+def test_current_values_a_thousand_times_off(spark):
+    # Revenue reported in thousands once; the series of one value and the zero have nothing to be off from.
+    values = [("1", "revenue", v) for v in (5e6, -6e6, 7e3, 8e6, 0.0)] + [("1", "capex", 3.0), ("2", "revenue", 4e9)]
+    rows = [(f"v{i}", f"{i}", *v) for i, v in enumerate(values)]
+    versions = spark.createDataFrame(rows, "version_id string, accession_number string, cik string, metric string, value double").select(
+        "*", F.lit("A").alias("ticker"), F.lit("annual").alias("period_grain"), F.lit(True).alias("is_current"),
+        F.lit(None).cast("date").alias("period_start"), F.lit(D(2020, 12, 31)).alias("period_end"),
+    )
+    for factor in (1.0, 37.0):
+        scaled = versions.withColumn("value", F.col("value") * factor)
+        row, = audits.suspect_current_values(scaled).collect()
+        assert (row.version_id, row.power_of_ten, row.series_values) == ("v2", -3, 4)
+        assert row.typical_value == 5.5e6 * factor and row.suggested_value == pytest.approx(7e6 * factor)
+
+
 def test_reasons_for_a_changed_score(spark, monkeypatch):
     monkeypatch.setattr(screen_reports, "screen_report_columns", lambda: [F.col("ticker"), F.col("as_of_date")])
     months = [D(2023, 1, 31), D(2023, 2, 28), D(2023, 3, 31), D(2023, 4, 30), D(2023, 5, 31)]

@@ -27,6 +27,7 @@ JOBS = {
     "company_restatement_rates": reports.company_restatement_rates,
     "restatements_by_filing_month": reports.restatements_by_filing_month,
     "scale_error_log": reports.scale_error_log,
+    "suspect_current_values": reports.suspect_current_values,
     "tag_switch_log": reports.tag_switch_log,
     "first_vs_final_values": reports.first_vs_final_values,
     "as_of_lookup": reports.as_of_lookup,

@@ -280,6 +280,33 @@ def scale_error_log(versions: DataFrame) -> DataFrame:
     )
 
 
+def suspect_current_values(versions: DataFrame, distance: float = 0.5) -> DataFrame:
+    """Current values off by a power of 1,000 from the usual size of their series, not corrected yet.
+
+    A series is one company's metric and period grain; its usual size is the median
+    magnitude of its current values other than 0.  ``power_of_ten`` is the nearest
+    multiple of 3 to the logarithm of the ratio, which must lie within ``distance`` of it.
+    A series has one value for each period, few enough for one task.
+    """
+    series = Window.partitionBy("cik", "metric", "period_grain")
+    current = versions.filter(
+        F.col("is_current") & (F.col("value") != 0) & F.col("period_grain").isin("annual", "quarter", "instant")
+    )
+    sized = current.withColumn("typical_value", F.median(F.abs("value")).over(series)).withColumn(
+        "series_values", F.count(F.lit(1)).over(series)
+    )
+    ratio = F.log10(F.abs("value") / F.col("typical_value"))
+    power = (3 * F.round(ratio / 3)).cast("int")
+    found = sized.withColumn("power_of_ten", power).filter(
+        (F.col("power_of_ten") != 0) & (F.abs(ratio - F.col("power_of_ten")) < distance)
+    )
+    return found.select(
+        "version_id", "ticker", "cik", "metric", "period_grain", "period_start", "period_end", "accession_number", "value",
+        "typical_value", "power_of_ten", (F.col("value") / F.pow(F.lit(10.0), "power_of_ten")).alias("suggested_value"),
+        "series_values",
+    )
+
+
 def tag_switch_log(versions: DataFrame) -> DataFrame:
     """Restatements that came with a change of tag."""
     return versions.filter("is_tag_switch").select(

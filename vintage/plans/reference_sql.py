@@ -30,6 +30,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "company_restatement_rates": ("fact_versions",),
     "restatements_by_filing_month": ("fact_versions",),
     "scale_error_log": ("fact_versions",),
+    "suspect_current_values": ("fact_versions",),
     "tag_switch_log": ("fact_versions",),
     "first_vs_final_values": ("fact_versions",),
     "as_of_lookup": ("fact_versions",),

@@ -93,6 +93,11 @@ def scale_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.scale_error_log(_versions(spark, data_dir))
 
 
+def suspect_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current values off by a power of 1,000 from the company's other periods."""
+    return audits.suspect_current_values(_versions(spark, data_dir))
+
+
 def tag_switch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restatements that came with a change of tag."""
     return audits.tag_switch_log(_versions(spark, data_dir))
