@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintage.config import COVERAGE_METRICS, METRICS
-from vintage.operators import audits, checks, dimensions, lookups, screen_reports, snapshots
+from vintage.operators import audits, checks, dimensions, lookups, quarters, screen_reports, snapshots
 
 D = dt.date
 
@@ -192,6 +192,21 @@ def test_current_values_a_thousand_times_off(spark):
         assert row.typical_value == 5.5e6 * factor and row.suggested_value == pytest.approx(7e6 * factor)
 
 
+def test_quarters_must_cover_a_period_without_a_gap(spark):
+    days = [D(2020, 1, 1), D(2020, 4, 1), D(2020, 7, 1), D(2020, 10, 1), D(2021, 1, 1)]
+    last = [d - dt.timedelta(days=1) for d in days]
+    rows = [("quarter", days[i], last[i + 1], 10.0 + i) for i in range(4)]
+    rows += [("quarter", days[0], D(2020, 3, 21), 99.0)]  # the longer quarter with this start counts
+    rows += [("year_to_date", days[0], last[2], 21.0), ("annual", days[0], last[4], 46.5), ("annual", D(2020, 1, 2), last[4], 46.0),
+             ("year_to_date", days[3], D(2021, 3, 31), 50.0), ("instant", None, last[4], 5.0)]
+    versions = spark.createDataFrame([(f"v{i}", *r) for i, r in enumerate(rows)],
+                                     "version_id string, period_grain string, period_start date, period_end date, value double")
+    versions = versions.select("*", F.lit("A").alias("ticker"), F.lit("1").alias("cik"), F.lit("revenue").alias("metric"), F.lit(True).alias("is_current"))
+    concept_map = spark.createDataFrame([("revenue", "duration", "USD")], "metric string, balance_type string, unit string")
+    found = quarters.reconcile_period_sums(versions, concept_map).select("version_id", "quarters", "quarters_sum", "difference", "agrees")
+    assert rows_of(found) == {("v5", 2, 21.0, 0.0, True), ("v6", 4, 46.0, 0.5, False)}
+
+
 def test_reasons_for_a_changed_score(spark, monkeypatch):
     monkeypatch.setattr(screen_reports, "screen_report_columns", lambda: [F.col("ticker"), F.col("as_of_date")])
     months = [D(2023, 1, 31), D(2023, 2, 28), D(2023, 3, 31), D(2023, 4, 30), D(2023, 5, 31)]

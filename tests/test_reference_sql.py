@@ -39,6 +39,7 @@ JOBS = {
     "current_quarterly_fundamentals": reports.current_quarterly_fundamentals,
     "latest_fundamentals": reports.latest_fundamentals,
     "fiscal_year_ends": reports.fiscal_year_ends,
+    "reconcile_period_sums": reports.reconcile_period_sums,
     "q4_coverage": reports.q4_coverage,
     "screen_at_date": reports.screen_at_date,
     "sector_screen_summary": reports.sector_screen_summary,

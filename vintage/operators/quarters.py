@@ -7,7 +7,7 @@ quarter is the difference of the two, known only while both inputs are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
@@ -171,3 +171,49 @@ def build_fundamentals(versions: DataFrame, derived_q4: DataFrame) -> DataFrame:
         F.lit(True).alias("is_derived"),
     )
     return reported.unionByName(derived)
+
+
+def reconcile_period_sums(
+    versions: DataFrame, concept_map: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Current half-year, nine-month, annual and other long amounts against the quarters that cover them.
+
+    A period is covered if reported quarters follow each other from its first to
+    its last day; others give no row.  Of several quarters with one start the longest
+    counts, and derived fourth quarters don't.  A company's metric has few periods,
+    so its quarters travel as one map beside its long periods.
+    """
+    series = ["cik", "metric"]
+    flows = versions.filter(F.col("is_current") & F.col("period_start").isNotNull()).join(
+        flow_metrics(concept_map), "metric", "left_semi"
+    )
+    quarters = flows.filter("period_grain = 'quarter'").groupBy(*series, "period_start").agg(
+        F.max(F.struct("period_end", "value")).alias("quarter")
+    )
+    quarters = quarters.groupBy(*series).agg(
+        F.map_from_entries(F.collect_list(F.struct("period_start", "quarter"))).alias("quarters")
+    )
+    columns = ["version_id", "ticker", *series, "period_grain", "period_start", "period_end", "value"]
+    long = flows.filter("period_grain <> 'quarter'").select(*columns).join(quarters, series)
+
+    def step(done: Column, _: Column) -> Column:
+        quarter = F.try_element_at("quarters", done["next"])
+        follows = quarter.isNotNull() & (quarter["period_end"] <= F.col("period_end"))
+        after = F.struct(
+            F.date_add(quarter["period_end"], 1).alias("next"),
+            (done["quarters"] + 1).alias("quarters"),
+            (done["sum"] + quarter["value"]).alias("sum"),
+        )
+        return F.when(follows, after).otherwise(done)
+
+    start = F.struct(F.col("period_start").alias("next"), F.lit(0).alias("quarters"), F.lit(0.0).alias("sum"))
+    most = F.floor(F.datediff("period_end", "period_start") / settings.quarter_days[0]) + 1
+    covered = long.withColumn("run", F.aggregate(F.sequence(F.lit(1).cast("long"), most), start, step)).filter(
+        F.col("run.next") == F.date_add("period_end", 1)
+    )
+    difference = F.col("value") - F.col("run.sum")
+    largest = F.greatest(F.abs("value"), F.abs("run.sum"))
+    return covered.select(
+        *columns, "run.quarters", F.col("run.sum").alias("quarters_sum"), difference.alias("difference"),
+        (F.abs(difference) <= settings.restatement_tolerance * largest).alias("agrees"),
+    )

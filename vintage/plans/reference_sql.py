@@ -42,6 +42,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "current_quarterly_fundamentals": ("fundamentals",),
     "latest_fundamentals": ("fundamentals",),
     "fiscal_year_ends": ("fundamentals",),
+    "reconcile_period_sums": ("fact_versions",),
     "q4_coverage": ("fundamentals",),
     "screen_at_date": ("monthly_screen",),
     "sector_screen_summary": ("monthly_screen",),

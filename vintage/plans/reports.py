@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.operators import audits, census, lookups, screen_reports, tags
+from vintage.operators import audits, census, lookups, quarters, screen_reports, tags
 from vintage.operators import screen as screen_ops
 from vintage.operators import staging as staging_ops
 from vintage.operators import tag_pairs, trailing
@@ -212,6 +212,12 @@ def trailing_twelve_months(
     return trailing.trailing_twelve_months(b.fundamentals(), b.inputs.concept_map, b.settings)
 
 
+def reconcile_period_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long reported amounts against the sum of the reported quarters that cover them."""
+    b = warehouse_build(spark, data_dir)
+    return quarters.reconcile_period_sums(b.fact_versions(), b.inputs.concept_map, b.settings)
+
+
 def latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value of every metric in each company's latest fiscal year."""
     return lookups.latest_fundamentals(_fundamentals(spark, data_dir))
