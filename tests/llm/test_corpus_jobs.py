@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vintage.llm import mixing, near_duplicates, repeated_text
+from vintage.llm import mixing, near_duplicates, neighbours, repeated_text, term_search
 from vintage.llm.byte_pair import SPLIT_PATTERN, BytePairEncoder, encode_column, read_ranks
 from vintage.llm.licences import scan_licences
 from vintage.llm.mixing import fair_places, mix_sources
@@ -221,6 +221,55 @@ def test_searches_as_brute_force(spark):
     assert found == want
 
 
+def test_search_of_large_whole_numbers_is_exact(spark):
+    rng = np.random.default_rng(6)
+    points = rng.integers(-(2**29), 2**29, (60, 8))
+    points[1:4] = points[0] + np.eye(8, dtype=np.int64)[:3]
+    rows = [(i, v.tolist()) for i, v in enumerate(points)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = {(r.query_id, r["rank"]): (r.id, r.score) for r in top_matches(table.where("id < 9"), table, 4).collect()}
+    for q in range(9):
+        scores = {i: sum(a * b for a, b in zip(rows[q][1], v)) for i, v in rows if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:4]
+        assert [got[q, k + 1] for k in range(4)] == [(i, scores[i]) for i in best]
+
+
+def test_searches_in_several_shards(spark, monkeypatch):
+    """Each shard holds more vectors than a search starts from, so links must lead to the rest."""
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 2500)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 512)
+    monkeypatch.setattr(term_search, "SHARD_ROWS", 500)
+    points = np.random.default_rng(9).normal(size=(6000, 24)).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "id long, vector array<float>").cache()
+    asked = table.where("id % 20 = 0")
+    scores = points[::20].astype("f8") @ points.T.astype("f8")
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    nearest = {20 * q: set(np.argpartition(-row, 20)[:20].tolist()) for q, row in enumerate(scores)}
+    found = nearest_neighbours(asked, table, 20).collect()
+    assert len(found) == 300 * 20
+    assert sum(r.id in nearest[r.query_id] for r in found) >= 0.9 * len(found)
+
+    def whole(df):
+        return df.select("id", F.transform("vector", lambda x: F.floor(x * 64)).alias("vector"))
+
+    steps = np.floor(points * 64).astype(np.int64)
+    got = {(r.query_id, r["rank"]): (r.id, r.score) for r in top_matches(whole(asked), whole(table), 5).collect()}
+    for q in range(0, 6000, 20):
+        exact = steps @ steps[q]
+        order = [i for i in np.lexsort((np.arange(6000), -exact))[:6].tolist() if i != q][:5]
+        assert [got[q, k + 1] for k in range(5)] == [(i, exact[i]) for i in order]
+
+
+def test_searches_without_rows_or_of_other_lengths(spark):
+    table = spark.createDataFrame([(1, [1, 2]), (2, [3, 1]), (3, [1, 1, 1])], "id long, vector array<long>")
+    near = table.withColumn("vector", F.col("vector").cast("array<float>"))
+    assert top_matches(table.where("id < 0"), table, 5).count() == 0
+    assert top_matches(table, table.where("id < 0"), 5).count() == 0
+    assert nearest_neighbours(near, near.where("id < 0"), 5).count() == 0
+    assert {(r.query_id, r.id) for r in top_matches(table, table, 5).collect()} == {(1, 2), (2, 1)}
+    assert {(r.query_id, r.id) for r in nearest_neighbours(near, near, 5).collect()} == {(1, 2), (2, 1)}
+
+
 def test_licence_sentences_in_order(spark):
     notice = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     hope = "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."

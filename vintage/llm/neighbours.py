@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.llm.storage import stored
-from vintage.llm.vectors import SHARD_ROWS, best_per_query, matrix, search_in_shards
+from vintage.llm.vectors import SHARD_ROWS, Search, best_per_query, matrix, search_in_shards
 
 LINKS = 36
 ROUNDS = 2
@@ -81,8 +81,8 @@ def _best_links(links: DataFrame) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """Links ``a``, ``b``, ``score`` among nodes (``node``, ``shard``, ``vector``) of one shard."""
-    rows = nodes.count()
-    planes = max(0, int(np.ceil(np.log2(max(1, rows) / BLOCK_ROWS))))
+    largest = nodes.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
+    planes = max(0, int(np.ceil(np.log2(largest / BLOCK_ROWS))))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,9 +128,9 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
 
 
 def _walk(k: int):
-    """Task code: greedy search of one shard's graph for a block of queries."""
+    """Task code: greedy search of one shard's graph for batches of queries."""
 
-    def search(asked: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def index(held: pa.Table) -> Search:
         ids = np.asarray(held["id"])
         order = np.argsort(ids)
         ids = ids[order]
@@ -141,36 +141,40 @@ def _walk(k: int):
         near = np.full((len(ids), LINKS), -1, np.int32)
         near[np.arange(LINKS) < sizes[:, None]] = np.searchsorted(ids, np.asarray(lists.flatten()))
         entries = np.unique(np.linspace(0, len(ids) - 1, 2 * WIDTH).astype(np.int64))
-        out = []
-        for query_id, query in zip(np.asarray(asked["id"]).tolist(), matrix(asked["vector"], "f8")):
-            small = query.astype("f4")
-            seen = np.zeros(len(ids) + 1, bool)
-            seen[-1] = True
-            seen[entries] = True
-            view, scores = entries, points[entries] @ small
-            followed = np.zeros(len(view), bool)
-            while True:
-                if len(view) > WIDTH:
-                    best = np.argpartition(-scores, WIDTH - 1)[:WIDTH]
-                    view, scores, followed = view[best], scores[best], followed[best]
-                open_ = np.flatnonzero(~followed)
-                if not len(open_):
-                    break
-                if len(open_) > STEP:
-                    open_ = open_[np.argpartition(-scores[open_], STEP - 1)[:STEP]]
-                followed[open_] = True
-                fresh = near[view[open_]].ravel()
-                fresh = np.unique(fresh[~seen[fresh]])
-                seen[fresh] = True
-                view = np.append(view, fresh)
-                scores = np.append(scores, points[fresh] @ small)
-                followed = np.append(followed, np.zeros(len(fresh), bool))
-            final = exact[view] @ query
-            best = np.lexsort((ids[view], -final))[: k + 1]
-            out.append((np.full(len(best), query_id), ids[view[best]], final[best]))
-        return tuple(np.concatenate(c) for c in zip(*out))
-
-    return search
+
+        def search(query_ids: np.ndarray, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            out = []
+            for query_id, query in zip(query_ids.tolist(), matrix(vectors, "f8")):
+                small = query.astype("f4")
+                seen = np.zeros(len(ids) + 1, bool)
+                seen[-1] = True
+                seen[entries] = True
+                view, scores = entries, points[entries] @ small
+                followed = np.zeros(len(view), bool)
+                while True:
+                    if len(view) > WIDTH:
+                        best = np.argpartition(-scores, WIDTH - 1)[:WIDTH]
+                        view, scores, followed = view[best], scores[best], followed[best]
+                    open_ = np.flatnonzero(~followed)
+                    if not len(open_):
+                        break
+                    if len(open_) > STEP:
+                        open_ = open_[np.argpartition(-scores[open_], STEP - 1)[:STEP]]
+                    followed[open_] = True
+                    fresh = near[view[open_]].ravel()
+                    fresh = np.unique(fresh[~seen[fresh]])
+                    seen[fresh] = True
+                    view = np.append(view, fresh)
+                    scores = np.append(scores, points[fresh] @ small)
+                    followed = np.append(followed, np.zeros(len(fresh), bool))
+                final = exact[view] @ query
+                best = np.lexsort((ids[view], -final))[: k + 1]
+                out.append((np.full(len(best), query_id), ids[view[best]], final[best]))
+            return tuple(np.concatenate(c) for c in zip(*out))
+
+        return search
+
+    return index
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -179,7 +183,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     Both inputs have ``id`` (long) and ``vector``; zero vectors take no part.  A
     candidate with the query's own id is left out.  Returns ``query_id``,
     ``rank`` from 1, ``id`` and ``score`` in double precision, ties to the smaller
-    id.  Equal vectors are one node of the graph and come back as separate rows.
+    id.  Equal vectors are one node of the graph and come back as separate rows, and so
+    do rows that repeat an id.
 
     Above ``SHARD_ROWS`` distinct vectors the graph falls into shards that are
     built together; a query searches each of them.
@@ -200,6 +205,6 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     graph = nodes.join(near, nodes.node == near.a, "left").select(
         F.col("node").alias("id"), "shard", "vector", F.coalesce("near", F.array().cast("array<long>")).alias("near")
     )
-    found = search_in_shards(queries, stored(graph), _walk(k), "double")
+    found = search_in_shards(queries, stored(graph), shards, _walk(k), "double")
     found = found.withColumnRenamed("id", "node").join(copies.select("node", "id"), "node")
     return best_per_query(found.where("id <> query_id").select("query_id", "id", "score"), k)

@@ -1,16 +1,18 @@
-"""Vector columns: which rows count, and how queries meet all candidates in blocks."""
+"""Vector columns: which rows count, and how queries meet all candidates."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 1 << 16
-QUERY_ROWS = 512
+
+#: Takes ids and vectors of queries; returns query ids, candidate ids and scores.
+Search = Callable[[np.ndarray, pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def finite_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -35,33 +37,56 @@ def matrix(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
 def search_in_shards(
     queries: DataFrame,
     candidates: DataFrame,
-    search: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    shards: int,
+    index: Callable[[pa.Table], Search],
     score_type: str,
 ) -> DataFrame:
-    """Run ``search`` on every block of queries against every shard of candidates.
+    """Stream every query past every shard of candidates.
 
     Both inputs have ``id`` and ``vector``; ``candidates`` also has ``shard``, a
-    number from 0.  Only vectors of equal length meet.  ``search`` returns query
-    ids, candidate ids and scores.  A task holds one shard and one block.
+    number from 0 below ``shards``.  Only vectors of equal length meet.  A task
+    gathers one shard, calls ``index`` on it once, and gives the search that it
+    returns one batch of queries after the other, so queries take no memory.
+
+    Queries are sent to each shard and candidates to one place only.  While there
+    are fewer shards than cores, each shard is copied so that all cores have work;
+    larger tables have no copies.
     """
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    shards = candidates.select("shard", F.size("vector").alias("width")).distinct()
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    asked = queries.withColumns({"block": block, "width": F.size("vector")}).join(F.broadcast(shards), "width")
-    held = candidates.withColumns({"width": F.size("vector"), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
-    names = ["query_id", "id", "score"]
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
-        else:
-            found = search(left, right)
-        kinds = (pa.int64(), pa.int64(), pa.float64() if score_type == "double" else pa.int64())
-        return pa.table([pa.array(c, k) for c, k in zip(found, kinds)], names=names)
-
-    keys = ("width", "shard", "block")
-    held = held.toDF(*held.columns)  # new columns, where both inputs come from one table
-    return asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(run, f"query_id long, id long, score {score_type}")
+    lanes = max(1, queries.sparkSession.sparkContext.defaultParallelism // shards)
+
+    def everywhere(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    width = F.size("vector")
+    held = candidates.withColumns({"width": width, "asks": F.lit(0), "lane": everywhere(lanes)})
+    lane = F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int")
+    asked = queries.select("id", "vector", width.alias("width"), F.lit(1).alias("asks"), lane.alias("lane"), everywhere(shards).alias("shard"))
+    met = held.unionByName(asked, allowMissingColumns=True)
+    placed = met.repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
+    kinds = (pa.int64(), pa.int64(), pa.float64() if score_type == "double" else pa.int64())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[pa.RecordBatch] = []
+        held_width, search = None, None
+        for batch in batches:
+            kind = np.asarray(batch["width"]) * 2 + np.asarray(batch["asks"])
+            borders = [0, *(np.flatnonzero(np.diff(kind)) + 1).tolist(), len(kind)]
+            for first, last in zip(borders, borders[1:]):
+                if first == last:
+                    continue
+                part, (width, asks) = batch.slice(first, last - first), divmod(int(kind[first]), 2)
+                if width != held_width:
+                    gathered, held_width, search = [], width, None
+                if not asks:
+                    gathered.append(part)
+                    continue
+                if search is None and gathered:
+                    search, gathered = index(pa.Table.from_batches(gathered)), []
+                if search is not None:
+                    found = search(np.asarray(part["id"]), part["vector"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], names=["query_id", "id", "score"])
+
+    return placed.sortWithinPartitions("width", "asks").mapInArrow(run, f"query_id long, id long, score {score_type}")
 
 
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
