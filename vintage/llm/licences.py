@@ -212,13 +212,20 @@ def _normalised(text: Column) -> Column:
     colon of a licence tag and the stop of "v." end nothing: the licence or its
     version follows.
     """
-    ended = F.regexp_replace(F.lower(text), r"(?<!\bv|license-identifier)[.:?!][\"')]*(?:\s+|$)|\n\s*\n", "|")
+    ended = F.regexp_replace(F.lower(text), r"[.:?!](?<!\bv\.|license-identifier:)[\"')]*(?:\s+|$)|\n\s*\n", "|")
     return F.regexp_replace(ended, r"[^a-z0-9|\n]+", " ")
 
 
 def _any_of(sentences: list[str], gap: str) -> str:
-    """Matches one of the sentences, the longest first, so that none is taken for its own beginning."""
-    return "(?:" + "|".join(s.replace(" ", gap) for s in sorted(sentences, key=len, reverse=True)) + ")"
+    """Matches one of the sentences, of those with the same first word the longest that fits.
+
+    A text is compared with the first words only, until one of them is found.
+    """
+    endings: dict[str, list[str]] = {}
+    for sentence in sorted(sentences, key=len, reverse=True):
+        first, blank, rest = sentence.partition(" ")
+        endings.setdefault(first, []).append((blank + rest).replace(" ", gap))
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in endings.items()) + ")"
 
 
 def _notice_pattern(gap: str) -> str:
