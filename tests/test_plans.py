@@ -8,7 +8,7 @@ import io
 import pytest
 
 import scenario
-from vintage.operators import mapping, snapshots, versions
+from vintage.operators import mapping, quarters, snapshots, staging, versions
 from vintage.plans import reports, warehouse
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -81,3 +81,20 @@ def test_screen_at_date_reads_one_year_partition(spark, built):
     _, folder = built
     text = plan_text(reports.screen_at_date(spark, folder, dt.date(2023, 3, 31)))
     assert "PartitionFilters: [isnotnull(as_of_year" in text and "= 2023)" in text
+
+
+@pytest.mark.parametrize("name", ["staging", "mapped_facts", "fact_versions", "derived_q4", "fundamentals"])
+def test_stored_tables_leave_surrogate_keys_to_their_readers(spark, built, name):
+    b, _ = built
+    table = b.table(name)
+    keys = {"fact_id", "metric_fact_id", "version_id", "fact_key"} & set(table.columns)
+    assert keys and not keys & set(spark.read.parquet(b.store.path(name)).columns)
+    rebuilt = {
+        "staging": lambda: staging.stage_facts(b.inputs.reported_facts, b.inputs.concept_map, b.inputs.predecessor_registrants),
+        "mapped_facts": lambda: mapping.map_facts(b.staged_facts(), b.inputs.concept_map),
+        "fact_versions": lambda: versions.build_fact_versions(b.mapped_facts()),
+        "derived_q4": lambda: quarters.derive_q4(b.fact_versions(), b.inputs.concept_map),
+        "fundamentals": lambda: quarters.build_fundamentals(b.fact_versions(), b.derived_q4()),
+    }[name]()
+    assert table.columns == rebuilt.columns
+    assert sorted(map(str, table.collect())) == sorted(map(str, rebuilt.collect()))

@@ -75,10 +75,13 @@ def current_cik_map(wanted: DataFrame, predecessors: DataFrame) -> DataFrame:
 def resolve_current_cik(wanted: DataFrame, predecessors: DataFrame) -> DataFrame:
     """Re-key every row to its ticker's current registrant, keeping the registrant
     that really filed as ``filer_cik``.  Predecessor history then joins the
-    successor's facts."""
+    successor's facts.
+
+    The map has one short row per company, so it is sent to every task instead of
+    dealing all values by ticker."""
     current = current_cik_map(wanted, predecessors)
     return (
-        wanted.join(current, "ticker", "left")
+        wanted.join(F.broadcast(current), "ticker", "left")
         .withColumn("filer_cik", F.col("cik"))
         .withColumn("cik", F.coalesce(F.col("current_cik"), F.col("cik")))
         .drop("current_cik")
@@ -104,16 +107,20 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return raw.select("*", F.explode(typing_problems(raw)).alias("reason"))
 
 
-def type_facts(raw: DataFrame) -> DataFrame:
-    """Rows that pass typing, with dates cast.  ``taxonomy`` is dropped."""
-    typable = (
+def typable() -> Column:
+    """Whether a raw row can be typed: one plain condition, much cheaper than the list of reasons."""
+    return (
         (F.col("period_start").isNull() | strict_date("period_start").isNotNull())
         & strict_date("period_end").isNotNull()
         & strict_date("filed_date").isNotNull()
         & F.col("value").isNotNull()
     )
+
+
+def type_facts(raw: DataFrame) -> DataFrame:
+    """Rows that pass typing, with dates cast.  ``taxonomy`` is dropped."""
     return (
-        raw.filter(typable)
+        raw.filter(typable())
         .withColumn("period_start", strict_date("period_start"))
         .withColumn("period_end", strict_date("period_end"))
         .withColumn("filed_date", strict_date("filed_date"))
@@ -125,11 +132,16 @@ def dedupe_filing_facts(typed: DataFrame) -> DataFrame:
     """One row per (cik, concept, unit, period_start, period_end, accession_number);
     rows with ``rejected`` set all stay and displace none.
 
+    Rows are dealt by company and period end, which is coarser than that key: what
+    one filing says of one period stays together and compresses well, while a
+    company with a large share of all rows still spreads over many tasks.
+
     The smallest frame wins (a missing frame last), then the smallest ticker,
     value, filed date and load time; the remaining columns only make the choice
     deterministic.  Window partitions treat null starts as equal.
     """
-    key = ["cik", "concept", "unit", "period_start", "period_end", "accession_number"]
+    # The date leads, as dates sort much faster than texts with a common beginning.
+    key = ["period_end", "cik", "period_start", "concept", "unit", "accession_number"]
     refused = F.col("rejected").isNotNull()
     w = Window.partitionBy(*key).orderBy(
         refused,
@@ -144,20 +156,21 @@ def dedupe_filing_facts(typed: DataFrame) -> DataFrame:
         F.col("fiscal_year").asc_nulls_last(),
         F.col("fiscal_period").asc_nulls_last(),
     )
-    return typed.withColumn("_rn", F.row_number().over(w)).filter(refused | (F.col("_rn") == 1)).drop("_rn")
+    dealt = typed.repartition("cik", "period_end")
+    return dealt.withColumn("_rn", F.row_number().over(w)).filter(refused | (F.col("_rn") == 1)).drop("_rn")
+
+
+def fact_id() -> Column:
+    """md5 of cik|tag|unit|start or empty|end|accession."""
+    return surrogate_key(
+        "cik", "concept", "unit", date_text("period_start"), date_text("period_end"), "accession_number"
+    )
 
 
 def period_attributes(facts: DataFrame) -> DataFrame:
     """Adds fact_id, period_type, duration_days and is_amendment."""
     return facts.select(
-        surrogate_key(
-            "cik",
-            "concept",
-            "unit",
-            date_text("period_start"),
-            date_text("period_end"),
-            "accession_number",
-        ).alias("fact_id"),
+        fact_id().alias("fact_id"),
         *[c for c in facts.columns],
         F.when(F.col("period_start").isNull(), F.lit("instant"))
         .otherwise(F.lit("duration"))
@@ -179,15 +192,12 @@ def stage_facts(
     filer's own cik) and the ``reasons`` why it can't be typed; staged rows have
     null there.  :func:`accepted_facts` and :func:`quarantined_facts` tell them apart.
 
-    One shuffle, keyed by the full filing key (cik, tag, unit, period,
-    accession) that the de-duplication window needs, so even a company with a
-    large share of all rows spreads over many tasks.
+    One shuffle moves the rows, for the de-duplication.
     """
     wanted = filter_wanted_facts(raw, concept_map, settings)
     resolved = resolve_current_cik(wanted, predecessors)
     delivered = [F.col("filer_cik").alias("cik") if c == "cik" else F.col(c) for c in wanted.columns]
-    problems = typing_problems(resolved)
-    rejected = F.when(F.size(problems) > 0, F.struct(*delivered, problems.alias("reasons")))
+    rejected = F.when(~typable(), F.struct(*delivered, typing_problems(resolved).alias("reasons")))
     marked = resolved.withColumn("rejected", rejected).withColumns(
         {c: strict_date(c) for c in ("period_start", "period_end", "filed_date")}
     )

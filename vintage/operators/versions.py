@@ -163,22 +163,26 @@ def build_fact_versions(mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS
     reports = mapped.select(
         "ticker", *FACT, "period_grain", "value", "concept", "form", "accession_number",
         "filed_date",
-    ).repartition(*FACT)
-    fact_w = Window.partitionBy(*FACT)
-    reports = reports.withColumn("ticker", F.max("ticker").over(fact_w))
-    daily = latest_per_point(reports, FACT, "filed_date", F.col("accession_number").desc())
-    numbered = number_versions(daily, FACT, "filed_date", "value", settings.restatement_tolerance)
+    ).repartition("cik", "period_end")
+    # The date leads, as dates sort much faster than texts with a common beginning, and
+    # reports are ranked within their day first: all windows then share one sort.
+    fact = ["period_end", "cik", "metric", "period_start"]
+    day = Window.partitionBy(*fact, "filed_date").orderBy(F.col("accession_number").desc())
+    ranked = reports.withColumn("_rn", F.row_number().over(day))
+    ranked = ranked.withColumn("ticker", F.max("ticker").over(Window.partitionBy(*fact)))
+    daily = ranked.filter("_rn = 1").drop("_rn")
+    numbered = number_versions(daily, fact, "filed_date", "value", settings.restatement_tolerance)
     collapsed = collapse_versions(
         numbered,
-        FACT,
+        fact,
         "filed_date",
         ["value", "concept", "form", "accession_number"],
         carry_max=["ticker", "period_grain"],
     ).withColumnRenamed("last_filed_date", "last_confirmed_date")
     windows = validity_windows(
-        collapsed, FACT, F.date_add("first_filed_date", settings.knowledge_lag_days)
+        collapsed, fact, F.date_add("first_filed_date", settings.knowledge_lag_days)
     )
-    by_version = Window.partitionBy(*FACT).orderBy("version_number")
+    by_version = Window.partitionBy(*fact).orderBy("version_number")
     whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     enriched = (
         windows.withColumn("previous_version_value", F.lag("value").over(by_version))

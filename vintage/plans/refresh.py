@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
-from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, versions
+from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, surrogates, versions
 from vintage.sources.storage import Warehouse, path_exists
 from vintage.sources.tables import Inputs
 
@@ -47,11 +47,12 @@ class Generations:
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
-        return rows.join(self.owners(generation), ["cik", "generation"], "left_semi").drop("generation")
+        rows = rows.join(F.broadcast(self.owners(generation)), ["cik", "generation"], "left_semi").drop("generation")
+        return surrogates.complete(name, rows)
 
     def _write(self, df: DataFrame, name: str, generation: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self._path(name, generation))
-        return self.spark.read.parquet(self._path(name, generation))
+        surrogates.compact(name, df).write.mode("overwrite").parquet(self._path(name, generation))
+        return surrogates.complete(name, self.spark.read.parquet(self._path(name, generation)))
 
     def add(self, feed: DataFrame, generation: int, touched: DataFrame | None = None, tickers: DataFrame | None = None) -> None:
         """Build and store a generation from ``feed``; with ``touched`` (cik), only those registrants.

@@ -12,12 +12,13 @@ stopped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
-from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, versions
+from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, surrogates, versions
 from vintage.sources.storage import Warehouse
 from vintage.sources.tables import Inputs
 
@@ -50,11 +51,17 @@ class WarehouseBuild:
         self.inputs = Inputs(spark, data_dir)
         self.store = Warehouse(spark, data_dir, settings, root)
 
+    def _stored(self, name: str, build: Callable[[], DataFrame], sort_by: Sequence[str] | None = None) -> DataFrame:
+        """Table ``name``, stored without its surrogate keys."""
+        return surrogates.complete(
+            name, self.store.table(name, lambda: surrogates.compact(name, build()), sort_by=sort_by)
+        )
+
     # -- staging -------------------------------------------------------------
     def staging(self) -> DataFrame:
         """Staged and quarantined rows, written in one pass over the feed."""
         i = self.inputs
-        return self.store.table(
+        return self._stored(
             "staging",
             lambda: staging.stage_facts(i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings),
         )
@@ -67,26 +74,26 @@ class WarehouseBuild:
         return staging.accepted_facts(self.staging())
 
     def mapped_facts(self) -> DataFrame:
-        return self.store.table(
+        return self._stored(
             "mapped_facts",
             lambda: mapping.map_facts(self.staged_facts(), self.inputs.concept_map, self.settings),
         )
 
     def fact_versions(self) -> DataFrame:
-        return self.store.table(
+        return self._stored(
             "fact_versions",
             lambda: versions.build_fact_versions(self.mapped_facts(), self.settings),
             sort_by=["ticker", "metric", "valid_from"],
         )
 
     def derived_q4(self) -> DataFrame:
-        return self.store.table(
+        return self._stored(
             "derived_q4",
             lambda: quarters.derive_q4(self.fact_versions(), self.inputs.concept_map, self.settings),
         )
 
     def fundamentals(self) -> DataFrame:
-        return self.store.table(
+        return self._stored(
             "fundamentals",
             lambda: quarters.build_fundamentals(self.fact_versions(), self.derived_q4()),
         )
