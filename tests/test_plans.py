@@ -98,3 +98,10 @@ def test_stored_tables_leave_surrogate_keys_to_their_readers(spark, built, name)
     }[name]()
     assert table.columns == rebuilt.columns
     assert sorted(map(str, table.collect())) == sorted(map(str, rebuilt.collect()))
+
+
+def test_screen_deals_fiscal_years_by_company(built):
+    b, _ = built
+    text = plan_text(warehouse.screen.align_fiscal_years(b.annual_monthly()))
+    shuffles = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(cik" in shuffles[0] and "as_of_date" not in shuffles[0]

@@ -49,12 +49,13 @@ def align_fiscal_years(
     Years are ranked newest first; the prior year counts only when it ends
     350-380 days before the latest, and the year before that only when the prior
     counted and it ends 350-380 days earlier still.  ``lead`` over the ranking
-    window replaces two self-joins.
+    window replaces two self-joins.  Rows are dealt by company: it has at most one for
+    each month and fiscal year, and they are nearly equal, so they compress well.
     """
     lo, hi = settings.consecutive_year_days
     years = annual_monthly.filter(
         F.col("revenue").isNotNull() | F.col("net_income_used").isNotNull()
-    )
+    ).repartition("cik")
     w = Window.partitionBy("cik", "as_of_date").orderBy(F.col("fiscal_year_end").desc())
     prior = F.struct(*[F.col(c) for c in _PRIOR_FIELDS])
     ranked = (
