@@ -105,3 +105,9 @@ def test_screen_deals_fiscal_years_by_company(built):
     text = plan_text(warehouse.screen.align_fiscal_years(b.annual_monthly()))
     shuffles = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
     assert len(shuffles) == 1 and "hashpartitioning(cik" in shuffles[0] and "as_of_date" not in shuffles[0]
+
+
+def test_filing_index_moves_each_row_once(spark, built):
+    _, folder = built
+    text = plan_text(reports.filing_index(spark, folder))
+    assert "Expand" not in text and text.count("Arguments: hashpartitioning(") == 1

@@ -31,13 +31,21 @@ def duplicate_report_census(typed: DataFrame) -> DataFrame:
 
 def filing_index(staged: DataFrame) -> DataFrame:
     """One row per filing (cik, accession, form, filed date) with the values,
-    tags and periods it carried."""
-    return staged.groupBy("cik", "accession_number", "form", "filed_date").agg(
+    tags and periods it carried.
+
+    Rows move once, dealt by filing.  Its tags and periods are gathered as sets,
+    which are as small as the filing, instead of copying each row for every count."""
+    rows = staged.select(
+        "cik", "accession_number", "form", "filed_date", "ticker", "filer_cik", "concept", "period_start", "period_end"
+    )
+    return rows.repartition("cik", "accession_number").groupBy("cik", "accession_number", "form", "filed_date").agg(
         F.max("ticker").alias("ticker"),
         F.max("filer_cik").alias("filer_cik"),
         F.count(F.lit(1)).alias("reports"),
-        F.count_distinct("concept").alias("concepts"),
-        F.count_distinct(date_text("period_start"), F.col("period_end")).alias("periods"),
+        F.size(F.collect_set("concept")).cast("bigint").alias("concepts"),
+        F.size(F.collect_set(F.when(F.col("period_end").isNotNull(), F.struct(date_text("period_start"), "period_end"))))
+        .cast("bigint")
+        .alias("periods"),
     ).select(
         "cik", "accession_number", "form", "filed_date", "ticker", "filer_cik", "reports",
         "concepts", "periods", F.col("form").endswith("/A").alias("is_amendment"),
