@@ -111,3 +111,10 @@ def test_filing_index_moves_each_row_once(spark, built):
     _, folder = built
     text = plan_text(reports.filing_index(spark, folder))
     assert "Expand" not in text and text.count("Arguments: hashpartitioning(") == 1
+
+
+def test_unmapped_tags_are_dealt_by_company_before_they_are_counted(spark, built):
+    _, folder = built
+    text = plan_text(reports.unmapped_concept_census(spark, folder))
+    dealt = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(dealt) == 1 and "ticker" in dealt[0] and "Expand" not in text

@@ -81,16 +81,23 @@ def unmapped_concept_census(
     raw: DataFrame, concept_map: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Core-taxonomy tags of accepted forms that no metric maps, ranked by how
-    many companies report them."""
+    many companies report them.
+
+    Reports are dealt by tag and company before they are counted.  A task that
+    counted what it read would hold nearly every company's tags at once."""
     rows = raw.filter(
         (F.col("taxonomy") == settings.taxonomy) & F.col("form").isin(*settings.forms)
     ).join(mapped_pairs(concept_map), ["concept", "unit"], "left_anti")
+    dealt = rows.select("concept", "unit", "ticker", "filed_date").repartition("concept", "unit", "ticker")
+    by_company = dealt.groupBy("concept", "unit", "ticker").agg(
+        F.count(F.lit(1)).alias("reports"), F.max("filed_date").alias("last_filed")
+    )
     return (
-        rows.groupBy("concept", "unit")
+        by_company.groupBy("concept", "unit")
         .agg(
-            F.count(F.lit(1)).alias("reports"),
-            F.count_distinct("ticker").alias("companies"),
-            F.max("filed_date").alias("last_filed"),
+            F.sum("reports").alias("reports"),
+            F.count("ticker").alias("companies"),
+            F.max("last_filed").alias("last_filed"),
         )
         .orderBy(F.desc("companies"), F.desc("reports"), F.asc("concept"), F.asc("unit"))
     )
