@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vintage.llm import mixing, near_duplicates, neighbours, repeated_text, term_search
+from vintage.llm import jobs, mixing, near_duplicates, neighbours, repeated_text, term_search
 from vintage.llm.byte_pair import SPLIT_PATTERN, BytePairEncoder, encode_column, read_ranks
 from vintage.llm.licences import scan_licences
 from vintage.llm.mixing import fair_places, mix_sources
@@ -352,3 +353,13 @@ def test_empty_tables_give_empty_results(spark, tokens):
     assert mix_sources(none).count() == 0
     assert encode_column(none, tokens).count() == 0
     assert scan_licences(none).count() == 0
+
+
+def test_repeated_text_removal_returns_the_text_that_is_left(spark, tmp_path):
+    """Texts made up for the test: two share a long passage, which goes from both."""
+    shared = "".join(f"shared {i} " for i in range(80))
+    rows = [(1, f"first {shared}"), (2, f"second {shared}"), (3, "alone é"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    left = {r.doc_id: r for r in jobs.repeated_text_removal(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in left.items()} == {1: "first", 2: "second", 3: "alone é", 4: ""}
+    assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in left.values())
