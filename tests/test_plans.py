@@ -118,3 +118,10 @@ def test_unmapped_tags_are_dealt_by_company_before_they_are_counted(spark, built
     text = plan_text(reports.unmapped_concept_census(spark, folder))
     dealt = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
     assert len(dealt) == 1 and "ticker" in dealt[0] and "Expand" not in text
+
+
+def test_trailing_sums_move_quarters_once(spark, built):
+    _, folder = built
+    text = plan_text(reports.trailing_twelve_months(spark, folder))
+    dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(cik" in line]
+    assert len(dealt) == 1 and "SortMergeJoin" not in text
