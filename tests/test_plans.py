@@ -125,3 +125,9 @@ def test_trailing_sums_move_quarters_once(spark, built):
     text = plan_text(reports.trailing_twelve_months(spark, folder))
     dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(cik" in line]
     assert len(dealt) == 1 and "SortMergeJoin" not in text
+
+
+def test_version_history_is_sorted_once(built):
+    b, _ = built
+    text = plan_text(versions.build_fact_versions(b.mapped_facts()))
+    assert sum(1 for line in text.splitlines() if line.endswith(") Sort")) == 1 and "Aggregate" not in text

@@ -13,7 +13,7 @@ def date_text(col: Column | str) -> Column:
     stays in place and an instant never collides with a duration.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(""))
+    return F.coalesce(c.cast("date").cast("string"), F.lit(""))
 
 
 def surrogate_key(*cols: Column | str) -> Column:

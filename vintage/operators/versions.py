@@ -86,14 +86,30 @@ def collapse_versions(
     )
 
 
-def validity_windows(
-    versions: DataFrame, keys: Sequence[str], valid_from: Column
-) -> DataFrame:
-    """Adds valid_from, valid_to (next version's valid_from) and is_current."""
-    w = Window.partitionBy(*keys).orderBy("version_number")
-    with_from = versions.withColumn("valid_from", valid_from)
-    return with_from.withColumn("valid_to", F.lead("valid_from").over(w)).withColumn(
-        "is_current", F.col("valid_to").isNull()
+def opening_observations(df: DataFrame, keys: Sequence[str], point: str, value: str, tolerance: float) -> DataFrame:
+    """The observation that opens each version, with ``version_number``, ``first_<point>`` /
+    ``last_<point>`` and ``times_reported``.
+
+    The same versions as :func:`number_versions` and :func:`collapse_versions` give, but
+    every step keeps the order by ``keys`` and ``point``, so a series is sorted once.
+    """
+    series = Window.partitionBy(*keys)
+    order = series.orderBy(point)
+    placed = df.select(
+        "*",
+        version_change(F.col(value), F.lag(value).over(order), tolerance).alias("_opens"),
+        F.row_number().over(order).alias("_place"),
+        F.lag(point).over(order).alias("_before"),
+        F.count(F.lit(1)).over(series).alias("_all"),
+        F.max(point).over(series).alias("_end"),
+    )
+    # A version lasts until the observation before the next one that opens a version.
+    return placed.filter("_opens").select(
+        *df.columns,
+        F.row_number().over(order).cast("int").alias("version_number"),
+        F.col(point).alias(f"first_{point}"),
+        F.coalesce(F.lead("_before").over(order), F.col("_end")).alias(f"last_{point}"),
+        (F.coalesce(F.lead("_place").over(order), F.col("_all") + 1) - F.col("_place")).cast("bigint").alias("times_reported"),
     )
 
 
@@ -169,26 +185,24 @@ def build_fact_versions(mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS
     fact = ["period_end", "cik", "metric", "period_start"]
     day = Window.partitionBy(*fact, "filed_date").orderBy(F.col("accession_number").desc())
     ranked = reports.withColumn("_rn", F.row_number().over(day))
-    ranked = ranked.withColumn("ticker", F.max("ticker").over(Window.partitionBy(*fact)))
+    # Ordered like the day's ranks, as this window is run first.
+    history = Window.partitionBy(*fact).orderBy("filed_date", F.col("accession_number").desc())
+    every = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = ranked.withColumn("ticker", F.max("ticker").over(every))
     daily = ranked.filter("_rn = 1").drop("_rn")
-    numbered = number_versions(daily, fact, "filed_date", "value", settings.restatement_tolerance)
-    collapsed = collapse_versions(
-        numbered,
-        fact,
-        "filed_date",
-        ["value", "concept", "form", "accession_number"],
-        carry_max=["ticker", "period_grain"],
-    ).withColumnRenamed("last_filed_date", "last_confirmed_date")
-    windows = validity_windows(
-        collapsed, fact, F.date_add("first_filed_date", settings.knowledge_lag_days)
-    )
-    by_version = Window.partitionBy(*fact).orderBy("version_number")
+    opened = opening_observations(daily, fact, "filed_date", "value", settings.restatement_tolerance)
+    opened = opened.withColumnRenamed("last_filed_date", "last_confirmed_date")
+    by_version = Window.partitionBy(*fact).orderBy("filed_date")
     whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    enriched = (
-        windows.withColumn("previous_version_value", F.lag("value").over(by_version))
-        .withColumn("previous_version_concept", F.lag("concept").over(by_version))
-        .withColumn("_current_value", F.last("value").over(whole))
-    )
+    public = F.date_add("filed_date", settings.knowledge_lag_days)
+    enriched = opened.select(
+        "*",
+        public.alias("valid_from"),
+        F.lead(public).over(by_version).alias("valid_to"),
+        F.lag("value").over(by_version).alias("previous_version_value"),
+        F.lag("concept").over(by_version).alias("previous_version_concept"),
+        F.last("value").over(whole).alias("_current_value"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
     prev = F.col("previous_version_value")
     key = fact_key()
     return enriched.select(
