@@ -9,7 +9,7 @@ import pytest
 
 import scenario
 from vintage.operators import mapping, quarters, snapshots, staging, versions
-from vintage.plans import reports, warehouse
+from vintage.plans import quality, reports, warehouse
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 
@@ -131,3 +131,11 @@ def test_version_history_is_sorted_once(built):
     b, _ = built
     text = plan_text(versions.build_fact_versions(b.mapped_facts()))
     assert sum(1 for line in text.splitlines() if line.endswith(") Sort")) == 1 and "Aggregate" not in text
+
+
+@pytest.mark.parametrize("name", ["check_unique", "check_one_current", "check_contiguous", "check_no_overlap"])
+def test_checks_move_no_hash_keys(spark, built, name):
+    _, folder = built
+    text = plan_text(getattr(quality, name)(spark, folder))
+    dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert dealt and not any(key in line for line in dealt for key in ("fact_id", "fact_key", "version_id"))

@@ -4,7 +4,7 @@ read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,15 +23,18 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def check_unique(targets: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+def check_unique(targets: Sequence[tuple[str, DataFrame, str]], dealt: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """(target, value, occurrences) for non-null values that repeat.
-    ``targets`` holds (label, table, column)."""
+    ``targets`` holds (label, table, column).
+
+    ``dealt`` names, by label, columns that the value determines and by which the
+    table's rows are dealt to tasks already: then they are counted where they are."""
     frames = []
     for label, df, col in targets:
         dtype = df.schema[col].dataType
         frames.append(
             df.filter(F.col(col).isNotNull())
-            .groupBy(col)
+            .groupBy(*(dealt or {}).get(label, ()), col)
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .filter("occurrences > 1")
             .select(F.lit(label).alias("target"), _as_text(F.col(col), dtype).alias("value"),
@@ -162,19 +165,21 @@ def check_versions_differ(versions: DataFrame, settings: Settings = DEFAULT_SETT
     )
 
 
-def check_one_current(versions: DataFrame) -> DataFrame:
-    """Facts without exactly one current version."""
+def check_one_current(versions: DataFrame, dealt: Sequence[str] = ()) -> DataFrame:
+    """Facts without exactly one current version.  ``dealt``: columns that the fact
+    determines and by which rows are dealt already, here and below."""
     return (
-        versions.groupBy("fact_key")
+        versions.groupBy(*dealt, "fact_key")
         .agg(F.count_if("is_current").alias("current_versions"))
         .filter("current_versions != 1")
+        .select("fact_key", "current_versions")
     )
 
 
-def check_contiguous(versions: DataFrame) -> DataFrame:
+def check_contiguous(versions: DataFrame, dealt: Sequence[str] = ()) -> DataFrame:
     """Misnumbered versions, empty windows, and windows not ending where the
     next begins."""
-    w = Window.partitionBy("fact_key").orderBy("valid_from", "version_number", "version_id")
+    w = Window.partitionBy(*dealt, "fact_key").orderBy("valid_from", "version_number", "version_id")
     v = versions.select(
         "version_id", "fact_key", "version_number",
         F.row_number().over(w).cast("int").alias("expected_version"),
@@ -190,9 +195,9 @@ def check_contiguous(versions: DataFrame) -> DataFrame:
     return v.filter(bad)
 
 
-def check_no_overlap(fundamentals: DataFrame) -> DataFrame:
+def check_no_overlap(fundamentals: DataFrame, dealt: Sequence[str] = ()) -> DataFrame:
     """Empty or overlapping knowledge windows among versions of one fact."""
-    w = Window.partitionBy("fact_key").orderBy("valid_from", "version_id")
+    w = Window.partitionBy(*dealt, "fact_key").orderBy("valid_from", "version_id")
     v = fundamentals.select(
         "version_id", "fact_key", "valid_from", "valid_to",
         F.lead("valid_from").over(w).alias("next_valid_from"), "is_derived",

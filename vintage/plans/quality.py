@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vintage.operators import checks, lookups
-from vintage.plans.warehouse import TABLES, WarehouseBuild, warehouse_build
+from vintage.operators import checks, lookups, staging
+from vintage.plans.warehouse import DEALT, TABLES, WarehouseBuild, warehouse_build
 
 FORMS = ("10-K", "10-K/A", "10-Q", "10-Q/A")
 PERIOD_TYPES = ("instant", "duration")
@@ -28,10 +28,10 @@ FUNDAMENTAL_GRAINS = ("annual", "quarter", "instant")
 def unique_targets(b: WarehouseBuild) -> list[tuple[str, DataFrame, str]]:
     i = b.inputs
     return [
-        ("build_staged_facts.fact_id", b.staged_facts(), "fact_id"),
-        ("build_mapped_facts.metric_fact_id", b.mapped_facts(), "metric_fact_id"),
-        ("build_fact_versions.version_id", b.fact_versions(), "version_id"),
-        ("build_fundamentals.version_id", b.fundamentals(), "version_id"),
+        ("build_staged_facts.fact_id", staging.accepted_facts(b.dealt("staging")), "fact_id"),
+        ("build_mapped_facts.metric_fact_id", b.dealt("mapped_facts"), "metric_fact_id"),
+        ("build_fact_versions.version_id", b.dealt("fact_versions"), "version_id"),
+        ("build_fundamentals.version_id", b.dealt("fundamentals"), "version_id"),
         ("build_companies.ticker", b.companies(), "ticker"),
         ("build_calendar.date_day", b.calendar(), "date_day"),
         ("company_universe.ticker", i.company_universe, "ticker"),
@@ -39,6 +39,14 @@ def unique_targets(b: WarehouseBuild) -> list[tuple[str, DataFrame, str]]:
     ]
 
 
+# Targets of unique_targets whose rows are dealt by columns that the key determines.
+UNIQUE_DEALT = dict.fromkeys(
+    ("build_staged_facts.fact_id", "build_mapped_facts.metric_fact_id", "build_fact_versions.version_id",
+     "build_fundamentals.version_id"),
+    DEALT,
+)
+
+
 def not_null_targets(b: WarehouseBuild) -> list[tuple[str, DataFrame, list[str]]]:
     return [
         ("build_staged_facts", b.staged_facts(),
@@ -72,15 +80,15 @@ def relationship_targets(b: WarehouseBuild):
 
 def _checks(b: WarehouseBuild) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "check_unique": lambda: checks.check_unique(unique_targets(b)),
+        "check_unique": lambda: checks.check_unique(unique_targets(b), UNIQUE_DEALT),
         "check_not_null": lambda: checks.check_not_null(not_null_targets(b)),
         "check_accepted_values": lambda: checks.check_accepted_values(accepted_value_targets(b)),
         "check_relationship": lambda: checks.check_relationship(relationship_targets(b)),
         "check_concept_map": lambda: checks.check_concept_map(b.inputs.concept_map),
         "check_versions_differ": lambda: checks.check_versions_differ(b.fact_versions(), b.settings),
-        "check_one_current": lambda: checks.check_one_current(b.fact_versions()),
-        "check_contiguous": lambda: checks.check_contiguous(b.fact_versions()),
-        "check_no_overlap": lambda: checks.check_no_overlap(b.fundamentals()),
+        "check_one_current": lambda: checks.check_one_current(b.dealt("fact_versions"), DEALT),
+        "check_contiguous": lambda: checks.check_contiguous(b.dealt("fact_versions"), DEALT),
+        "check_no_overlap": lambda: checks.check_no_overlap(b.dealt("fundamentals"), DEALT),
         "check_screen": lambda: checks.check_screen(b.monthly_screen()),
     }
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, surrogates, versions
-from vintage.sources.storage import Warehouse
+from vintage.sources.storage import Warehouse, tasks_for
 from vintage.sources.tables import Inputs
 
 # Stored tables in dependency order.
@@ -36,6 +36,10 @@ TABLES = (
 )
 
 
+# Columns that every fact's surrogate key determines.
+DEALT = ("cik", "period_end")
+
+
 class WarehouseBuild:
     """Builds (or reuses) the stored tables of one input folder."""
 
@@ -57,6 +61,13 @@ class WarehouseBuild:
             name, self.store.table(name, lambda: surrogates.compact(name, build()), sort_by=sort_by)
         )
 
+    def dealt(self, name: str) -> DataFrame:
+        """The stored table ``name`` dealt by company and period end.  Its surrogate keys
+        are computed where the rows arrive, as hashes are the costliest part of a row to move."""
+        self.table(name)
+        stored = self.store.read(name)
+        return surrogates.complete(name, stored.repartition(tasks_for(stored), *DEALT))
+
     # -- staging -------------------------------------------------------------
     def staging(self) -> DataFrame:
         """Staged and quarantined rows, written in one pass over the feed."""
