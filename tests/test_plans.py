@@ -139,3 +139,10 @@ def test_checks_move_no_hash_keys(spark, built, name):
     text = plan_text(getattr(quality, name)(spark, folder))
     dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
     assert dealt and not any(key in line for line in dealt for key in ("fact_id", "fact_key", "version_id"))
+
+
+def test_timeline_moves_reports_and_versions_once_without_hash_keys(spark, built):
+    _, folder = built
+    text = plan_text(reports.fact_timeline(spark, folder))
+    dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(dealt) == 1 and "period_end" in dealt[0] and "Scan ExistingRDD" not in text

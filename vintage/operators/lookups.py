@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vintage.config import COVERAGE_METRICS, DEFAULT_SETTINGS, Settings
 from vintage.operators.asof import as_of_merge
+from vintage.operators.mapping import metric_fact_id
 from vintage.operators.quarters import flow_metrics
 from vintage.operators.versions import fact_key
 
@@ -89,21 +90,29 @@ def fact_timeline(mapped: DataFrame, versions: DataFrame, settings: Settings = D
     ``replaced_same_day`` marks reports that another one of the same date with a
     greater accession number outranks.  ``opened_version`` says whether what was
     known changed with the filing date.
+
+    Reports and versions move once, dealt as when versions are built, and hash keys
+    are computed where the rows arrive.
     """
-    day = Window.partitionBy(*FACT, "filed_date")
     reports = mapped.select(
-        "metric_fact_id", "ticker", *FACT, "filed_date", "accession_number", "form", "concept",
-        F.col("value").alias("reported_value"),
-        (F.max("accession_number").over(day) > F.col("accession_number")).alias("replaced_same_day"),
-        F.date_add("filed_date", settings.knowledge_lag_days).alias("public"),
+        "ticker", *FACT, "filed_date", "accession_number", "form", "concept", F.col("value").alias("reported_value"),
+        F.date_add("filed_date", settings.knowledge_lag_days).alias("_day"), F.lit(True).alias("_report"),
     )
-    history = versions.select(*FACT, "version_number", "value", "previous_version_value", "is_scale_error", "valid_from")
-    merged = as_of_merge(reports, history, FACT, "public", "valid_from", "v")
+    version = F.struct("version_number", "value", "previous_version_value", "is_scale_error", "valid_from")
+    history = versions.select(*FACT, F.col("valid_from").alias("_day"), F.lit(False).alias("_report"), version.alias("_version"))
+    together = reports.unionByName(history, allowMissingColumns=True).repartition("cik", "period_end")
+    # The date leads, as dates sort much faster than texts with a common beginning; one sort serves both windows.
+    fact = ["period_end", "cik", "metric", "period_start"]
+    known = F.last("_version", ignorenulls=True).over(Window.partitionBy(*fact).orderBy("_day", "_report"))
+    same_day = Window.partitionBy(*fact, "_day")
+    merged = together.withColumn("v", known).withColumn(
+        "replaced_same_day", F.max("accession_number").over(same_day) > F.col("accession_number")
+    ).filter("_report")
     # A version that was not known yet on the filing date followed the one before it.
     new = F.col("v.valid_from") > F.col("filed_date")
     before = F.when(~new, F.col("v.version_number")).when(F.col("v.version_number") > 1, F.col("v.version_number") - 1)
     return merged.select(
-        "metric_fact_id", fact_key().alias("fact_key"), "ticker", *FACT, "filed_date", "accession_number", "form", "concept",
+        metric_fact_id().alias("metric_fact_id"), fact_key().alias("fact_key"), "ticker", *FACT, "filed_date", "accession_number", "form", "concept",
         "reported_value", "replaced_same_day",
         before.alias("version_before"),
         F.when(new, F.col("v.previous_version_value")).otherwise(F.col("v.value")).alias("value_before"),
