@@ -165,7 +165,7 @@ def check_probe_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Checks of single columns, which share one scan of each table.
-COLUMN_CHECKS = {"check_unique", "check_not_null", "check_accepted_values", "check_relationship"}
+COLUMN_CHECKS = {"check_not_null", "check_accepted_values", "check_relationship"}
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -184,7 +184,7 @@ def data_tests(b: WarehouseBuild) -> DataFrame:
     marks a build with any violation.
     """
     singles = _checks(b)
-    columns = checks.check_columns(unique_targets(b), not_null_targets(b), accepted_value_targets(b), relationship_targets(b))
+    columns = checks.check_columns((), not_null_targets(b), accepted_value_targets(b), relationship_targets(b))
     rows = [columns.select("check", F.to_json(F.struct("target", "value", "occurrences")).alias("row"))]
     for name in singles.keys() - COLUMN_CHECKS:
         rows.append(singles[name]().select(F.lit(name).alias("check"), F.to_json(F.struct("*")).alias("row")))
