@@ -146,3 +146,10 @@ def test_timeline_moves_reports_and_versions_once_without_hash_keys(spark, built
     text = plan_text(reports.fact_timeline(spark, folder))
     dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
     assert len(dealt) == 1 and "period_end" in dealt[0] and "Scan ExistingRDD" not in text
+
+
+def test_tag_pairs_are_dealt_by_company_and_year(spark, built):
+    _, folder = built
+    text = plan_text(reports.tag_equivalence(spark, folder))
+    dealt = [line for line in text.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 1 and "accession_number" not in dealt[0] and "SortMergeJoin" not in text

@@ -11,28 +11,34 @@ POINT = ["cik", "accession_number", "form", "filed_date", "unit", "period_end"]
 
 
 def tag_equivalence(
-    raw: DataFrame, concept_map: DataFrame, tolerance: float = 0.0001, settings: Settings = DEFAULT_SETTINGS
+    raw: DataFrame, concept_map: DataFrame, tasks: int, tolerance: float = 0.0001, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per mapped tag and other tag: points where a filing gives both, and how often the values agree.
 
     A point is one filing, unit and period; its value for a tag is the greatest
     among its rows.  Pairs start from mapped tags, so two unmapped tags never
     meet, and a point that no mapped tag touches is never paired.  Pairs are
-    counted per company before they are counted in all.
+    counted per company before they are counted in all.  Rows are dealt to ``tasks``
+    tasks, which hold theirs in memory.
     """
     core = raw.filter(
         (F.col("taxonomy") == settings.taxonomy) & F.col("form").isin(*settings.forms) & F.col("value").isNotNull()
     )
-    # Inside a struct a missing start equals another one.  Dealt by point once, for the maximum and the join.
-    rows = core.select(*POINT, F.struct("period_start").alias("start"), "concept", "value").repartition(*POINT, "start")
-    values = rows.groupBy(*POINT, "start", "concept").agg(F.max("value").alias("value"))
+    # Inside a struct a missing start equals another one.  A company's filings of one year name the same pairs of
+    # tags again and again, so rows are dealt by both, once, and pairs are counted where they meet.
+    rows = core.select(*POINT, F.struct("period_start").alias("start"), F.left("filed_date", F.lit(4)).alias("year"), "concept", "value")
+    point = [*POINT, "start", "year"]
+    values = rows.repartition(tasks, "cik", "year").groupBy(*point, "concept").agg(F.max("value").alias("value"))
+    points = values.groupBy(*point).agg(F.collect_list(F.struct("concept", "value")).alias("tags"))
     metrics = concept_map.groupBy("source_concept", "unit").agg(F.min("metric").alias("metric"))
-    mapped = values.withColumnsRenamed({"concept": "source_concept", "value": "mapped_value"}).join(
-        metrics, ["source_concept", "unit"]
+    mapped = points.select("cik", "unit", "tags", F.inline("tags").alias("source_concept", "mapped_value")).join(
+        F.broadcast(metrics), ["source_concept", "unit"]
     )
     a, b = F.col("mapped_value"), F.col("value")
     equal = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
-    pairs = values.join(mapped, [*POINT, "start"]).filter(F.col("concept") != F.col("source_concept"))
+    pairs = mapped.select("metric", "source_concept", "mapped_value", "unit", "cik", F.inline("tags")).filter(
+        F.col("concept") != F.col("source_concept")
+    )
     by_company = pairs.groupBy("metric", "source_concept", "concept", "unit", "cik").agg(
         F.count(F.lit(1)).alias("points"), F.count_if(equal).alias("equal_points")
     )

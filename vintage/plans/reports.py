@@ -18,6 +18,7 @@ from vintage.operators import staging as staging_ops
 from vintage.operators import tag_pairs, trailing
 from vintage.plans.warehouse import warehouse_build
 from vintage.sources.export import export_csv
+from vintage.sources.storage import tasks_for
 from vintage.sources.tables import Inputs
 
 # Default parameters of the parameterised lookups.
@@ -310,7 +311,7 @@ def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each mapped tag and another one carry the same value in one filing."""
     i = Inputs(spark, data_dir)
-    return tag_pairs.tag_equivalence(i.reported_facts, i.concept_map)
+    return tag_pairs.tag_equivalence(i.reported_facts, i.concept_map, tasks_for(i.reported_facts))
 
 
 def unmapped_concept_census(spark: SparkSession, data_dir: str) -> DataFrame:
