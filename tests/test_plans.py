@@ -153,3 +153,9 @@ def test_tag_pairs_are_dealt_by_company_and_year(spark, built):
     text = plan_text(reports.tag_equivalence(spark, folder))
     dealt = [line for line in text.splitlines() if "REPARTITION_BY_NUM" in line]
     assert len(dealt) == 1 and "accession_number" not in dealt[0] and "SortMergeJoin" not in text
+
+
+def test_repeats_are_dealt_before_they_are_counted(spark, built):
+    _, folder = built
+    text = plan_text(reports.duplicate_report_census(spark, folder))
+    assert any("REPARTITION_BY_NUM" in line and "hashpartitioning(cik" in line for line in text.splitlines())

@@ -10,13 +10,17 @@ from vintage.functions import date_text
 STAGING_KEY = ["cik", "concept", "unit", "period_start", "period_end", "accession_number"]
 
 
-def duplicate_report_census(typed: DataFrame) -> DataFrame:
+def duplicate_report_census(typed: DataFrame, tasks: int) -> DataFrame:
     """Per ticker: typed raw rows, distinct staging keys, rows staging removes,
-    and keys reported both with and without a frame."""
-    per_key = typed.groupBy("ticker", *STAGING_KEY).agg(
+    and keys reported both with and without a frame.
+
+    Nearly every row is a key of its own, so a task needs memory for all rows that it
+    counts.  They are dealt to ``tasks`` tasks before anything is counted."""
+    rows = typed.select("ticker", *STAGING_KEY, F.col("frame").isNull().alias("unframed"))
+    per_key = rows.repartition(tasks, "cik", "period_end").groupBy("ticker", *STAGING_KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        F.max(F.col("frame").isNull().cast("int")).alias("unframed"),
-        F.max(F.col("frame").isNotNull().cast("int")).alias("framed"),
+        F.max(F.col("unframed").cast("int")).alias("unframed"),
+        F.max((~F.col("unframed")).cast("int")).alias("framed"),
     )
     per_ticker = per_key.groupBy("ticker").agg(
         F.sum("n").cast("bigint").alias("raw_rows"),

@@ -332,4 +332,4 @@ def duplicate_report_census(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = staging_ops.type_facts(
         staging_ops.resolve_current_cik(wanted, i.predecessor_registrants)
     )
-    return census.duplicate_report_census(typed)
+    return census.duplicate_report_census(typed, tasks_for(i.reported_facts))
