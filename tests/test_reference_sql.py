@@ -73,13 +73,15 @@ def folder(request, test_data_dir):
 
 
 @pytest.fixture(scope="module")
-def duck(spark, folder):
+def duck(spark, folder, tmp_path_factory):
     """Input tables, and the stored tables that have no statement of their own."""
     con = duck_connection(folder)
     build = warehouse.warehouse_build(spark, folder)
+    copies = tmp_path_factory.mktemp("tables")
     for name in STORED:
-        build.table(name)
-        path = build.store.path(name).removeprefix("file:")
+        # Stored tables lack their surrogate keys, which the build computes on reading.
+        path = f"{copies}/{name}"
+        build.table(name).write.parquet(path)
         con.execute(
             f"create view {name} as select * from read_parquet('{path}/**/*.parquet', hive_partitioning = false)"
         )
