@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 import scenario
 from vintage.operators import mapping, quarters, snapshots, staging, versions
 from vintage.plans import quality, reports, warehouse
+from vintage.streaming import facts
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 
@@ -159,3 +161,25 @@ def test_repeats_are_dealt_before_they_are_counted(spark, built):
     _, folder = built
     text = plan_text(reports.duplicate_report_census(spark, folder))
     assert any("REPARTITION_BY_NUM" in line and "hashpartitioning(cik" in line for line in text.splitlines())
+
+
+@pytest.mark.parametrize("job", ["stream"])
+def test_rows_of_touched_companies_are_picked_where_they_lie(spark, tmp_path, monkeypatch, job):
+    """One company may have a large share of all rows, so they must not gather by ticker."""
+    plans, stage = [], staging.stage_facts
+
+    def noted(raw, *args):
+        plans.append(plan_text(raw))
+        return stage(raw, *args)
+
+    monkeypatch.setattr(staging, "stage_facts", noted)
+    folder = scenario.write_scenario(str(tmp_path))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        facts.stream_revision_alerts(spark, folder, buckets=4)
+    finally:
+        spark.conf.set(threshold, before)
+    picks = re.findall(r"\) (\w+)\nLeft keys \[1\]: \[ticker#\d+\]\nRight keys.*\nJoin type: LeftSemi", plans[-1])
+    assert "BroadcastHashJoin" in picks and "SortMergeJoin" not in picks

@@ -128,13 +128,14 @@ def type_facts(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_filing_facts(typed: DataFrame) -> DataFrame:
+def dedupe_filing_facts(typed: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (cik, concept, unit, period_start, period_end, accession_number);
     rows with ``rejected`` set all stay and displace none.
 
     Rows are dealt by company and period end, which is coarser than that key: what
     one filing says of one period stays together and compresses well, while a
-    company with a large share of all rows still spreads over many tasks.
+    company with a large share of all rows still spreads over many tasks.  The result
+    stays dealt so, to ``tasks`` tasks if given.
 
     The smallest frame wins (a missing frame last), then the smallest ticker,
     value, filed date and load time; the remaining columns only make the choice
@@ -156,7 +157,7 @@ def dedupe_filing_facts(typed: DataFrame) -> DataFrame:
         F.col("fiscal_year").asc_nulls_last(),
         F.col("fiscal_period").asc_nulls_last(),
     )
-    dealt = typed.repartition("cik", "period_end")
+    dealt = typed.repartition(*filter(None, [tasks]), "cik", "period_end")
     return dealt.withColumn("_rn", F.row_number().over(w)).filter(refused | (F.col("_rn") == 1)).drop("_rn")
 
 
@@ -185,6 +186,7 @@ def stage_facts(
     concept_map: DataFrame,
     predecessors: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Staged rows and quarantined ones together, so that one pass writes both.
 
@@ -192,7 +194,8 @@ def stage_facts(
     filer's own cik) and the ``reasons`` why it can't be typed; staged rows have
     null there.  :func:`accepted_facts` and :func:`quarantined_facts` tell them apart.
 
-    One shuffle moves the rows, for the de-duplication.
+    One shuffle moves the rows, for the de-duplication; they stay dealt by company
+    and period end, to ``tasks`` tasks if given.
     """
     wanted = filter_wanted_facts(raw, concept_map, settings)
     resolved = resolve_current_cik(wanted, predecessors)
@@ -201,7 +204,7 @@ def stage_facts(
     marked = resolved.withColumn("rejected", rejected).withColumns(
         {c: strict_date(c) for c in ("period_start", "period_end", "filed_date")}
     )
-    return period_attributes(dedupe_filing_facts(marked)).select(*STAGED_COLUMNS, "rejected")
+    return period_attributes(dedupe_filing_facts(marked, tasks)).select(*STAGED_COLUMNS, "rejected")
 
 
 def accepted_facts(staging: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators import audits, mapping, staging, versions
-from vintage.sources.storage import Warehouse, path_exists
+from vintage.sources.storage import Warehouse, path_exists, tasks_for
 from vintage.sources.tables import REPORTED_FACTS_SCHEMA, Inputs, table_path
 from vintage.streaming.common import bucket, read_stream, replace_partitions, run_until_caught_up
 
@@ -76,7 +76,7 @@ def incremental_rebuild(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the stream and return the kept-current output of ``build`` (a
-    function of mapped facts whose rows carry ``cik`` and the non-null ``key``)."""
+    function of mapped facts, dealt by company and period end, whose rows carry ``cik`` and the non-null ``key``)."""
     inputs = Inputs(spark, data_dir)
     cm, preds = inputs.concept_map, inputs.predecessor_registrants
     base = Warehouse(spark, data_dir, settings).stream_path(name)
@@ -125,13 +125,16 @@ def incremental_rebuild(
         tickers = new_res.filter(bucket("resolved_cik", buckets).isin(hit)).select("ticker").distinct()
         ticker_buckets = sorted({r.tb for r in tickers.select(bucket("ticker", buckets).alias("tb"))
                                  .distinct().collect()})
+        received = spark.read.parquet(f"{base}/raw").filter(
+            F.col("tb").isin(ticker_buckets) & (F.col("batch_id") <= batch_id)
+        )
         stored_raw = (
-            spark.read.parquet(f"{base}/raw")
-            .filter(F.col("tb").isin(ticker_buckets) & (F.col("batch_id") <= batch_id))
-            .join(tickers, "ticker", "left_semi")
+            # One short row per company, sent to every task: one company may have a large share of all rows.
+            received.join(F.broadcast(tickers), "ticker", "left_semi")
             .select(*REPORTED_FACTS_SCHEMA.fieldNames())
         )
-        staged = staging.accepted_facts(staging.stage_facts(stored_raw, cm, preds, settings))
+        staged = staging.accepted_facts(staging.stage_facts(stored_raw, cm, preds, settings, tasks_for(received)))
+        # Staging deals the rows by company and period end, and no later step moves them again.
         mapped = mapping.map_facts(staged, cm, settings)
         rebuilt = build(mapped).withColumn("cb", bucket("cik", buckets)).filter(
             F.col("cb").isin(hit)
