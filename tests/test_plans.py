@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -10,7 +11,8 @@ import pytest
 
 import scenario
 from vintage.operators import mapping, quarters, snapshots, staging, versions
-from vintage.plans import quality, reports, warehouse
+from vintage.plans import quality, refresh, reports, warehouse
+from vintage.sources import storage
 from vintage.streaming import facts
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -78,8 +80,6 @@ def test_lookup_filters_reach_the_scan(spark, built):
 
 
 def test_screen_at_date_reads_one_year_partition(spark, built):
-    import datetime as dt
-
     _, folder = built
     text = plan_text(reports.screen_at_date(spark, folder, dt.date(2023, 3, 31)))
     assert "PartitionFilters: [isnotnull(as_of_year" in text and "= 2023)" in text
@@ -163,7 +163,29 @@ def test_repeats_are_dealt_before_they_are_counted(spark, built):
     assert any("REPARTITION_BY_NUM" in line and "hashpartitioning(cik" in line for line in text.splitlines())
 
 
-@pytest.mark.parametrize("job", ["stream"])
+def _moves_by_company(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if re.search(r"hashpartitioning\((cik|period_end)", line)]
+
+
+def test_tables_made_from_dealt_rows_move_none(spark, tmp_path):
+    folder = scenario.write_scenario(str(tmp_path))
+    b = warehouse.warehouse_build(spark, folder)
+    staged = staging.accepted_facts(b.dealt("staging"))
+    assert _moves_by_company(mapping.map_facts(staged, b.inputs.concept_map)) == []
+    assert _moves_by_company(versions.build_fact_versions(b.dealt("mapped_facts"))) == []
+
+
+def test_a_session_that_did_not_store_the_rows_deals_them_again(spark, tmp_path):
+    folder = scenario.write_scenario(str(tmp_path))
+    b = warehouse.warehouse_build(spark, folder)
+    expected = sorted(map(str, versions.build_fact_versions(b.mapped_facts()).collect()))
+    for name in warehouse.KEPT_DEALT:
+        spark.sql(f"DROP TABLE {storage._table_name(b.store.path(name))}")
+    assert len(_moves_by_company(b.dealt("mapped_facts"))) == 1
+    assert sorted(map(str, b.fact_versions().collect())) == expected
+
+
+@pytest.mark.parametrize("job", ["refresh", "stream"])
 def test_rows_of_touched_companies_are_picked_where_they_lie(spark, tmp_path, monkeypatch, job):
     """One company may have a large share of all rows, so they must not gather by ticker."""
     plans, stage = [], staging.stage_facts
@@ -178,7 +200,10 @@ def test_rows_of_touched_companies_are_picked_where_they_lie(spark, tmp_path, mo
     before = spark.conf.get(threshold)
     spark.conf.set(threshold, "-1")
     try:
-        facts.stream_revision_alerts(spark, folder, buckets=4)
+        if job == "refresh":
+            refresh.refresh_warehouse(spark, folder, dt.datetime(2022, 1, 1))
+        else:
+            facts.stream_revision_alerts(spark, folder, buckets=4)
     finally:
         spark.conf.set(threshold, before)
     picks = re.findall(r"\) (\w+)\nLeft keys \[1\]: \[ticker#\d+\]\nRight keys.*\nJoin type: LeftSemi", plans[-1])

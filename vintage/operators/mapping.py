@@ -29,7 +29,7 @@ def map_concepts(staged: DataFrame, concept_map: DataFrame) -> DataFrame:
             F.col("priority").alias("concept_priority"),
         ).distinct()
     )
-    return staged.join(cmap, ["concept", "unit"], "inner")
+    return staged.join(F.broadcast(cmap), ["concept", "unit"], "inner")
 
 
 def classify_period_grain(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -58,6 +58,7 @@ def map_facts(
     any annual report counts as annual for its whole history.  Both windows key
     on the fact, so one shuffle by company and period end serves them.  ``fact_id``
     is computed again behind it, as hashes are the costliest part of a row to move.
+    Spark leaves it out for rows that are dealt so already.
     """
     joined = map_concepts(staged.drop("fact_id"), concept_map).repartition("cik", "period_end")
     joined = joined.withColumn("fact_id", fact_id())

@@ -9,14 +9,16 @@ until that last step, and a refresh that was cut short is simply written again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, surrogates, versions
-from vintage.sources.storage import Warehouse, path_exists
+from vintage.sources.storage import Warehouse, path_exists, tasks_for, write_dealt
 from vintage.sources.tables import Inputs
+from vintage.plans.warehouse import DEALT, KEPT_DEALT
 
 #: Tables kept by registrant, in the order in which they are built.
 BY_REGISTRANT = ("staging", "mapped_facts", "fact_versions", "derived_q4", "fundamentals", "annual_monthly", "monthly_screen")
@@ -29,6 +31,11 @@ class Generations:
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, settings: Settings = DEFAULT_SETTINGS):
         self.spark, self.inputs, self.folder, self.settings = spark, inputs, folder, settings
 
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks the rows of the feed are dealt to."""
+        return tasks_for(self.inputs.reported_facts)
+
     def _path(self, name: str, generation: int) -> str:
         return f"{self.folder}/{name}/{generation}"
 
@@ -51,17 +58,22 @@ class Generations:
         return surrogates.complete(name, rows)
 
     def _write(self, df: DataFrame, name: str, generation: int) -> DataFrame:
-        surrogates.compact(name, df).write.mode("overwrite").parquet(self._path(name, generation))
-        return surrogates.complete(name, self.spark.read.parquet(self._path(name, generation)))
+        path, rows = self._path(name, generation), surrogates.compact(name, df)
+        if name in KEPT_DEALT:
+            return surrogates.complete(name, write_dealt(rows, path, self.tasks, DEALT))
+        rows.write.mode("overwrite").parquet(path)
+        return surrogates.complete(name, self.spark.read.parquet(path))
 
     def add(self, feed: DataFrame, generation: int, touched: DataFrame | None = None, tickers: DataFrame | None = None) -> None:
         """Build and store a generation from ``feed``; with ``touched`` (cik), only those registrants.
 
-        ``tickers`` are then all that have rows of a touched registrant.
+        ``tickers`` are then all that have rows of a touched registrant.  Both have one short
+        row per company, so they are sent to every task: a few companies have a large share of all rows.
         """
-        raw = feed if tickers is None else feed.join(tickers, "ticker", "left_semi")
+        touched = None if touched is None else F.broadcast(touched)
+        raw = feed if tickers is None else feed.join(F.broadcast(tickers), "ticker", "left_semi")
         i, settings = self.inputs, self.settings
-        staged = staging.stage_facts(raw, i.concept_map, i.predecessor_registrants, settings)
+        staged = staging.stage_facts(raw, i.concept_map, i.predecessor_registrants, settings, self.tasks)
         staged = self._write(staged if touched is None else staged.join(touched, "cik", "left_semi"), "staging", generation)
         own = staged.select("cik").distinct() if touched is None else touched
         owners = own.select("cik", F.lit(generation).alias("generation"))

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
 from vintage.operators import dimensions, mapping, quarters, screen, snapshots, staging, surrogates, versions
-from vintage.sources.storage import Warehouse, tasks_for
+from vintage.sources.storage import Warehouse, read_dealt, tasks_for
 from vintage.sources.tables import Inputs
 
 # Stored tables in dependency order.
@@ -38,6 +39,8 @@ TABLES = (
 
 # Columns that every fact's surrogate key determines.
 DEALT = ("cik", "period_end")
+# Tables stored dealt by these, so that the tables made from them move no rows.
+KEPT_DEALT = ("staging", "mapped_facts")
 
 
 class WarehouseBuild:
@@ -55,18 +58,30 @@ class WarehouseBuild:
         self.inputs = Inputs(spark, data_dir)
         self.store = Warehouse(spark, data_dir, settings, root)
 
-    def _stored(self, name: str, build: Callable[[], DataFrame], sort_by: Sequence[str] | None = None) -> DataFrame:
-        """Table ``name``, stored without its surrogate keys."""
-        return surrogates.complete(
-            name, self.store.table(name, lambda: surrogates.compact(name, build()), sort_by=sort_by)
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks the rows of the feed are dealt to."""
+        return tasks_for(self.inputs.reported_facts)
+
+    def _stored(
+        self, name: str, build: Callable[[], DataFrame], sort_by: Sequence[str] | None = None, deal: bool = False
+    ) -> DataFrame:
+        """Table ``name``, stored without its surrogate keys; with ``deal`` by company and period end."""
+        stored = self.store.table(
+            name, lambda: surrogates.compact(name, build()), sort_by=sort_by, deal=(self.tasks, DEALT) if deal else None
         )
+        return surrogates.complete(name, stored)
 
     def dealt(self, name: str) -> DataFrame:
         """The stored table ``name`` dealt by company and period end.  Its surrogate keys
-        are computed where the rows arrive, as hashes are the costliest part of a row to move."""
+        are computed where the rows arrive, as hashes are the costliest part of a row to move.
+        Rows that this session stored so stay where they are."""
         self.table(name)
-        stored = self.store.read(name)
-        return surrogates.complete(name, stored.repartition(tasks_for(stored), *DEALT))
+        stored = read_dealt(self.spark, self.store.path(name))
+        if stored is None:
+            stored = self.store.read(name)
+            stored = stored.repartition(self.tasks if name in KEPT_DEALT else tasks_for(stored), *DEALT)
+        return surrogates.complete(name, stored)
 
     # -- staging -------------------------------------------------------------
     def staging(self) -> DataFrame:
@@ -74,7 +89,10 @@ class WarehouseBuild:
         i = self.inputs
         return self._stored(
             "staging",
-            lambda: staging.stage_facts(i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings),
+            lambda: staging.stage_facts(
+                i.reported_facts, i.concept_map, i.predecessor_registrants, self.settings, self.tasks
+            ),
+            deal=True,
         )
 
     def quarantine(self) -> DataFrame:
@@ -87,13 +105,16 @@ class WarehouseBuild:
     def mapped_facts(self) -> DataFrame:
         return self._stored(
             "mapped_facts",
-            lambda: mapping.map_facts(self.staged_facts(), self.inputs.concept_map, self.settings),
+            lambda: mapping.map_facts(
+                staging.accepted_facts(self.dealt("staging")), self.inputs.concept_map, self.settings
+            ),
+            deal=True,
         )
 
     def fact_versions(self) -> DataFrame:
         return self._stored(
             "fact_versions",
-            lambda: versions.build_fact_versions(self.mapped_facts(), self.settings),
+            lambda: versions.build_fact_versions(self.dealt("mapped_facts"), self.settings),
             sort_by=["ticker", "metric", "valid_from"],
         )
 
