@@ -170,9 +170,16 @@ def _moves_by_company(df) -> list[str]:
 def test_tables_made_from_dealt_rows_move_none(spark, tmp_path):
     folder = scenario.write_scenario(str(tmp_path))
     b = warehouse.warehouse_build(spark, folder)
-    staged = staging.accepted_facts(b.dealt("staging"))
-    assert _moves_by_company(mapping.map_facts(staged, b.inputs.concept_map)) == []
-    assert _moves_by_company(versions.build_fact_versions(b.dealt("mapped_facts"))) == []
+    staged, mapped = staging.accepted_facts(b.dealt("staging")), b.dealt("mapped_facts")
+    number = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(number)
+    spark.conf.set(number, "5")  # not the number of tasks that the rows are dealt to
+    try:
+        assert _moves_by_company(mapping.map_facts(staged, b.inputs.concept_map, dealt=True)) == []
+        assert _moves_by_company(versions.build_fact_versions(mapped, dealt=True)) == []
+        assert _moves_by_company(reports.report_revisions(spark, folder)) == []
+    finally:
+        spark.conf.set(number, before)
 
 
 def test_a_session_that_did_not_store_the_rows_deals_them_again(spark, tmp_path):

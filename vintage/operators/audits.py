@@ -22,14 +22,14 @@ FACT = ["cik", "metric", "period_start", "period_end"]
 # ---------------------------------------------------------------------------
 
 
-def report_revisions(mapped: DataFrame) -> DataFrame:
+def report_revisions(mapped: DataFrame, dealt: bool = False) -> DataFrame:
     """Every mapped report with the value reported before it for the same fact
     (by filing date, then accession).  No tolerance, no same-day collapse.
 
-    Reports are dealt by company and period end, as they are stored, so stored ones don't move."""
+    Reports that are ``dealt`` by company and period end already stay where they are."""
     w = Window.partitionBy(*FACT).orderBy("filed_date", "accession_number")
     prev = F.lag("value").over(w)
-    out = mapped.repartition("cik", "period_end").select(
+    out = (mapped if dealt else mapped.repartition("cik", "period_end")).select(
         "metric_fact_id", "ticker", "cik", "metric", "period_start", "period_end",
         "filed_date", "accession_number", "form", "value", prev.alias("previous_value"),
     )

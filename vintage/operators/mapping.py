@@ -49,7 +49,7 @@ def classify_period_grain(df: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 
 
 def map_facts(
-    staged: DataFrame, concept_map: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    staged: DataFrame, concept_map: DataFrame, settings: Settings = DEFAULT_SETTINGS, dealt: bool = False
 ) -> DataFrame:
     """Mapped facts: one tag per filing and fact, with metric and grain.
 
@@ -58,9 +58,10 @@ def map_facts(
     any annual report counts as annual for its whole history.  Both windows key
     on the fact, so one shuffle by company and period end serves them.  ``fact_id``
     is computed again behind it, as hashes are the costliest part of a row to move.
-    Spark leaves it out for rows that are dealt so already.
+    Rows that are ``dealt`` so already stay where they are.
     """
-    joined = map_concepts(staged.drop("fact_id"), concept_map).repartition("cik", "period_end")
+    joined = map_concepts(staged.drop("fact_id"), concept_map)
+    joined = joined if dealt else joined.repartition("cik", "period_end")
     joined = joined.withColumn("fact_id", fact_id())
     # The date leads, as dates sort much faster than texts with a common beginning.
     fact = ["period_end", "cik", "metric", "period_start"]

@@ -167,19 +167,21 @@ def scale_error(value: Column, current: Column, is_current: Column, log_tol: flo
     return F.when((value != 0) & (current != 0), test).otherwise(F.lit(False))
 
 
-def build_fact_versions(mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def build_fact_versions(mapped: DataFrame, settings: Settings = DEFAULT_SETTINGS, dealt: bool = False) -> DataFrame:
     """Fact version history from mapped reports.
 
     Per fact and filing date the greatest accession wins; a report opens a
     version when it differs from the previous report beyond the tolerance; the
     version keeps the value, tag, form and accession of its first report and is
     known from the day after its first filing.  ``ticker`` is the greatest
-    ticker among all of the fact's reports.
+    ticker among all of the fact's reports.  Reports that are ``dealt`` by company and
+    period end already stay where they are.
     """
     reports = mapped.select(
         "ticker", *FACT, "period_grain", "value", "concept", "form", "accession_number",
         "filed_date",
-    ).repartition("cik", "period_end")
+    )
+    reports = reports if dealt else reports.repartition("cik", "period_end")
     # The date leads, as dates sort much faster than texts with a common beginning, and
     # reports are ranked within their day first: all windows then share one sort.
     fact = ["period_end", "cik", "metric", "period_start"]

@@ -79,8 +79,8 @@ class Generations:
         owners = own.select("cik", F.lit(generation).alias("generation"))
         if touched is not None:
             owners = owners.unionByName(self.owners(generation - 1).join(touched, "cik", "left_anti"))
-        mapped = self._write(mapping.map_facts(staging.accepted_facts(staged), i.concept_map, settings), "mapped_facts", generation)
-        history = self._write(versions.build_fact_versions(mapped, settings), "fact_versions", generation)
+        mapped = self._write(mapping.map_facts(staging.accepted_facts(staged), i.concept_map, settings, dealt=True), "mapped_facts", generation)
+        history = self._write(versions.build_fact_versions(mapped, settings, dealt=True), "fact_versions", generation)
         derived = self._write(quarters.derive_q4(history, i.concept_map, settings), "derived_q4", generation)
         values = self._write(quarters.build_fundamentals(history, derived), "fundamentals", generation)
         monthly = self._write(snapshots.build_annual_monthly(values, settings), "annual_monthly", generation)

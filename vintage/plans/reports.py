@@ -31,7 +31,7 @@ DEFAULT_SCREEN_DATE = dt.date(2024, 12, 31)
 # -- report log --------------------------------------------------------------
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mapped report with the value previously reported for its fact."""
-    return audits.report_revisions(warehouse_build(spark, data_dir).mapped_facts())
+    return audits.report_revisions(warehouse_build(spark, data_dir).dealt("mapped_facts"), dealt=True)
 
 
 def restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ class WarehouseBuild:
         return self._stored(
             "mapped_facts",
             lambda: mapping.map_facts(
-                staging.accepted_facts(self.dealt("staging")), self.inputs.concept_map, self.settings
+                staging.accepted_facts(self.dealt("staging")), self.inputs.concept_map, self.settings, dealt=True
             ),
             deal=True,
         )
@@ -114,7 +114,7 @@ class WarehouseBuild:
     def fact_versions(self) -> DataFrame:
         return self._stored(
             "fact_versions",
-            lambda: versions.build_fact_versions(self.dealt("mapped_facts"), self.settings),
+            lambda: versions.build_fact_versions(self.dealt("mapped_facts"), self.settings, dealt=True),
             sort_by=["ticker", "metric", "valid_from"],
         )
 

@@ -135,7 +135,7 @@ def incremental_rebuild(
         )
         staged = staging.accepted_facts(staging.stage_facts(stored_raw, cm, preds, settings, tasks_for(received)))
         # Staging deals the rows by company and period end, and no later step moves them again.
-        mapped = mapping.map_facts(staged, cm, settings)
+        mapped = mapping.map_facts(staged, cm, settings, dealt=True)
         rebuilt = build(mapped).withColumn("cb", bucket("cik", buckets)).filter(
             F.col("cb").isin(hit)
         )
@@ -158,7 +158,7 @@ def stream_fact_versions(
     """The fact version history, kept current as reported values stream in."""
     out = incremental_rebuild(
         spark, data_dir, "fact_versions",
-        lambda mapped: versions.build_fact_versions(mapped),
+        lambda mapped: versions.build_fact_versions(mapped, dealt=True),
         "version_id", source, max_files_per_trigger, buckets,
     )
     return out.select(*versions.FACT_VERSION_COLUMNS)
@@ -181,7 +181,7 @@ def stream_revision_alerts(
     fact; alerts a late older report makes wrong are replaced."""
     out = incremental_rebuild(
         spark, data_dir, "revision_alerts",
-        lambda mapped: audits.report_revisions(mapped).filter("is_changed").select(*ALERT_COLUMNS),
+        lambda mapped: audits.report_revisions(mapped, dealt=True).filter("is_changed").select(*ALERT_COLUMNS),
         "metric_fact_id", source, max_files_per_trigger, buckets,
     )
     return out.select(*ALERT_COLUMNS)
