@@ -94,3 +94,21 @@ def test_pairs_snapshots_keep_results_equal(spark, tmp_path, monkeypatch):
     assert os.path.isdir(os.path.join(b.store.stream_path("fact_versions").removeprefix("file:"), "pairs_snapshot"))
     expected = _batch_versions(spark, folder).toPandas()
     assert differences(streamed, expected) == []
+
+
+def test_received_rows_are_stored_unsorted_and_versions_without_hashes(spark, tmp_path, monkeypatch):
+    folder, writes = scenario.write_scenario(str(tmp_path)), {}
+    replace = facts.replace_partitions
+
+    def watch(df, path, partition_cols):
+        files = df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        writes[os.path.basename(path)] = int(files), df.columns
+        replace(df, path, partition_cols)
+
+    monkeypatch.setattr(facts, "replace_partitions", watch)
+    streamed = facts.stream_fact_versions(spark, folder, buckets=4)
+    # Spark sorts rows by partition before writing unless a task may open that many files.
+    assert writes["raw"][0] > 4
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+    assert not {"version_id", "fact_key"} & set(writes["out"][1])
+    assert differences(streamed, _batch_versions(spark, folder).toPandas()) == []

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.config import DEFAULT_SETTINGS, Settings
-from vintage.operators import audits, mapping, staging, versions
+from vintage.operators import audits, mapping, staging, surrogates, versions
 from vintage.sources.storage import Warehouse, path_exists, tasks_for
 from vintage.sources.tables import REPORTED_FACTS_SCHEMA, Inputs, table_path
 from vintage.streaming.common import bucket, read_stream, replace_partitions, run_until_caught_up
@@ -37,6 +37,19 @@ DEFAULT_BUCKETS = 64
 SNAPSHOT_EVERY = 20
 
 
+def _store_received(batch: DataFrame, path: str, batch_id: int, buckets: int) -> None:
+    """Store a batch's raw rows by (ticker bucket, batch).
+
+    Each task keeps the files of all buckets open.  Otherwise Spark sorts a task's rows by
+    bucket before writing, which spills when a task reads millions of them.
+    """
+    # Spark turns to sorting once this number is reached, so it is one more than needed.
+    # The batches of a stream have a session of their own, which keeps it from other jobs.
+    batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", buckets + 1)
+    raw = batch.withColumn("tb", bucket("ticker", buckets)).withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(raw, path, ["tb", "batch_id"])
+
+
 def _pairs_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
     """Distinct (ticker, cik) pairs of all batches before ``batch_id``: the
     latest consolidated snapshot plus the batches stored after it, so the read
@@ -84,10 +97,7 @@ def incremental_rebuild(
     stream = read_stream(spark, src, REPORTED_FACTS_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.withColumn("tb", bucket("ticker", buckets)).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        replace_partitions(raw, f"{base}/raw", ["tb", "batch_id"])
+        _store_received(batch, f"{base}/raw", batch_id, buckets)
         batch_pairs = (
             staging.filter_wanted_facts(batch, cm, settings)
             .select("ticker", "cik").distinct().withColumn("batch_id", F.lit(batch_id))
@@ -155,13 +165,15 @@ def stream_fact_versions(
     max_files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """The fact version history, kept current as reported values stream in."""
+    """The fact version history, kept current as reported values stream in.
+
+    It is stored without its surrogate keys, which are computed on reading."""
     out = incremental_rebuild(
         spark, data_dir, "fact_versions",
-        lambda mapped: versions.build_fact_versions(mapped, dealt=True),
-        "version_id", source, max_files_per_trigger, buckets,
+        lambda mapped: surrogates.compact("fact_versions", versions.build_fact_versions(mapped, dealt=True)),
+        "version_number", source, max_files_per_trigger, buckets,
     )
-    return out.select(*versions.FACT_VERSION_COLUMNS)
+    return surrogates.complete("fact_versions", out)
 
 
 ALERT_COLUMNS = [
